@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventide.functions.conditions import Condition, matches
 
@@ -14,9 +15,23 @@ EVENT_COLUMNS = [
 ]
 
 
+def drop_copies(df: DataFrame) -> DataFrame:
+    """Removes redelivered copies, which are identical rows.
+
+    A whole-row ``distinct`` plans as a hash aggregate with map-side combining (a
+    key-only ``dropDuplicates`` would need ``first()`` buffers and a sort aggregate).
+    Map columns are not groupable, so they pass through as entry arrays.
+    """
+    maps = [f.name for f in df.schema.fields if isinstance(f.dataType, T.MapType)]
+    if not maps:
+        return df.distinct()
+    flat = df.select(*[F.map_entries(c).alias(c) if c in maps else F.col(c) for c in df.columns]).distinct()
+    return flat.select(*[F.map_from_entries(c).alias(c) if c in maps else F.col(c) for c in df.columns])
+
+
 def distinct_events(events: DataFrame, columns: list[str] | None = None,
-                    where: Column | None = None, key: str = "recordId") -> DataFrame:
-    """One row per ``key``: redelivered copies are identical, so any copy will do.
+                    where: Column | None = None) -> DataFrame:
+    """One row per event: redelivered copies (same recordId) are identical rows.
 
     The filter and projection are applied before the shuffle so only the needed
     slice of the log is exchanged; both commute with dropping identical copies.
@@ -26,7 +41,7 @@ def distinct_events(events: DataFrame, columns: list[str] | None = None,
         df = df.filter(where)
     if columns is not None:
         df = df.select(*columns)
-    return df.dropDuplicates([key])
+    return drop_copies(df)
 
 
 def position(ts: str = "timeStamp", tiebreak: str = "recordId") -> Column:

@@ -1,15 +1,17 @@
-"""Trailing time windows per key that stay parallel on hot keys.
-
-A frame ``[t - W, t]`` only needs the key's rows of the last ``W``. Rows are placed in
-time buckets of ``B >= W`` and each row is also copied, as context, into the buckets
-whose start lies less than ``W`` after it. A window partition is then one (key, bucket):
-its size is bounded by the key's rows in ``B + W`` of time, not by the key's history.
-Only the bucket's own rows are emitted.
-
-Ties follow arrival order: a frame holds rows at or before the current one in
-(ts, tiebreak) order. SUM and COUNT use a running ROWS sum minus a running RANGE sum
-that ends ``W + 1`` ms back (both incremental); MIN and MAX combine a RANGE frame ending
-1 ms back with a running frame inside the current millisecond.
+"""Trailing time windows per key in linear time, parallel on hot keys.
+
+A frame holds the key's rows with time in ``[t - W, t]`` that come at or before the
+current row in (ts, tiebreak) order. Time is cut into blocks of exactly ``W``; a frame
+then spans the tail of the previous block and the head of the row's own block:
+
+* head: a running aggregate inside (key, own block) up to the row itself;
+* tail: a *query row* at ``t - W`` is placed in (key, previous block); a running
+  aggregate in descending time order gives, at the query row, the aggregate of every
+  row at or after ``t - W`` in that block.
+
+Both are running (incremental) frames, so SUM, COUNT, MIN and MAX cost O(n) whatever
+the window; a partition is one key's rows of one window length, never its whole history,
+and ``W`` may differ per row (a column), so many rules run in one pass.
 """
 
 from __future__ import annotations
@@ -17,78 +19,94 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_AGGS = {"sum": F.sum, "count": F.count, "min": F.min, "max": F.max}
+_MERGE = {"sum": lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)),
+          "count": lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)),
+          "min": F.least, "max": F.greatest}
 
-def bucket_rows(df: DataFrame, ts: str, window_ms: Column | int, bucket_ms: Column | int) -> DataFrame:
-    """Adds ``_bucket`` and ``_own`` (the row's own bucket, not a context copy)."""
-    w = window_ms if isinstance(window_ms, Column) else F.lit(window_ms)
-    b = bucket_ms if isinstance(bucket_ms, Column) else F.lit(bucket_ms)
-    own = F.floor(F.col(ts) / b)
-    last = F.floor((F.col(ts) + w) / b)
-    return (df.withColumn("_own_bucket", own)
-            .withColumn("_bucket", F.explode(F.sequence(own, last)))
-            .withColumn("_own", F.col("_bucket") == F.col("_own_bucket"))
-            .drop("_own_bucket"))
-
-
-class Frames:
-    """Window expressions over the bucketed rows for one window length."""
-
-    def __init__(self, keys: list[str], ts: str, tiebreak: str, window_ms: int):
-        part = [*keys, "_bucket"]
-        self.rows = Window.partitionBy(*part).orderBy(F.col(ts), F.col(tiebreak)).rowsBetween(
-            Window.unboundedPreceding, 0)
-        self.older = Window.partitionBy(*part).orderBy(F.col(ts)).rangeBetween(
-            Window.unboundedPreceding, -(window_ms + 1))
-        self.before = Window.partitionBy(*part).orderBy(F.col(ts)).rangeBetween(-window_ms, -1)
-        self.same_ms = Window.partitionBy(*part, ts).orderBy(F.col(tiebreak)).rowsBetween(
-            Window.unboundedPreceding, 0)
 
-    def sum(self, v: Column) -> Column:
-        return F.sum(v).over(self.rows) - F.coalesce(F.sum(v).over(self.older), F.lit(0))
+def trailing_values(df: DataFrame, keys: list[str], ts: str, tiebreak: str, value: Column,
+                    window_ms: Column | int, kinds: tuple[str, ...] = ("sum", "count", "min", "max"),
+                    prefix: str = "w_") -> DataFrame:
+    """Adds ``w_sum``, ``w_count`` (non-null values), ``w_min``, ``w_max`` per row.
 
-    def count(self, v: Column) -> Column:
-        return F.count(v).over(self.rows) - F.coalesce(F.count(v).over(self.older), F.lit(0))
-
-    def max(self, v: Column) -> Column:
-        return F.greatest(F.max(v).over(self.before), F.max(v).over(self.same_ms))
-
-    def min(self, v: Column) -> Column:
-        return F.least(F.min(v).over(self.before), F.min(v).over(self.same_ms))
+    (keys, tiebreak) must identify a row; key columns may be null (null is a key).
+    ``w_sum`` is null when the frame has no non-null value.
+    """
+    w = window_ms if isinstance(window_ms, Column) else F.lit(window_ms)
+    base = (df.withColumn("_v", value)
+            .withColumn("_W", F.greatest(w.cast("long"), F.lit(1)))
+            .withColumn("_blk", F.floor(F.col(ts) / F.col("_W"))))
+    key_cols = [*keys, "_W"]
+    row = F.struct(*[F.col(c) for c in df.columns])
+    row_type = base.select(row.alias("r")).schema["r"].dataType
+    own_row = F.struct(F.col("_blk").alias("_blk"), F.col(ts).alias("_t"), F.lit(0).alias("_q"),
+                       F.col("_v").alias("_v"), row.alias("_row"))
+    query_row = F.struct((F.col("_blk") - 1).alias("_blk"), (F.col(ts) - F.col("_W")).alias("_t"),
+                         F.lit(1).alias("_q"), F.lit(None).cast(base.schema["_v"].dataType).alias("_v"),
+                         F.lit(None).cast(row_type).alias("_row"))
+    both = base.select(*key_cols, F.col(tiebreak).alias("_id"),
+                       F.explode(F.array(own_row, query_row)).alias("_e")).select(*key_cols, "_id", "_e.*")
+    part = [*key_cols, "_blk"]
+    head = Window.partitionBy(*part).orderBy(F.col("_t").asc(), F.col("_q").desc(), F.col("_id").asc()) \
+        .rowsBetween(Window.unboundedPreceding, 0)
+    tail = Window.partitionBy(*part).orderBy(F.col("_t").desc(), F.col("_q").asc(), F.col("_id").desc()) \
+        .rowsBetween(Window.unboundedPreceding, 0)
+    v = F.when(F.col("_q") == 0, F.col("_v"))
+    parts = both.select(*key_cols, "_id", "_q", "_row", *[
+        F.when(F.col("_q") == 0, _AGGS[k](v).over(head)).otherwise(_AGGS[k](v).over(tail)).alias(f"_p_{k}")
+        for k in kinds])
+    own = parts.filter(F.col("_q") == 0).drop("_q")
+    prev = parts.filter(F.col("_q") == 1).select(*key_cols, "_id", *[F.col(f"_p_{k}").alias(f"_r_{k}") for k in kinds])
+    cond = [own[c].eqNullSafe(prev[c]) for c in [*key_cols, "_id"]]
+    merged = own.join(prev, cond, "inner").select(
+        "_row", *[_MERGE[k](F.col(f"_p_{k}"), F.col(f"_r_{k}")).alias(prefix + k) for k in kinds])
+    if "sum" in kinds and "count" in kinds:
+        merged = merged.withColumn(prefix + "sum", F.when(F.col(prefix + "count") > 0, F.col(prefix + "sum")))
+    return merged.select("_row.*", *[prefix + k for k in kinds])
 
 
 def trailing_aggregates(df: DataFrame, keys: list[str], ts: str, tiebreak: str, value: str,
-                        window_ms: int, bucket_ms: int | None = None) -> DataFrame:
+                        window_ms: int) -> DataFrame:
     """Adds sum, avg (half-up, 6 places), min, max and count of ``value`` per row's frame."""
-    b = max(bucket_ms or window_ms, window_ms, 1)
-    rows = bucket_rows(df, ts, window_ms, b)
-    fr = Frames(keys, ts, tiebreak, window_ms)
-    v = F.col(value)
-    s = fr.sum(v)
-    n = fr.count(v)
-    out = rows.select(
+    out = trailing_values(df, keys, ts, tiebreak, F.col(value), window_ms)
+    src = df.schema[value].dataType.simpleString()
+    sum_type = "decimal(28,2)" if src == "decimal(18,2)" else None
+    return out.select(
         "*",
-        F.when(n > 0, s).alias("_sum"), n.alias("_n"), fr.min(v).alias("min"), fr.max(v).alias("max"),
-    ).filter("_own")
-    src_type = df.schema[value].dataType
-    sum_type = "decimal(28,2)" if src_type.simpleString() == "decimal(18,2)" else None
-    out = out.withColumn("sum", F.col("_sum").cast(sum_type) if sum_type else F.col("_sum"))
-    out = out.withColumn("avg", F.when(F.col("_n") > 0, (F.col("_sum") / F.col("_n")).cast("decimal(22,6)")))
-    return out.withColumnRenamed("_n", "count").drop("_sum", "_bucket", "_own")
+        (F.col("w_sum").cast(sum_type) if sum_type else F.col("w_sum")).alias("sum"),
+        F.when(F.col("w_count") > 0, (F.col("w_sum") / F.col("w_count")).cast("decimal(22,6)")).alias("avg"),
+        F.col("w_min").alias("min"), F.col("w_max").alias("max"), F.col("w_count").alias("count"),
+    ).drop("w_sum", "w_count", "w_min", "w_max")
 
 
 def trailing_count(df: DataFrame, keys: list[str], ts: str, tiebreak: str, window_ms: int,
-                   bucket_ms: int | None = None, name: str = "n") -> DataFrame:
-    b = max(bucket_ms or window_ms, window_ms, 1)
-    rows = bucket_rows(df, ts, window_ms, b)
-    fr = Frames(keys, ts, tiebreak, window_ms)
-    return rows.withColumn(name, fr.count(F.lit(1)).cast("long")).filter("_own").drop("_bucket", "_own")
+                   name: str = "n") -> DataFrame:
+    out = trailing_values(df, keys, ts, tiebreak, F.lit(1), window_ms, kinds=("count",))
+    return out.withColumnRenamed("w_count", name).withColumn(name, F.col(name).cast("long"))
+
+
+def bucket_rows(df: DataFrame, ts: str, window_ms: Column | int, bucket_ms: Column | int) -> DataFrame:
+    """Adds ``_bucket`` and ``_own``: each row sits in its time bucket and is copied, as
+    context, into later buckets that start less than ``window_ms`` after it."""
+    w = window_ms if isinstance(window_ms, Column) else F.lit(window_ms)
+    b = bucket_ms if isinstance(bucket_ms, Column) else F.lit(bucket_ms)
+    own = F.floor(F.col(ts) / b)
+    last = F.floor((F.col(ts) + w) / b)
+    return (df.withColumn("_own_bucket", own)
+            .withColumn("_bucket", F.explode(F.sequence(own, last)))
+            .withColumn("_own", F.col("_bucket") == F.col("_own_bucket"))
+            .drop("_own_bucket"))
 
 
 def trailing_distinct(df: DataFrame, keys: list[str], ts: str, value: str, window_ms: int,
-                      bucket_ms: int | None = None, name: str = "n_distinct") -> DataFrame:
-    """Distinct ``value`` count over ``[t - W, t]`` with every tie at ``t`` included."""
-    b = max(bucket_ms or window_ms, window_ms, 1)
-    rows = bucket_rows(df, ts, window_ms, b)
+                      name: str = "n_distinct") -> DataFrame:
+    """Distinct ``value`` count over ``[t - W, t]`` with every tie at ``t`` included.
+
+    Distinct counts do not split into head and tail sums, so rows are bucketed by time
+    (bucket = W) with one window of context copied forward.
+    """
+    rows = bucket_rows(df, ts, window_ms, max(window_ms, 1))
     w = Window.partitionBy(*keys, "_bucket").orderBy(F.col(ts)).rangeBetween(-window_ms, 0)
     return (rows.withColumn(name, F.size(F.collect_set(value).over(w)).cast("long"))
             .filter("_own").drop("_bucket", "_own"))

@@ -27,9 +27,12 @@ def record_id(topic: Column | str = "topic", partition: Column | str = "kafkaPar
 
 
 def log_ingest(records: DataFrame, topics: tuple[str, ...] | None = None) -> DataFrame:
-    """One row per distinct record of ``topics`` with its gid; the payload is kept verbatim."""
+    """One row per distinct record of ``topics`` with its gid; the payload is kept verbatim.
+
+    A redelivered record is an identical row, so a whole-row hash ``distinct`` removes it.
+    """
     df = records if topics is None else records.filter(F.col("topic").isin(list(topics)))
-    return df.dropDuplicates(RECORD_KEY).select(
+    return df.distinct().select(
         record_id().alias("gid"), "topic", "kafkaPartition", "kafkaOffset", "kafkaTimestamp",
         F.col("value").alias("line"))
 
