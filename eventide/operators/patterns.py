@@ -95,9 +95,9 @@ def record_signals(events: DataFrame, purchase: Condition, amount: Column) -> Da
     return rec.join(gaps, ID, "inner").select(ID, "deviceId", "amount", "is_record", "gap_ms")
 
 
-def habits(events: DataFrame, hour: Column, cell: Column, tolerance_h: int = 3) -> DataFrame:
+def habits(events: DataFrame, hour: Column, cell: str, tolerance_h: int = 3) -> DataFrame:
     """Each device's most frequent hour and cell, and how many events depart from them."""
-    e = events.withColumn("_hour", hour).withColumn("_cell", cell)
+    e = events.withColumn("_hour", hour).withColumn("_cell", F.col(cell))
     by_hour = e.groupBy("deviceId", "_hour").agg(F.count(F.lit(1)).alias("_n"))
     by_cell = e.filter(F.col("_cell").isNotNull()).groupBy("deviceId", "_cell").agg(F.count(F.lit(1)).alias("_n"))
     usual_hour = by_hour.groupBy("deviceId").agg(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.conditions import Condition
-from eventide.functions.geo import geohash
+from eventide.operators.geo import geohash_tag
 from eventide.functions.localtime import local_hour, utc_ms
 from eventide.operators import patterns as P
 from eventide.plans.common import BEHAVIOUR_COLUMNS, LOCAL_ZONE, device_events
@@ -55,4 +55,4 @@ def history_signals_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def habit_deviation_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Usual local hour and place per device, and events that depart from them."""
     ev = device_events(spark, base_dir, BEHAVIOUR_COLUMNS + ["latitude", "longitude"])
-    return P.habits(ev, local_hour("timeStamp", LOCAL_ZONE), geohash("latitude", "longitude", 6))
+    return P.habits(geohash_tag(ev), local_hour("timeStamp", LOCAL_ZONE), "geoHashCode")
