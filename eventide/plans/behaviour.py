@@ -229,3 +229,20 @@ def rule_hit_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
     m = rules_match_job(spark, base_dir).withColumn("date", local_date("timeStamp", LOCAL_ZONE))
     return m.groupBy("rule_name", "date").agg(F.count(F.lit(1)).alias("matches"),
                                               F.countDistinct("deviceId").alias("devices"))
+
+
+def behaviour_rule_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    from eventide.sources.rule_changes import rule_versions
+
+    v = rule_versions(cdc_decode(read_table(spark, base_dir, "rule_changes")))
+    v = v.withColumn("rule_key", F.concat_ws("@", "rule_name", F.col("valid_from").cast("string")))
+    return rule_definitions(v, ("rule_key", "valid_from", "valid_to"))
+
+
+def rules_match_by_arrival(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every behaviour rule version judged on each event's arrival (batch form of the stream)."""
+    from eventide.operators.behaviour_rules import evaluate_rules_by_arrival
+
+    ev = device_events(spark, base_dir)
+    profiles = read_table(spark, base_dir, "device_profiles")
+    return evaluate_rules_by_arrival(ev, profiles, behaviour_rule_versions(spark, base_dir))

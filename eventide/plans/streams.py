@@ -103,3 +103,11 @@ def access_log_to_warehouse_job(spark: SparkSession, base_dir: str) -> DataFrame
     jobs.access_to_warehouse(_records(spark, base_dir), replies, f"{f}/warehouse", f"{f}/staging", f"{f}/dead",
                              f"{f}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{f}/warehouse").select(*jobs.WAREHOUSE_COLUMNS)
+
+
+def behaviour_rule_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    f = run_folder(spark, "behaviour_rule_stream")
+    ev = table_stream(spark, base_dir, "device_events")
+    jobs.behaviour_rule_stream(ev, table_path(base_dir, "device_profiles"), table_path(base_dir, "rule_changes"),
+                               f"{f}/store", f"{f}/checkpoint").awaitTermination()
+    return CommittedBatches(f"{f}/store").read(spark, "matches").select("rule_name", "deviceId", "recordId", "timeStamp")

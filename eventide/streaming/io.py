@@ -55,19 +55,23 @@ class CommittedBatches:
     def is_committed(self, spark: SparkSession, batch_id: int) -> bool:
         return self.committed_ids(spark).filter(F.col("batch_id") == batch_id).limit(1).count() > 0
 
-    def write(self, df: DataFrame, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
+    def part(self, name: str) -> str:
+        return f"{self.path}/{name}"
+
+    def write(self, df: DataFrame, batch_id: int, partition_by: tuple[str, ...] = (), part: str = "data") -> None:
         (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id", *partition_by).parquet(self.data))
+         .partitionBy("batch_id", *partition_by).parquet(self.part(part)))
 
     def commit(self, spark: SparkSession, batch_id: int) -> None:
         spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(self.commits)
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def read(self, spark: SparkSession, part: str = "data") -> DataFrame | None:
+        """Rows of committed batches; None before the first write."""
         ids = self.committed_ids(spark)
-        if not path_exists(spark, self.data):
+        if not path_exists(spark, self.part(part)):
             return None
-        return spark.read.parquet(self.data).join(F.broadcast(ids), "batch_id", "left_semi")
+        return spark.read.parquet(self.part(part)).join(F.broadcast(ids), "batch_id", "left_semi")
 
 
 def run_available(writer, checkpoint: str):

@@ -282,3 +282,45 @@ def gift_leaderboard_stream(records: DataFrame, versions_path: str, out: str, bo
         board_sink.write(gifts.anchor_leaderboard(totals), batch_id)
         board_sink.commit(s, batch_id)
     return _start(rewards.writeStream.foreachBatch(write), checkpoint, trigger)
+
+
+BEHAVIOUR_COLUMNS = ["recordId", "deviceId", "eventId", "timeStamp", "properties"]
+
+
+def behaviour_rule_stream(events: DataFrame, profiles_path: str, changes_path: str, root: str, checkpoint: str,
+                          trigger: dict | None = None):
+    """Behaviour rules judged on each event's arrival, with rules re-read every batch.
+
+    Per batch: copies already seen are dropped, the batch's events are judged against the
+    rule versions in force at their time, using the stored history of the batch's devices
+    plus the batch itself, and the batch is added to the history. History and matches
+    share one commit per batch id, so a retried batch recomputes the same result.
+    """
+    from eventide.operators.behaviour_rules import evaluate_rules_by_arrival
+    from eventide.sources.rule_changes import cdc_decode, rule_definitions, rule_versions
+
+    store = CommittedBatches(root)
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        spark = df.sparkSession
+        if store.is_committed(spark, batch_id):
+            return
+        batch = drop_copies(df.select(*BEHAVIOUR_COLUMNS))
+        history = store.read(spark, "history")
+        if history is not None:
+            batch = batch.join(history.select("recordId"), "recordId", "left_anti")
+        batch = batch.persist()
+        pool = batch
+        if history is not None:
+            pool = history.drop("batch_id").join(batch.select("deviceId").distinct(), "deviceId", "left_semi") \
+                .unionByName(batch)
+        v = rule_versions(cdc_decode(spark.read.parquet(changes_path)))
+        v = v.withColumn("rule_key", F.concat_ws("@", "rule_name", F.col("valid_from").cast("string")))
+        versions = rule_definitions(v, ("rule_key", "valid_from", "valid_to"))
+        matches = evaluate_rules_by_arrival(pool, spark.read.parquet(profiles_path), versions) \
+            .join(batch.select("recordId"), "recordId", "left_semi")
+        store.write(matches, batch_id, part="matches")
+        store.write(batch, batch_id, part="history")
+        store.commit(spark, batch_id)
+        batch.unpersist()
+    return _start(events.writeStream.foreachBatch(write), checkpoint, trigger)
