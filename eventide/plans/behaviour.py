@@ -10,7 +10,8 @@ from eventide.functions.localtime import local_date, utc_ms
 from eventide.operators.behaviour_rules import evaluate_rules
 from eventide.operators.counts import condition_counts, counts_long, counts_meet, merge_counts
 from eventide.operators.events import profile_filter
-from eventide.operators.sequences import depth_per_entity, funnel_columns, sequence_depths, step_events
+from eventide.operators.sequences import (depth_per_entity, funnel_columns, resume_sequence_depths,
+                                          sequence_depths, step_events)
 from eventide.plans.common import DATA_START_MS, LOCAL_ZONE, device_events
 from eventide.session import run_folder
 from eventide.sources.rule_changes import active_rules, cdc_decode, rule_definitions
@@ -96,16 +97,6 @@ def _write_read(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def resume_sequence(stored: DataFrame, newer: DataFrame, steps: list[Condition],
-                    entity: list[str]) -> DataFrame:
-    """Depth after continuing stored (entity, depth) progress with strictly newer events."""
-    cands = step_events(newer, steps, entity)
-    grown = sequence_depths(cands, entity, len(steps), stored.select(*entity, "depth"))
-    return (stored.select(*entity, F.col("depth").alias("_old"))
-            .join(grown, entity, "full_outer")
-            .select(*entity, F.greatest(F.coalesce("_old", F.lit(0)), F.coalesce("depth", F.lit(0))).cast("int").alias("depth")))
-
-
 def sequence_resume_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Shopping-sequence progress stored at 10 March, continued with newer events only."""
     cut = utc_ms("2025-03-10 00:00:00")
@@ -114,7 +105,7 @@ def sequence_resume_job(spark: SparkSession, base_dir: str) -> DataFrame:
     depth_old = depth_per_entity(older, SHOPPING_STEPS, ["deviceId"], older.select("deviceId").distinct())
     stored = _write_read(depth_old.withColumn("through", F.lit(cut - 1)), f"{folder}/progress_0")
     newer = device_events(spark, base_dir, where=F.col("timeStamp") >= cut)
-    merged = resume_sequence(stored, newer, SHOPPING_STEPS, ["deviceId"])
+    merged = resume_sequence_depths(stored, newer, SHOPPING_STEPS, ["deviceId"])
     present = newer.select("deviceId").unionByName(stored.select("deviceId")).distinct()
     full = present.join(merged, "deviceId", "left").select(
         "deviceId", F.coalesce("depth", F.lit(0)).cast("int").alias("depth"))
