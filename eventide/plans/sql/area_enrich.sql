@@ -21,7 +21,7 @@ cells AS (
            lambda a, b: a || b) AS geoHashCode
   FROM bis WHERE i = 30),
 tagged AS (SELECT ev.*, cells.geoHashCode FROM ev LEFT JOIN cells USING (recordId)),
-areas AS (SELECT geo_hash, arg_max(province, id) AS province, arg_max(city, id) AS city, arg_max(district, id) AS district
-          FROM geo_areas GROUP BY geo_hash),
+areas AS (SELECT geo_hash, province, city, district FROM geo_areas
+          QUALIFY row_number() OVER (PARTITION BY geo_hash ORDER BY id DESC) = 1),
 located AS (SELECT t.*, a.province, a.city, a.district FROM tagged t LEFT JOIN areas a ON a.geo_hash = t.geoHashCode)
 SELECT recordId, geoHashCode, province, city, district FROM located
