@@ -170,8 +170,9 @@ def _cmp(op, a, b):
             "LESS": a < b, "LESS_EQUAL": a <= b}[op]
 
 
-def evaluations(txns: list[dict], versions: list[dict]) -> dict[tuple[int, int], tuple]:
-    """(ruleId, transactionId) -> (key, value, passed) for ACTIVE fanned-out rows."""
+def evaluations(txns: list[dict], versions: list[dict], clears: list[int] = ()) -> dict[tuple[int, int], tuple]:
+    """(ruleId, transactionId) -> (key, value, passed) for ACTIVE fanned-out rows; each
+    time in ``clears`` empties every window."""
     from decimal import ROUND_HALF_UP, Decimal
 
     def ms(t):
@@ -185,9 +186,10 @@ def evaluations(txns: list[dict], versions: list[dict]) -> dict[tuple[int, int],
                 fan.append((v, tx, key_text(tx, v["groupingKeyNames"])))
     groups: dict = {}
     for v, tx, key in fan:
-        groups.setdefault((v["ruleId"], key), []).append((v, tx))
+        epoch = sum(1 for c in clears if c <= tx["eventTime"])
+        groups.setdefault((v["ruleId"], key, epoch), []).append((v, tx))
     out = {}
-    for (rid, key), rows in groups.items():
+    for (rid, key, _), rows in groups.items():
         rows.sort(key=lambda r: (r[1]["eventTime"], r[1]["transactionId"]))
         reset_window: list[int] = []
         for i, (v, tx) in enumerate(rows):

@@ -168,3 +168,31 @@ def test_alert_json_round_trips(spark):
         m = msgs[(a["ruleId"], a["transactionId"])]
         assert m["key"] == a["key"] and Decimal(m["triggeringValue"]) == a["triggeringValue"]
         assert m["violatedRule"]["ruleId"] == a["ruleId"] and m["triggeringEvent"]["transactionId"] == a["transactionId"]
+
+
+def test_clears_empty_every_window(spark):
+    import datetime as dt
+    base = data_dir(BASE)
+    rules = alerts.load_alert_rules_job(spark, base)
+    clears = [int(r["receivedAt"].replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
+              for r in rules.filter("controlType = 'CLEAR_STATE_ALL'").collect()]
+    assert clears
+    versions = [r.asDict() for r in alerts.rule_timeline_job(spark, base).collect()]
+    expected = {k for k, v in brute.evaluations(_txns(base), versions, clears).items() if v[2]}
+    got = {(r["ruleId"], r["transactionId"]) for r in alerts.alerts_with_clears_job(spark, base).collect()}
+    assert got == expected and got
+
+
+def test_fill_replies_asks_each_pair_once(spark):
+    from eventide.operators.geo import fill_replies
+
+    # made-up resolver standing in for a geocoding service
+    def resolver(pdf):
+        out = pdf.copy()
+        out["status"] = 200
+        out["body"] = '{"regeocode":{"addressComponent":{"city":"X"}}}'
+        return out
+
+    missing = spark.createDataFrame([(1.0, 2.0, 3), (1.0, 2.0, 1), (5.0, 6.0, 2)], "latitude double, longitude double, events long")
+    got = fill_replies(missing, resolver).collect()
+    assert sorted((r["latitude"], r["longitude"], r["status"]) for r in got) == [(1.0, 2.0, 200), (5.0, 6.0, 200)]
