@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from eventide.functions.conditions import Condition, matches
 from eventide.functions.localtime import local_date, utc_ms
-from eventide.operators.behaviour_rules import evaluate_rules
+from eventide.operators.behaviour_rules import evaluate_rules, rule_vocabulary
 from eventide.operators.counts import condition_counts, counts_long, counts_meet, merge_counts
 from eventide.operators.events import profile_filter
 from eventide.operators.sequences import (depth_per_entity, funnel_columns, resume_sequence_depths,
                                           sequence_depths, step_events)
-from eventide.plans.common import DATA_START_MS, LOCAL_ZONE, device_events
+from eventide.plans.common import DATA_START_MS, LOCAL_ZONE, all_devices, device_events
 from eventide.session import run_folder
 from eventide.sources.rule_changes import active_rules, cdc_decode, rule_definitions
 from eventide.sources.tables import read_table
@@ -25,7 +25,7 @@ def match_events_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Product views of category c07 between 5 and 9 March (UTC, both ends included)."""
     cond = Condition.of("productView", {"category_id": "c07"},
                         utc_ms("2025-03-05 00:00:00"), utc_ms("2025-03-09 23:59:59.999"))
-    ev = device_events(spark, base_dir, where=matches(cond))
+    ev = device_events(spark, base_dir, where=matches(cond), prop_keys=["category_id"])
     return ev.select("recordId", "deviceId", "timeStamp")
 
 
@@ -46,7 +46,7 @@ ACTION_CONDITIONS = {
 
 def action_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per device and condition, the number of matching events (zeros included)."""
-    ev = device_events(spark, base_dir)
+    ev = device_events(spark, base_dir, prop_keys=["page_id"])
     wide = condition_counts(ev, ACTION_CONDITIONS)
     return counts_long(wide, list(ACTION_CONDITIONS))
 
@@ -55,14 +55,14 @@ def count_conditions_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whether each device viewed products at least 5 times and added to cart at least twice."""
     conds = {"n_view": Condition.of("productView", range_start=DATA_START_MS, min_count=5),
              "n_cart": Condition.of("addCart", range_start=DATA_START_MS, min_count=2)}
-    wide = condition_counts(device_events(spark, base_dir), conds)
+    wide = condition_counts(device_events(spark, base_dir, ["recordId", "deviceId", "eventId", "timeStamp"]), conds)
     return wide.select("deviceId", "n_view", "n_cart", counts_meet(wide, conds).alias("ok"))
 
 
 def sequence_depth_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Progress of every device through view, cart, order, pay."""
-    ev = device_events(spark, base_dir)
-    devices = ev.select("deviceId").distinct()
+    ev = device_events(spark, base_dir, prop_keys=[], event_types=[s.event_id for s in SHOPPING_STEPS])
+    devices = all_devices(spark, base_dir)
     d = depth_per_entity(ev, SHOPPING_STEPS, ["deviceId"], devices)
     return d.select("deviceId", "depth", (F.col("depth") == len(SHOPPING_STEPS)).alias("ok"))
 
@@ -72,7 +72,7 @@ def funnel_flags_job(spark: SparkSession, base_dir: str) -> DataFrame:
     lo, hi = utc_ms("2025-03-03 00:00:00"), utc_ms("2025-03-09 23:59:59.999")
     steps = [Condition.of(s.event_id, range_start=lo, range_end=hi) for s in SHOPPING_STEPS]
     in_range = F.col("timeStamp").between(lo, hi) & F.col("eventId").isin([s.event_id for s in steps])
-    ev = device_events(spark, base_dir, where=in_range)
+    ev = device_events(spark, base_dir, where=in_range, prop_keys=[])
     devices = ev.select("deviceId").distinct()
     d = depth_per_entity(ev, steps, ["deviceId"], devices)
     return d.select("deviceId", *funnel_columns(F.col("depth"), len(steps)))
@@ -80,7 +80,8 @@ def funnel_flags_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def funnel_conversion_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per local day, how many devices reach each step of the shopping sequence that day."""
-    ev = device_events(spark, base_dir).withColumn("date", local_date("timeStamp", LOCAL_ZONE))
+    ev = device_events(spark, base_dir, ["recordId", "deviceId", "eventId", "timeStamp", "properties"],
+                       prop_keys=[]).withColumn("date", local_date("timeStamp", LOCAL_ZONE))
     ent = ["deviceId", "date"]
     depths = sequence_depths(step_events(ev, SHOPPING_STEPS, ent), ent, len(SHOPPING_STEPS))
     days = ev.select("date").distinct()
@@ -101,12 +102,14 @@ def sequence_resume_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Shopping-sequence progress stored at 10 March, continued with newer events only."""
     cut = utc_ms("2025-03-10 00:00:00")
     folder = run_folder(spark, "sequence_resume")
-    older = device_events(spark, base_dir, where=F.col("timeStamp") < cut)
-    depth_old = depth_per_entity(older, SHOPPING_STEPS, ["deviceId"], older.select("deviceId").distinct())
+    types = [s.event_id for s in SHOPPING_STEPS]
+    older = device_events(spark, base_dir, where=F.col("timeStamp") < cut, prop_keys=[], event_types=types)
+    depth_old = depth_per_entity(older, SHOPPING_STEPS, ["deviceId"],
+                                 all_devices(spark, base_dir, F.col("timeStamp") < cut))
     stored = _write_read(depth_old.withColumn("through", F.lit(cut - 1)), f"{folder}/progress_0")
-    newer = device_events(spark, base_dir, where=F.col("timeStamp") >= cut)
+    newer = device_events(spark, base_dir, where=F.col("timeStamp") >= cut, prop_keys=[], event_types=types)
     merged = resume_sequence_depths(stored, newer, SHOPPING_STEPS, ["deviceId"])
-    present = newer.select("deviceId").unionByName(stored.select("deviceId")).distinct()
+    present = all_devices(spark, base_dir, F.col("timeStamp") >= cut).unionByName(stored.select("deviceId")).distinct()
     full = present.join(merged, "deviceId", "left").select(
         "deviceId", F.coalesce("depth", F.lit(0)).cast("int").alias("depth"))
     updated = full.withColumn("through", F.lit(None).cast("long"))
@@ -121,8 +124,8 @@ def tiered_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     conds = {"c1": Condition.of("productView", range_start=lo, range_end=as_of),
              "c2": Condition.of("addCart", range_start=lo, range_end=as_of)}
     relevant = F.col("eventId").isin("productView", "addCart") & F.col("timeStamp").between(lo, as_of)
-    history = device_events(spark, base_dir, where=relevant & (F.col("timeStamp") < cut))
-    recent = device_events(spark, base_dir, where=relevant & (F.col("timeStamp") >= cut))
+    history = device_events(spark, base_dir, where=relevant & (F.col("timeStamp") < cut), prop_keys=[])
+    recent = device_events(spark, base_dir, where=relevant & (F.col("timeStamp") >= cut), prop_keys=[])
     wide = condition_counts(history.unionByName(recent), conds)
     return counts_long(wide, list(conds)).filter(F.col("n") >= 1)
 
@@ -135,10 +138,10 @@ def incremental_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     cut = utc_ms("2025-03-10 00:00:00")
     folder = run_folder(spark, "incremental_counts")
     relevant = F.col("eventId").isin("productView", "addCart")
-    older = device_events(spark, base_dir, where=relevant & (F.col("timeStamp") < cut))
+    older = device_events(spark, base_dir, where=relevant & (F.col("timeStamp") < cut), prop_keys=[])
     old_long = counts_long(condition_counts(older, INCREMENTAL_CONDITIONS), list(INCREMENTAL_CONDITIONS))
     stored = _write_read(old_long.withColumn("covered_to", F.lit(cut)), f"{folder}/summary_0")
-    newer = device_events(spark, base_dir, where=relevant & (F.col("timeStamp") >= cut))
+    newer = device_events(spark, base_dir, where=relevant & (F.col("timeStamp") >= cut), prop_keys=[])
     fresh = counts_long(condition_counts(newer, INCREMENTAL_CONDITIONS), list(INCREMENTAL_CONDITIONS))
     covered = newer.agg(F.max("timeStamp").alias("m")).first()["m"]
     merged = merge_counts(stored, fresh, ["deviceId", "condition"])
@@ -152,7 +155,7 @@ def rule_tree_job(spark: SparkSession, base_dir: str) -> DataFrame:
     since = utc_ms("2025-03-10 00:00:00")
     conds = {"v": Condition.of("productView"), "c": Condition.of("addCart"),
              "s": Condition.of("search"), "r": Condition.of("liveReward", range_start=since)}
-    w = condition_counts(device_events(spark, base_dir), conds)
+    w = condition_counts(device_events(spark, base_dir, ["recordId", "deviceId", "eventId", "timeStamp"]), conds)
     ok = ((F.col("v") >= 3) & F.col("c").between(1, 10)) | (~(F.col("s") >= 1) & (F.col("r") >= 2))
     return w.select("deviceId", ok.alias("ok"))
 
@@ -190,11 +193,17 @@ def rule_table(spark: SparkSession, rules: list[dict]) -> DataFrame:
                                   for r in rules], schema)
 
 
+def _rule_events(spark: SparkSession, base_dir: str, rules: DataFrame) -> DataFrame:
+    """Distinct events of the types and property keys that some rule reads."""
+    types, keys = rule_vocabulary(rules)
+    return device_events(spark, base_dir, prop_keys=keys, event_types=types)
+
+
 def rule_match_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Payments by gold members after at least 5 product views and a cart-then-order sequence."""
-    ev = device_events(spark, base_dir)
+    rules = rule_table(spark, [CART_THEN_PAY])
     profiles = read_table(spark, base_dir, "device_profiles")
-    return evaluate_rules(ev, profiles, rule_table(spark, [CART_THEN_PAY]))
+    return evaluate_rules(_rule_events(spark, base_dir, rules), profiles, rules)
 
 
 def cdc_decode_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -210,9 +219,8 @@ def active_rules_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def rules_match_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every active behaviour rule evaluated over the whole event history in one pass."""
     rules = rule_definitions(active_rules_job(spark, base_dir))
-    ev = device_events(spark, base_dir)
     profiles = read_table(spark, base_dir, "device_profiles")
-    return evaluate_rules(ev, profiles, rules)
+    return evaluate_rules(_rule_events(spark, base_dir, rules), profiles, rules)
 
 
 def rule_hit_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -234,6 +242,6 @@ def rules_match_by_arrival(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every behaviour rule version judged on each event's arrival (batch form of the stream)."""
     from eventide.operators.behaviour_rules import evaluate_rules_by_arrival
 
-    ev = device_events(spark, base_dir)
+    versions = behaviour_rule_versions(spark, base_dir)
     profiles = read_table(spark, base_dir, "device_profiles")
-    return evaluate_rules_by_arrival(ev, profiles, behaviour_rule_versions(spark, base_dir))
+    return evaluate_rules_by_arrival(_rule_events(spark, base_dir, versions), profiles, versions)
