@@ -85,8 +85,8 @@ def trailing_distinct(events: DataFrame, value: Column, window_ms: int, name: st
 def record_signals(events: DataFrame, purchase: Condition, amount: Column) -> DataFrame:
     """Per purchase: whether its amount beats every earlier purchase amount, and the time
     since the device's previous event of any type."""
-    gaps = with_previous(events.select("deviceId", ID, TS, "eventId", "properties"), ENTITY, TS, ID, [TS])
-    gaps = gaps.filter(matches(purchase)).select(ID, (F.col(TS) - F.col(f"prev_{TS}")).alias("gap_ms"))
+    gaps = with_previous(events.select("deviceId", ID, TS, "eventId"), ENTITY, TS, ID, [TS])
+    gaps = gaps.filter(F.col("eventId") == F.lit(purchase.event_id)).select(ID, (F.col(TS) - F.col(f"prev_{TS}")).alias("gap_ms"))
     buys = events.filter(matches(purchase)).withColumn("amount", amount)
     best = running_aggregates(buys, ENTITY, TS, ID, [Running("_best", F.col("amount"), "max", inclusive=False)])
     rec = best.select(ID, "deviceId", "amount",
