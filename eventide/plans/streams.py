@@ -111,3 +111,12 @@ def behaviour_rule_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
     jobs.behaviour_rule_stream(ev, table_path(base_dir, "device_profiles"), table_path(base_dir, "rule_changes"),
                                f"{f}/store", f"{f}/checkpoint").awaitTermination()
     return CommittedBatches(f"{f}/store").read(spark, "matches").select("rule_name", "deviceId", "recordId", "timeStamp")
+
+
+def stream_threshold_alerts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Alerts (ruleId, transactionId, value JSON) from the payment stream with the rule feed re-read per batch."""
+    f = run_folder(spark, "stream_threshold_alerts")
+    pay = table_stream(spark, base_dir, "payments")
+    jobs.stream_threshold_alerts(pay, table_path(base_dir, "alert_rule_feed"), f"{f}/store",
+                                 f"{f}/checkpoint").awaitTermination()
+    return CommittedBatches(f"{f}/store").read(spark, "alerts").select("ruleId", "transactionId", "value")

@@ -324,3 +324,51 @@ def behaviour_rule_stream(events: DataFrame, profiles_path: str, changes_path: s
         store.commit(spark, batch_id)
         batch.unpersist()
     return _start(events.writeStream.foreachBatch(write), checkpoint, trigger)
+
+
+def stream_threshold_alerts(payments: DataFrame, feed_path: str, root: str, checkpoint: str,
+                            trigger: dict | None = None):
+    """Threshold alerts from a payment stream; the rule feed is re-read every batch.
+
+    Per batch: payments already seen are dropped; the batch is evaluated together with the
+    retained tail (stored payments newer than the batch's earliest time minus the widest
+    window) against the rule versions in force; alerts of the batch's payments are emitted.
+    Nothing is retracted. Rules that empty their window after each alert are evaluated over
+    the retained tail. Alerts, tail and seen ids share one commit per batch id.
+    """
+    from eventide.operators import alerts as A
+    from eventide.sources.rule_feed import load_rules
+
+    store = CommittedBatches(root)
+    cols = ["transactionId", "eventTime", "payeeId", "beneficiaryId", "paymentAmount", "paymentType",
+            "ingestionTimestamp"]
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        spark = df.sparkSession
+        if store.is_committed(spark, batch_id):
+            return
+        batch = drop_copies(df.select(*cols))
+        seen = store.read(spark, "ids")
+        if seen is not None:
+            batch = batch.join(seen.select("transactionId"), "transactionId", "left_anti")
+        batch = batch.withColumn("date", F.date_from_unix_date(F.floor(F.col("eventTime") / 86_400_000).cast("int")))
+        batch = batch.persist()
+        timeline = A.rule_timeline(load_rules(spark.read.parquet(feed_path)))
+        widest = timeline.agg(F.max("windowMinutes")).first()[0] or 0
+        lo = batch.agg(F.min("eventTime")).first()[0]
+        pool = batch.drop("date")
+        history = store.read(spark, "history")
+        if history is not None and lo is not None:
+            since = lo - widest * 60_000
+            first_day = since // 86_400_000
+            tail = history.filter((F.unix_date("date") >= F.lit(first_day)) & (F.col("eventTime") >= F.lit(since)))
+            pool = tail.select(*cols).unionByName(pool)
+        fan = A.rule_fanout(pool, timeline)
+        alerts = A.threshold_alerts(A.rule_evaluations(fan), fan).join(batch.select("transactionId"), "transactionId",
+                                                                       "left_semi")
+        store.write(A.alerts_json(alerts), batch_id, part="alerts")
+        store.write(batch, batch_id, partition_by=("date",), part="history")
+        store.write(batch.select("transactionId"), batch_id, part="ids")
+        store.commit(spark, batch_id)
+        batch.unpersist()
+    return _start(payments.writeStream.foreachBatch(write), checkpoint, trigger)

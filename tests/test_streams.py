@@ -94,3 +94,20 @@ def test_behaviour_stream_over_batches_equals_batch(spark):
     got = {(r["rule_name"], r["recordId"]) for r in CommittedBatches(f"{out}/store").read(spark, "matches").collect()}
     expected = {(r["rule_name"], r["recordId"]) for r in behaviour.rules_match_by_arrival(spark, base).collect()}
     assert got == expected and got
+
+
+def test_stream_alerts_over_batches_equal_batch_alerts(spark):
+    from eventide.plans import alerts
+
+    src, out = tempfile.mkdtemp(prefix="run-", dir="/tmp"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _split(spark, "payments", "eventTime", 3, src)
+    base = data_dir(BASE)
+    pay = table_stream(spark, src, "payments", max_files_per_trigger=1)
+    jobs.stream_threshold_alerts(pay, f"{base}/alert_rule_feed.parquet", f"{out}/store", f"{out}/ck").awaitTermination()
+    got = {(r["ruleId"], r["transactionId"]) for r in CommittedBatches(f"{out}/store").read(spark, "alerts").collect()}
+    batch = alerts.threshold_alerts(spark, base)
+    resetting = {r["ruleId"] for r in batch.filter("violatedRule.aggregateFieldName = 'COUNT_WITH_RESET_FLINK'")
+                 .select("ruleId").distinct().collect()}
+    expected = {(r["ruleId"], r["transactionId"]) for r in batch.collect()}
+    assert {m for m in got if m[0] not in resetting} == {m for m in expected if m[0] not in resetting}
+    assert got
