@@ -1,17 +1,19 @@
 """Trailing time windows per key in linear time, parallel on hot keys.
 
 A frame holds the key's rows with time in ``[t - W, t]`` that come at or before the
-current row in (ts, tiebreak) order. Time is cut into blocks of exactly ``W``; a frame
-then spans the tail of the previous block and the head of the row's own block:
-
-* head: a running aggregate inside (key, own block) up to the row itself;
-* tail: a *query row* at ``t - W`` is placed in (key, previous block); a running
-  aggregate in descending time order gives, at the query row, the aggregate of every
-  row at or after ``t - W`` in that block.
-
-Both are running (incremental) frames, so SUM, COUNT, MIN and MAX cost O(n) whatever
-the window; a partition is one key's rows of one window length, never its whole history,
-and ``W`` may differ per row (a column), so many rules run in one pass.
+current row in (ts, tiebreak) order. Time is cut into sub-blocks of ``S = W / 16`` (or
+``W`` when 16 does not divide it). A frame then consists of
+
+* the head of the row's own sub-block: a running aggregate up to the row itself;
+* the tail of the sub-block holding ``t - W``: a *query row* at ``t - W`` placed in that
+  sub-block takes a running aggregate in descending time order, i.e. of every row at or
+  after ``t - W``;
+* the whole sub-blocks in between: a range window over the small per-sub-block summary.
+
+All three are running or bounded frames over a partition of one key's rows in ``S`` of
+time, so SUM, COUNT, MIN and MAX cost O(n) whatever the window, a key that holds a third
+of the data is still spread over many tasks, and ``W`` may differ per row (a column), so
+many rules run in one pass.
 """
 
 from __future__ import annotations
@@ -19,48 +21,67 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+SUB_BLOCKS = 16
+
 _AGGS = {"sum": F.sum, "count": F.count, "min": F.min, "max": F.max}
-_MERGE = {"sum": lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)),
-          "count": lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)),
-          "min": F.least, "max": F.greatest}
+# How per-sub-block summaries combine across sub-blocks.
+_ROLL = {"sum": F.sum, "count": F.sum, "min": F.min, "max": F.max}
+
+
+def _merge(kind: str, parts: list[Column]) -> Column:
+    if kind in ("sum", "count"):
+        out = F.lit(0)
+        for p in parts:
+            out = out + F.coalesce(p, F.lit(0))
+        return out
+    return (F.least if kind == "min" else F.greatest)(*parts)
 
 
 def trailing_values(df: DataFrame, keys: list[str], ts: str, tiebreak: str, value: Column,
                     window_ms: Column | int, kinds: tuple[str, ...] = ("sum", "count", "min", "max"),
-                    prefix: str = "w_") -> DataFrame:
+                    prefix: str = "w_", sub_blocks: int = SUB_BLOCKS) -> DataFrame:
     """Adds ``w_sum``, ``w_count`` (non-null values), ``w_min``, ``w_max`` per row.
 
     (keys, tiebreak) must identify a row; key columns may be null (null is a key).
     ``w_sum`` is null when the frame has no non-null value.
     """
+    m = sub_blocks
     w = window_ms if isinstance(window_ms, Column) else F.lit(window_ms)
     base = (df.withColumn("_v", value)
             .withColumn("_W", F.greatest(w.cast("long"), F.lit(1)))
-            .withColumn("_blk", F.floor(F.col(ts) / F.col("_W"))))
+            .withColumn("_M", F.when(F.col("_W") % F.lit(m) == 0, F.lit(m)).otherwise(F.lit(1)).cast("long"))
+            .withColumn("_blk", F.floor(F.col(ts) / (F.col("_W") / F.col("_M"))).cast("long")))
     key_cols = [*keys, "_W"]
     row = F.struct(*[F.col(c) for c in df.columns])
     row_type = base.select(row.alias("r")).schema["r"].dataType
     own_row = F.struct(F.col("_blk").alias("_blk"), F.col(ts).alias("_t"), F.lit(0).alias("_q"),
                        F.col("_v").alias("_v"), row.alias("_row"))
-    query_row = F.struct((F.col("_blk") - 1).alias("_blk"), (F.col(ts) - F.col("_W")).alias("_t"),
+    query_row = F.struct((F.col("_blk") - F.col("_M")).alias("_blk"), (F.col(ts) - F.col("_W")).alias("_t"),
                          F.lit(1).alias("_q"), F.lit(None).cast(base.schema["_v"].dataType).alias("_v"),
                          F.lit(None).cast(row_type).alias("_row"))
-    both = base.select(*key_cols, F.col(tiebreak).alias("_id"),
-                       F.explode(F.array(own_row, query_row)).alias("_e")).select(*key_cols, "_id", "_e.*")
+    both = base.select(*key_cols, "_M", F.col(tiebreak).alias("_id"),
+                       F.explode(F.array(own_row, query_row)).alias("_e")).select(*key_cols, "_M", "_id", "_e.*")
     part = [*key_cols, "_blk"]
     head = Window.partitionBy(*part).orderBy(F.col("_t").asc(), F.col("_q").desc(), F.col("_id").asc()) \
         .rowsBetween(Window.unboundedPreceding, 0)
     tail = Window.partitionBy(*part).orderBy(F.col("_t").desc(), F.col("_q").asc(), F.col("_id").desc()) \
         .rowsBetween(Window.unboundedPreceding, 0)
     v = F.when(F.col("_q") == 0, F.col("_v"))
-    parts = both.select(*key_cols, "_id", "_q", "_row", *[
+    parts = both.select(*key_cols, "_M", "_blk", "_id", "_q", "_row", *[
         F.when(F.col("_q") == 0, _AGGS[k](v).over(head)).otherwise(_AGGS[k](v).over(tail)).alias(f"_p_{k}")
         for k in kinds])
+    summary = (both.filter(F.col("_q") == 0).groupBy(*key_cols, "_M", "_blk")
+               .agg(*[_AGGS[k]("_v").alias(f"_s_{k}") for k in kinds]))
+    between = Window.partitionBy(*key_cols).orderBy("_blk").rangeBetween(-(m - 1), -1)
+    middle = summary.select(*key_cols, "_blk", *[
+        F.when(F.col("_M") > 1, _ROLL[k](f"_s_{k}").over(between)).alias(f"_m_{k}") for k in kinds])
     own = parts.filter(F.col("_q") == 0).drop("_q")
+    own = own.join(middle, [own[c].eqNullSafe(middle[c]) for c in part], "inner").select(
+        *[own[c] for c in own.columns], *[middle[f"_m_{k}"] for k in kinds])
     prev = parts.filter(F.col("_q") == 1).select(*key_cols, "_id", *[F.col(f"_p_{k}").alias(f"_r_{k}") for k in kinds])
     cond = [own[c].eqNullSafe(prev[c]) for c in [*key_cols, "_id"]]
     merged = own.join(prev, cond, "inner").select(
-        "_row", *[_MERGE[k](F.col(f"_p_{k}"), F.col(f"_r_{k}")).alias(prefix + k) for k in kinds])
+        "_row", *[_merge(k, [F.col(f"_p_{k}"), F.col(f"_m_{k}"), F.col(f"_r_{k}")]).alias(prefix + k) for k in kinds])
     if "sum" in kinds and "count" in kinds:
         merged = merged.withColumn(prefix + "sum", F.when(F.col(prefix + "count") > 0, F.col(prefix + "sum")))
     return merged.select("_row.*", *[prefix + k for k in kinds])

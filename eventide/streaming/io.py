@@ -71,7 +71,8 @@ class CommittedBatches:
         ids = self.committed_ids(spark)
         if not path_exists(spark, self.part(part)):
             return None
-        return spark.read.parquet(self.part(part)).join(F.broadcast(ids), "batch_id", "left_semi")
+        # The id list grows with the stream's age, so the join strategy is left to Spark.
+        return spark.read.parquet(self.part(part)).join(ids, "batch_id", "left_semi")
 
 
 def run_available(writer, checkpoint: str):
