@@ -111,3 +111,48 @@ def test_stream_alerts_over_batches_equal_batch_alerts(spark):
     expected = {(r["ruleId"], r["transactionId"]) for r in batch.collect()}
     assert {m for m in got if m[0] not in resetting} == {m for m in expected if m[0] not in resetting}
     assert got
+
+
+def _within(approx, exact, rel=0.05):
+    return abs(approx - exact) <= rel * exact
+
+
+def test_approximate_uv_within_five_percent(spark):
+    from eventide.plans import streams
+
+    base = data_dir(BASE)
+    exact = {(r["activity_id"], r["eventId"]): (r["uv"], r["pv"]) for r in live.pv_uv_job(spark, base).collect()}
+    for job in (live.pv_uv_approx_job, streams.pv_uv_approx_stream_job):
+        got = {(r["activity_id"], r["eventId"]): (r["uv"], r["pv"]) for r in job(spark, base).collect()}
+        assert set(got) == set(exact)
+        for k, (uv, pv) in got.items():
+            assert pv == exact[k][1] and _within(uv, exact[k][0]), (job.__name__, k, uv, exact[k])
+
+
+def test_streamed_windows_equal_batch_counts(spark):
+    from eventide.plans import streams
+
+    base = data_dir(BASE)
+    key = ["eventId", "category_id", "product_id", "window_start"]
+    batch = {tuple(r[k] for k in key): r["n"] for r in live.item_window_counts_job(spark, base).collect()}
+    streamed = {tuple(r[k] for k in key): r["n"] for r in streams.stream_item_counts_job(spark, base).collect()}
+    assert streamed and all(batch[k] == n for k, n in streamed.items())
+    top_key = ["eventId", "category_id", "window_start", "rank"]
+    top_batch = {tuple(r[k] for k in top_key): (r["product_id"], r["n"]) for r in live.hot_items_job(spark, base).collect()}
+    top_stream = {tuple(r[k] for k in top_key): (r["product_id"], r["n"])
+                  for r in streams.hot_items_stream_job(spark, base).collect()}
+    assert top_stream and all(top_batch[k] == v for k, v in top_stream.items())
+
+
+def test_gift_leaderboard_stream_over_batches_equals_batch(spark):
+    src, out = tempfile.mkdtemp(prefix="run-", dir="/tmp"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _split(spark, "access_records", "kafkaOffset", 3, src)
+    base = data_dir(BASE)
+    rec = table_stream(spark, src, "access_records", max_files_per_trigger=1)
+    jobs.gift_leaderboard_stream(rec, f"{base}/gift_versions.parquet", f"{out}/priced", f"{out}/boards",
+                                 f"{out}/ck").awaitTermination()
+    boards = CommittedBatches(f"{out}/boards").read(spark)
+    last = boards.agg(F.max("batch_id")).first()[0]
+    got = {(r["rank"], r["anchor_id"], r["points"]) for r in boards.filter(F.col("batch_id") == last).collect()}
+    expected = {(r["rank"], r["anchor_id"], r["points"]) for r in live.anchor_leaderboard_job(spark, base).collect()}
+    assert got == expected and got
