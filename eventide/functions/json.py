@@ -56,3 +56,22 @@ def digits_or_integer_field(var: Column, path: str) -> Column:
 def text_map_field(var: Column, path: str) -> Column:
     """A JSON object as map<string,string>; non-string values become their JSON text."""
     return F.try_variant_get(var, path, "map<string,string>")
+
+
+CORRUPT = "_corrupt"
+
+
+def parse_object(text: Column, fields: list[str]) -> Column:
+    """One pass of Spark's JSON reader into a struct of VARIANT fields (plus ``_corrupt``).
+
+    Each field keeps its JSON type, so the strict helpers below can check it on a small
+    scalar instead of looking it up in a whole-document variant.
+    """
+    schema = "struct<" + ", ".join(f"`{f}`: variant" for f in fields) + f", {CORRUPT}: string>"
+    return F.from_json(text, schema, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
+
+
+def object_ok(text: Column, parsed: Column) -> Column:
+    """The text is one JSON object: parsed, not corrupt, and closed by its final brace."""
+    return F.coalesce(parsed.isNotNull() & parsed[CORRUPT].isNull() & F.endswith(F.rtrim(text), F.lit("}")),
+                      F.lit(False))

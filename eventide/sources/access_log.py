@@ -38,18 +38,18 @@ def log_ingest(records: DataFrame, topics: tuple[str, ...] | None = None) -> Dat
 
 
 def _typed_access(lines: DataFrame, text: str = "line") -> DataFrame:
-    v = J.parse_variant(F.col(text))
-    df = lines.withColumn("_v", v)
-    var = F.col("_v")
-    fields = [J.string_field(var, f"$.{f}").alias(f) for f in ACCESS_STRING_FIELDS]
+    fields = ACCESS_STRING_FIELDS + ["isNew", "latitude", "longitude", "timestamp", "properties"]
+    df = lines.withColumn("_j", J.parse_object(F.col(text), fields))
+    j = F.col("_j")
+    out = [J.string_field(j[f], "$").alias(f) for f in ACCESS_STRING_FIELDS]
     return df.select(
-        "*", *fields,
-        J.int_field(var, "$.isNew").alias("isNew"),
-        J.double_field(var, "$.latitude").alias("latitude"),
-        J.double_field(var, "$.longitude").alias("longitude"),
-        J.digits_or_integer_field(var, "$.timestamp").alias("timestamp"),
-        J.text_map_field(var, "$.properties").alias("properties"),
-        J.is_object(var).alias("_is_object"),
+        *lines.columns, *out,
+        J.int_field(j["isNew"], "$").alias("isNew"),
+        J.double_field(j["latitude"], "$").alias("latitude"),
+        J.double_field(j["longitude"], "$").alias("longitude"),
+        J.digits_or_integer_field(j["timestamp"], "$").alias("timestamp"),
+        J.text_map_field(j["properties"], "$").alias("properties"),
+        J.object_ok(F.col(text), j).alias("_is_object"),
     )
 
 
@@ -74,7 +74,7 @@ def split_access(lines: DataFrame, text: str = "line") -> tuple[DataFrame, DataF
     typed = _typed_access(lines, text)
     ok = _valid(typed)
     good = typed.filter(ok).select(*ACCESS_COLUMNS)
-    bad = typed.filter(~ok).drop("_v", "_is_object", *[c for c in ACCESS_COLUMNS if c != "gid"])
+    bad = typed.filter(~ok).drop("_is_object", *[c for c in ACCESS_COLUMNS if c != "gid"])
     return good, bad
 
 
@@ -101,7 +101,9 @@ def parse_transactions(records: DataFrame, stamp: Column | None = None) -> DataF
     """
     recs = log_ingest(records, (PAYMENT_TOPIC,))
     line = F.col("line")
-    v = J.parse_variant(line)
+    pay_fields = ["transactionId", "eventTime", "payeeId", "beneficiaryId", "paymentAmount", "paymentType"]
+    recs = recs.withColumn("_j", J.parse_object(line, pay_fields))
+    j = F.col("_j")
     is_json = F.startswith(line, F.lit("{"))
     parts = F.split(line, ",", -1)
     csv_ok = (~is_json) & (F.size(parts) == 7)
@@ -113,21 +115,21 @@ def parse_transactions(records: DataFrame, stamp: Column | None = None) -> DataF
         return F.when(c.rlike("^-?[0-9]+$"), c.try_cast("bigint"))
 
     csv_time = F.try_to_timestamp(part(1), F.lit("yyyy-MM-dd HH:mm:ss"))
-    amount_json = F.when(F.schema_of_variant(F.variant_get(v, "$.paymentAmount", "variant")).rlike(
+    amount_json = F.when(F.schema_of_variant(j["paymentAmount"]).rlike(
         "^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL.*|DOUBLE|FLOAT)$"),
-        F.try_variant_get(v, "$.paymentAmount", "decimal(18,2)"))
+        F.try_variant_get(j["paymentAmount"], "$", "decimal(18,2)"))
     amount_csv = F.when(part(5).rlike("^-?[0-9]+(\\.[0-9]+)?$"), part(5).try_cast("decimal(18,2)"))
     typed = recs.select(
         "kafkaTimestamp",
-        F.when(is_json, J.long_field(v, "$.transactionId")).when(csv_ok, digits(part(0))).alias("transactionId"),
-        F.when(is_json, J.long_field(v, "$.eventTime"))
+        F.when(is_json, J.long_field(j["transactionId"], "$")).when(csv_ok, digits(part(0))).alias("transactionId"),
+        F.when(is_json, J.long_field(j["eventTime"], "$"))
          .when(csv_ok & part(1).rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"),
                F.unix_millis(csv_time)).alias("eventTime"),
-        F.when(is_json, J.long_field(v, "$.payeeId")).when(csv_ok, digits(part(2))).alias("payeeId"),
-        F.when(is_json, J.long_field(v, "$.beneficiaryId")).when(csv_ok, digits(part(3))).alias("beneficiaryId"),
+        F.when(is_json, J.long_field(j["payeeId"], "$")).when(csv_ok, digits(part(2))).alias("payeeId"),
+        F.when(is_json, J.long_field(j["beneficiaryId"], "$")).when(csv_ok, digits(part(3))).alias("beneficiaryId"),
         F.when(is_json, amount_json).when(csv_ok, amount_csv).alias("paymentAmount"),
-        F.when(is_json, J.string_field(v, "$.paymentType")).when(csv_ok, part(4)).alias("paymentType"),
-        F.when(is_json, J.is_object(v)).otherwise(csv_ok).alias("_shape_ok"),
+        F.when(is_json, J.string_field(j["paymentType"], "$")).when(csv_ok, part(4)).alias("paymentType"),
+        F.when(is_json, J.object_ok(line, j)).otherwise(csv_ok).alias("_shape_ok"),
     )
     ingest = stamp if stamp is not None else F.unix_millis(F.current_timestamp())
     ok = (F.col("_shape_ok") & F.col("transactionId").isNotNull() & F.col("eventTime").isNotNull()
