@@ -164,3 +164,16 @@ def test_global_rank_is_dense_and_ordered(spark):
     assert ranks == list(range(1, 1001))
     top = min(ranked, key=lambda r: r["rank"])
     assert top["v"] == 36 and top["k"] == str(min((i for i in range(1000) if i % 37 == 36), key=str))
+
+
+def test_incremental_refresh_equals_snapshot(spark):
+    import os
+
+    versions = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/odd/gift_versions.parquet")
+    cut = int(versions.selectExpr("percentile_approx(unix_millis(updateTime), 0.5)").first()[0])
+    old = versions.filter(F.unix_millis("updateTime") <= cut)
+    first = gifts.refresh_dimension(old.limit(0), old)
+    second = gifts.refresh_dimension(first, gifts.pull_changes(versions, cut)).filter("deleted != 1")
+    got = {(r["id"], r["name"], r["points"]) for r in second.collect()}
+    expected = {(r["id"], r["name"], r["points"]) for r in gifts.gift_snapshot(versions).collect()}
+    assert got == expected and got
