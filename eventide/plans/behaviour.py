@@ -112,7 +112,8 @@ def sequence_resume_job(spark: SparkSession, base_dir: str) -> DataFrame:
     present = all_devices(spark, base_dir, F.col("timeStamp") >= cut).unionByName(stored.select("deviceId")).distinct()
     full = present.join(merged, "deviceId", "left").select(
         "deviceId", F.coalesce("depth", F.lit(0)).cast("int").alias("depth"))
-    updated = full.withColumn("through", F.lit(None).cast("long"))
+    covered = newer.agg(F.max("timeStamp")).first()[0]
+    updated = full.withColumn("through", F.lit(max(covered or cut - 1, cut - 1)).cast("long"))
     saved = _write_read(updated, f"{folder}/progress_1")
     return saved.select("deviceId", "depth", (F.col("depth") == len(SHOPPING_STEPS)).alias("ok"))
 
