@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from eventide.functions.conditions import Condition, matches
 from eventide.operators.ordered import Running, running_aggregates, with_previous, with_rank
-from eventide.operators.trailing import trailing_distinct as _trailing_distinct
 
 ENTITY = ["deviceId"]
 TS, ID = "timeStamp", "recordId"
@@ -77,9 +76,33 @@ def streaks(events: DataFrame, cond: Condition, min_length: int) -> DataFrame:
 
 
 def trailing_distinct(events: DataFrame, value: Column, window_ms: int, name: str = "n_distinct") -> DataFrame:
-    """Per event, distinct ``value`` among the device's events in ``[t - W, t]`` (all ties)."""
-    df = events.withColumn("_value", value).filter(F.col("_value").isNotNull())
-    return _trailing_distinct(df, ENTITY, TS, "_value", window_ms, name=name).drop("_value")
+    """Per event, distinct ``value`` among the device's events in ``[t - W, t]`` (all ties).
+
+    An occurrence of a value at time ``a`` is the value's latest one until its next
+    occurrence, and counts while ``t <= a + W``; so it covers query times
+    ``[a, min(next - 1, a + W)]``. The distinct count at ``t`` is the number of covering
+    intervals: a running sum of +1 at each start and -1 just after each end, taken with
+    chunked running aggregates. Linear in the events, whatever the window or the device.
+    """
+    ev = events.withColumn("_value", value).filter(F.col("_value").isNotNull())
+    occ = ev.select("deviceId", "_value", F.col(TS).alias("_a")).distinct()
+    ranked = with_rank(occ, ["deviceId", "_value"], "_a", "_a", "_r")
+    nxt = ranked.select("deviceId", "_value", (F.col("_r") - 1).alias("_r"), F.col("_a").alias("_next"))
+    spans = ranked.join(nxt, ["deviceId", "_value", "_r"], "left").select(
+        "deviceId", "_a", F.least(F.coalesce(F.col("_next") - 1, F.col("_a") + window_ms), F.col("_a") + window_ms)
+        .alias("_b"))
+    # Markers sort before queries at the same time; the order key only needs to be unique.
+    big = F.lit(1 << 62)
+    starts = spans.select("deviceId", F.col("_a").alias("_t"), F.lit(1).cast("long").alias("_d"),
+                          F.lit(None).cast("long").alias(ID))
+    ends = spans.select("deviceId", (F.col("_b") + 1).alias("_t"), F.lit(-1).cast("long").alias("_d"),
+                        F.lit(None).cast("long").alias(ID))
+    queries = ev.select("deviceId", F.col(TS).alias("_t"), F.lit(0).cast("long").alias("_d"), F.col(ID))
+    marks = starts.unionByName(ends).withColumn("_o", F.monotonically_increasing_id() - big)
+    points = marks.unionByName(queries.withColumn("_o", F.col(ID)))
+    run = running_aggregates(points, ENTITY, "_t", "_o", [Running(name, F.col("_d"))])
+    counts = run.filter(F.col(ID).isNotNull()).select(ID, F.col(name).cast("long").alias(name))
+    return ev.drop("_value").join(counts, ID, "inner")
 
 
 def record_signals(events: DataFrame, purchase: Condition, amount: Column) -> DataFrame:

@@ -105,29 +105,3 @@ def trailing_count(df: DataFrame, keys: list[str], ts: str, tiebreak: str, windo
                    name: str = "n") -> DataFrame:
     out = trailing_values(df, keys, ts, tiebreak, F.lit(1), window_ms, kinds=("count",))
     return out.withColumnRenamed("w_count", name).withColumn(name, F.col(name).cast("long"))
-
-
-def bucket_rows(df: DataFrame, ts: str, window_ms: Column | int, bucket_ms: Column | int) -> DataFrame:
-    """Adds ``_bucket`` and ``_own``: each row sits in its time bucket and is copied, as
-    context, into later buckets that start less than ``window_ms`` after it."""
-    w = window_ms if isinstance(window_ms, Column) else F.lit(window_ms)
-    b = bucket_ms if isinstance(bucket_ms, Column) else F.lit(bucket_ms)
-    own = F.floor(F.col(ts) / b)
-    last = F.floor((F.col(ts) + w) / b)
-    return (df.withColumn("_own_bucket", own)
-            .withColumn("_bucket", F.explode(F.sequence(own, last)))
-            .withColumn("_own", F.col("_bucket") == F.col("_own_bucket"))
-            .drop("_own_bucket"))
-
-
-def trailing_distinct(df: DataFrame, keys: list[str], ts: str, value: str, window_ms: int,
-                      name: str = "n_distinct") -> DataFrame:
-    """Distinct ``value`` count over ``[t - W, t]`` with every tie at ``t`` included.
-
-    Distinct counts do not split into head and tail sums, so rows are bucketed by time
-    (bucket = W) with one window of context copied forward.
-    """
-    rows = bucket_rows(df, ts, window_ms, max(window_ms, 1))
-    w = Window.partitionBy(*keys, "_bucket").orderBy(F.col(ts)).rangeBetween(-window_ms, 0)
-    return (rows.withColumn(name, F.size(F.collect_set(value).over(w)).cast("long"))
-            .filter("_own").drop("_bucket", "_own"))

@@ -70,3 +70,17 @@ def test_answers_do_not_depend_on_partition_count(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(rows=st.lists(st.tuples(st.sampled_from(["d", "e"]), st.integers(0, 60), st.sampled_from(["p", "q", "r", None])),
+                     min_size=1, max_size=40), w=st.sampled_from([0, 3, 10]))
+def test_trailing_distinct_equals_brute_force(spark, rows, w):
+    from eventide.operators.patterns import trailing_distinct
+
+    df = spark.createDataFrame([(i, d, t, {"product_id": p} if p else {}) for i, (d, t, p) in enumerate(rows)],
+                               "recordId long, deviceId string, timeStamp long, properties map<string,string>")
+    got = {r["recordId"]: r["n"] for r in trailing_distinct(df, F.col("properties")["product_id"], w, "n").collect()}
+    expected = {i: len({p for dd, tt, p in rows if dd == d and t - w <= tt <= t and p})
+                for i, (d, t, p) in enumerate(rows) if p}
+    assert got == expected
