@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from eventide.functions.conditions import Condition, matches
 from eventide.functions.localtime import local_date, utc_ms
-from eventide.operators.behaviour_rules import evaluate_rules, rule_vocabulary
+from eventide.operators.behaviour_rules import MAX_RULES, evaluate_rules, rule_vocabulary
+from eventide.operators.small import collect_small
 from eventide.operators.counts import condition_counts, counts_long, counts_meet, merge_counts
 from eventide.operators.events import profile_filter
 from eventide.operators.sequences import (depth_per_entity, funnel_columns, resume_sequence_depths,
@@ -219,7 +220,7 @@ def active_rules_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def rules_match_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every active behaviour rule evaluated over the whole event history in one pass."""
-    rules = rule_definitions(active_rules_job(spark, base_dir))
+    rules = collect_small(rule_definitions(active_rules_job(spark, base_dir)), MAX_RULES, "rules")
     profiles = read_table(spark, base_dir, "device_profiles")
     return evaluate_rules(_rule_events(spark, base_dir, rules), profiles, rules)
 
@@ -243,6 +244,6 @@ def rules_match_by_arrival(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every behaviour rule version judged on each event's arrival (batch form of the stream)."""
     from eventide.operators.behaviour_rules import evaluate_rules_by_arrival
 
-    versions = behaviour_rule_versions(spark, base_dir)
+    versions = collect_small(behaviour_rule_versions(spark, base_dir), MAX_RULES, "rule versions")
     profiles = read_table(spark, base_dir, "device_profiles")
     return evaluate_rules_by_arrival(_rule_events(spark, base_dir, versions), profiles, versions)
