@@ -58,6 +58,20 @@ def matches(cond: Condition, event_col: str = "eventId", props_col: str = "prope
     )
 
 
+def predicate(cond: Condition, event_col: str = "eventId", props_col: str = "properties",
+              ts_col: str = "timeStamp") -> Column:
+    """The same test as a plain conjunction for ``filter``: the type and time parts are
+    simple comparisons that reach the Parquet scan (row-group and dictionary pruning)."""
+    out = F.col(event_col) == F.lit(cond.event_id)
+    if cond.range_start is not None:
+        out = out & (F.col(ts_col) >= F.lit(cond.range_start))
+    if cond.range_end is not None:
+        out = out & (F.col(ts_col) <= F.lit(cond.range_end))
+    for key, value in cond.properties:
+        out = out & (F.element_at(F.col(props_col), F.lit(key)) == F.lit(value))
+    return out
+
+
 def matches_dynamic(event_id: Column, cond_props: Column, range_start: Column, range_end: Column,
                     ev_event: Column, ev_props: Column, ev_ts: Column) -> Column:
     """The same test when the condition itself is a row (rules stored as data).

@@ -1,4 +1,4 @@
-"""Strictly typed field access on JSON text parsed once into a VARIANT.
+"""Strictly typed access to JSON fields kept as VARIANT values.
 
 ``from_json`` turns a number in a string field into its text; these helpers give
 null for a field whose JSON type is wrong, as the access-log format requires.
@@ -13,11 +13,6 @@ _INTEGER_TYPES = "^(BIGINT|INT|SMALLINT|TINYINT)$"
 _NUMBER_TYPES = "^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL.*|DOUBLE|FLOAT)$"
 
 
-def parse_variant(text: Column) -> Column:
-    """Variant of a JSON text; null when the text is null, empty or not JSON."""
-    return F.try_parse_json(text)
-
-
 def json_type(var: Column, path: str) -> Column:
     return F.schema_of_variant(F.variant_get(var, path, "variant"))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions.conditions import Condition, matches
+from eventide.functions.conditions import Condition, predicate
 from eventide.functions.localtime import local_date, utc_ms
 from eventide.operators.behaviour_rules import MAX_RULES, evaluate_rules, rule_vocabulary
 from eventide.operators.small import collect_small
@@ -26,7 +26,7 @@ def match_events_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Product views of category c07 between 5 and 9 March (UTC, both ends included)."""
     cond = Condition.of("productView", {"category_id": "c07"},
                         utc_ms("2025-03-05 00:00:00"), utc_ms("2025-03-09 23:59:59.999"))
-    ev = device_events(spark, base_dir, where=matches(cond), prop_keys=["category_id"])
+    ev = device_events(spark, base_dir, where=predicate(cond), prop_keys=["category_id"])
     return ev.select("recordId", "deviceId", "timeStamp")
 
 

@@ -73,10 +73,3 @@ class CommittedBatches:
             return None
         # The id list grows with the stream's age, so the join strategy is left to Spark.
         return spark.read.parquet(self.part(part)).join(ids, "batch_id", "left_semi")
-
-
-def run_available(writer, checkpoint: str):
-    """Runs a stream over everything available now, then stops."""
-    q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    q.awaitTermination()
-    return q
