@@ -84,3 +84,35 @@ def test_trailing_distinct_equals_brute_force(spark, rows, w):
     expected = {i: len({p for dd, tt, p in rows if dd == d and t - w <= tt <= t and p})
                 for i, (d, t, p) in enumerate(rows) if p}
     assert got == expected
+
+
+def _visits_brute(rows, gap):
+    out = {}
+    for dev in {d for d, _, _ in rows}:
+        mine = sorted((t, g, e) for g, (d, e, t) in enumerate(rows) if d == dev)
+        entered, last = False, None
+        visits = 0
+        for t, _, e in mine:
+            if e == "liveEnter":
+                if not entered:
+                    visits, entered = visits + 1, True
+                elif last is not None and last[0] == "liveLeave" and t - last[1] >= gap:
+                    visits += 1
+            last = (e, t)
+        out[dev] = visits
+    return sum(out.values())
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(rows=st.lists(st.tuples(st.sampled_from(["u", "v", "w"]), st.sampled_from(["liveEnter", "liveLeave"]),
+                               st.integers(0, 100)), min_size=1, max_size=30))
+def test_visits_equal_brute_force(spark, rows):
+    from eventide.operators import live
+
+    df = spark.createDataFrame([(f"g{i:03d}", d, e, t, "a") for i, (d, e, t) in enumerate(rows)],
+                               "gid string, deviceId string, eventId string, timestamp long, anchor_id string")
+    got = live.audience_visits(df, gap_ms=30).first()
+    enters = sum(1 for _, e, _ in rows if e == "liveEnter")
+    assert got["visits"] == _visits_brute(rows, 30)
+    assert got["online"] == enters - (len(rows) - enters)
+    assert got["uv"] == len({d for d, e, _ in rows if e == "liveEnter"})
