@@ -57,8 +57,9 @@ def pv_uv_approx_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _audience(spark: SparkSession, base_dir: str, job: str) -> DataFrame:
     f = run_folder(spark, job)
-    jobs.stream_audience(_records(spark, base_dir), f"{f}/deltas", f"{f}/checkpoint").awaitTermination()
-    return jobs.audience_totals(spark.read.parquet(f"{f}/deltas"))
+    jobs.stream_audience(_records(spark, base_dir), f"{f}/audience", f"{f}/checkpoint").awaitTermination()
+    totals = CommittedBatches(f"{f}/audience").read(spark, "totals")
+    return jobs.latest_updates(totals, ["anchor_id"])
 
 
 def live_audience_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:

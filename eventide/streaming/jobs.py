@@ -156,7 +156,23 @@ def stream_audience(records: DataFrame, out: str, checkpoint: str, trigger: dict
         anchor.alias("anchor_id"), "deviceId", "eventId", "timestamp", *RECORD_IDENTITY)
     deltas = live.groupBy("anchor_id", "deviceId").applyInPandasWithState(
         audience_state, AUDIENCE_SCHEMA, AUDIENCE_STATE, "append", GroupStateTimeout.NoTimeout)
-    return _start(deltas.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint, trigger)
+    store = CommittedBatches(out)
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        # Deltas and the refreshed totals of the anchors they touch commit together.
+        spark = df.sparkSession
+        if store.is_committed(spark, batch_id):
+            return
+        df = df.persist()
+        store.write(df, batch_id, part="deltas")
+        touched = df.select("anchor_id").distinct()
+        previous = store.read(spark, "deltas")
+        everything = df.unionByName(previous.drop("batch_id")) if previous is not None else df
+        totals = audience_totals(everything.join(touched, "anchor_id", "left_semi"))
+        store.write(totals, batch_id, part="totals")
+        store.commit(spark, batch_id)
+        df.unpersist()
+    return _start(deltas.writeStream.outputMode("append").foreachBatch(write), checkpoint, trigger)
 
 
 def audience_totals(deltas: DataFrame) -> DataFrame:
@@ -237,6 +253,7 @@ def access_to_warehouse(records: DataFrame, replies: DataFrame, table: str, stag
 
     def write(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
+        df = df.persist()
         good, bad = access_log.split_access(df)
         dead_sink.write(bad.select("topic", "kafkaPartition", "kafkaOffset", F.col("line").alias("value")), batch_id)
         dead_sink.commit(spark, batch_id)
@@ -261,6 +278,7 @@ def access_to_warehouse(records: DataFrame, replies: DataFrame, table: str, stag
         (spark.read.parquet(stage).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("date", "hour").parquet(table))
         located.unpersist()
+        df.unpersist()
     return _start(lines.writeStream.foreachBatch(write), checkpoint, trigger)
 
 

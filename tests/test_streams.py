@@ -76,8 +76,11 @@ def test_audience_stream_over_batches_equals_batch(spark):
     src, out = tempfile.mkdtemp(prefix="run-", dir="/tmp"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
     _split(spark, "access_records", "kafkaTimestamp", 4, src)
     rec = table_stream(spark, src, "access_records", max_files_per_trigger=1)
-    jobs.stream_audience(rec, f"{out}/deltas", f"{out}/ck").awaitTermination()
-    got = {(r["anchor_id"], r["online"], r["uv"]) for r in jobs.audience_totals(spark.read.parquet(f"{out}/deltas")).collect()}
+    jobs.stream_audience(rec, f"{out}/audience", f"{out}/ck").awaitTermination()
+    deltas = CommittedBatches(f"{out}/audience").read(spark, "deltas")
+    got = {(r["anchor_id"], r["online"], r["uv"]) for r in jobs.audience_totals(deltas).collect()}
+    totals = jobs.latest_updates(CommittedBatches(f"{out}/audience").read(spark, "totals"), ["anchor_id"])
+    assert got == {(r["anchor_id"], r["online"], r["uv"]) for r in totals.collect()}
     expected = {(r["anchor_id"], r["online"], r["uv"])
                 for r in live.audience_visits_job(spark, data_dir(BASE)).collect()}
     assert got == expected and got
