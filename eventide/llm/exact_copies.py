@@ -15,10 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from eventide.llm.tables import documents
+from eventide.llm.tables import documents, stored
 
-#: Every run of ASCII white space that is not already a single space.
-_UNEVEN_SPACE = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
 #: A text is common when it holds more than this share of all rows.
 COMMON_SHARE = 1000
 _SPREAD = 4096
@@ -26,24 +24,30 @@ _SPREAD = 4096
 
 def normalised(text: Column | str) -> Column:
     """The text with each run of ASCII white space as one space; null reads as empty."""
-    return F.regexp_replace(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")), _UNEVEN_SPACE, " ")
+    spaced = F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
+    for other in "\t\n\x0b\x0c\r":
+        spaced = F.replace(spaced, F.lit(other), F.lit(" "))
+    # Few texts hold two spaces in a row; only they pay for a regular expression.
+    return F.when(F.contains(spaced, F.lit("  ")), F.regexp_replace(spaced, "  +", " ")).otherwise(spaced)
 
 
-def _sorted_groups(docs: DataFrame, id_column: str, text_column: str, drop_common: bool) -> DataFrame:
-    """Columns row (all input columns), id, sha, keep_id, group_size, kept."""
-    read = (docs.select(F.struct("*").alias("row"), F.col(id_column).alias("id"))
-            .withColumn("body", normalised(f"row.{text_column}"))
-            .withColumn("sha", F.sha2(F.col("body").cast("binary"), 256))
-            .withColumn("opening", F.substring("body", 1, 24)).drop("body"))
+def _sorted_groups(rows: DataFrame, body: Column, drop_common: bool) -> DataFrame:
+    """From row (all input columns) and id: row, id, sha, keep_id, group_size, kept.
+
+    ``body`` gives a row's normalised text. Rows are stored once with their digest, as both
+    the common texts and the splitters need a look at all of them before the sort.
+    """
+    read = stored(rows.withColumn("body", body).withColumn("sha", F.sha2(F.col("body").cast("binary"), 256))
+                  .withColumn("opening", F.substring("body", 1, 24)).drop("body"), "exact-copies")
     common = (read.groupBy("sha").agg(F.count(F.lit(1)).alias("common_size"), F.min("id").alias("common_id"))
-              .where(F.col("common_size") > max(2, docs.count() // COMMON_SHARE)))
+              .where(F.col("common_size") > max(2, read.count() // COMMON_SHARE)))
     read = read.join(F.broadcast(common), "sha", "left")
     if drop_common:
         read = read.where(F.col("common_size").isNull() | F.col("id").eqNullSafe(F.col("common_id")))
     is_common = F.col("common_size").isNotNull()
     ranged = (read.withColumn("deal", F.when(is_common, F.pmod(F.xxhash64("id"), F.lit(_SPREAD))).otherwise(0))
               .repartitionByRange("opening", "sha", "deal")
-              .withColumn("body", F.when(~is_common, normalised(f"row.{text_column}"))))
+              .withColumn("body", F.when(~is_common, body)))
     # Equal ids sort together, so that of repeated rows only the first is kept.
     by_id = Window.partitionBy("opening", "sha", "deal", "body").orderBy(F.col("id").asc_nulls_last())
     whole = by_id.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -62,14 +66,15 @@ def exact_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     that also repeat the id, one is kept. A null id stays only if its whole group has no id.
     Other columns of ``docs`` are ignored, an empty table gives an empty result.
     """
-    slim = docs.select(F.col(id_column).alias("id"), normalised(text_column).alias("text"))
-    return _sorted_groups(slim, "id", "text", drop_common=False).select(
+    slim = docs.select(F.col(id_column).alias("id"), F.struct(normalised(text_column).alias("text")).alias("row"))
+    return _sorted_groups(slim, F.col("row.text"), drop_common=False).select(
         F.col("id").alias(id_column), "keep_id", "group_size", "kept", F.col("sha").alias("text_sha256"))
 
 
 def without_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns."""
-    return _sorted_groups(docs, id_column, text_column, drop_common=True).where("kept").select("row.*")
+    rows = docs.select(F.col(id_column).alias("id"), F.struct("*").alias("row"))
+    return _sorted_groups(rows, normalised(F.col("row").getField(text_column)), drop_common=True).where("kept").select("row.*")
 
 
 def exact_copies_job(spark: SparkSession, folder: str) -> DataFrame:
