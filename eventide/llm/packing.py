@@ -26,10 +26,10 @@ from eventide.llm.tables import documents, stored
 SEQUENCE_TOKENS = 2048
 DIMENSIONS = 4
 BITS = 8
-#: Words whose tokens a Python worker remembers.
-REMEMBERED_WORDS = 400_000
-#: Stands between words while they are tokenised together; words that hold it are done alone.
-_MARK = b"\x01"
+#: Written words, and stems of words, whose tokens a Python worker remembers.
+REMEMBERED_WORDS = 500_000
+REMEMBERED_STEMS = 1_000_000
+_CLOSING = b".,;:!?*&%$#"
 
 _tokenizers: dict[str, WordTokens] = {}
 
@@ -37,9 +37,10 @@ _tokenizers: dict[str, WordTokens] = {}
 class WordTokens:
     """Token ids of whole texts, word by word with a memory of the words seen.
 
-    For tokenizers that never join characters across ASCII white space and drop it, the ids of
-    a text are those of its words in a row. Texts repeat most of their words, which makes this
-    many times faster than tokenising each text.
+    For tokenizers that lower-case, drop white space and part letters from punctuation before
+    they merge anything, the ids of a text are those of its words in a row, and the ids of a
+    word are those of its letters followed by those of its closing punctuation. Texts repeat
+    most of their words, which makes this many times faster than tokenising each text.
     """
 
     def __init__(self, path: str):
@@ -47,34 +48,56 @@ class WordTokens:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[bytes, bytes] = {}
-        self.mark = self._alone(_MARK)
-
-    def _alone(self, word: bytes) -> np.ndarray:
-        return np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, np.uint32)
-
-    def _learn(self, words: list[bytes]) -> None:
-        plain = [w for w in words if _MARK not in w]
-        for w in words:
-            if _MARK in w:
-                self.known[w] = self._alone(w).tobytes()
-        for at in range(0, len(plain), 2000):
-            some = plain[at:at + 2000]
-            ids = self._alone(b" \x01 ".join(some))
-            cut = np.flatnonzero(ids == self.mark[0])
+        self.words: dict[bytes, bytes] = {}
+        self.stems: dict[bytes, bytes] = {b"": b""}
+        # Tokens that close a word, by which ids of many stems in one call are told apart.
+        vocabulary = self.tokenizer.get_vocab()
+        self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.closes[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+
+    def _alone(self, word: bytes) -> bytes:
+        return np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, np.uint32).tobytes()
+
+    def _learn_stems(self, stems: list[bytes]) -> None:
+        """Each stem is letters alone or closing punctuation alone, and so one closed word."""
+        if len(self.stems) + len(stems) > REMEMBERED_STEMS:
+            self.stems = {b"": b""}
+        lots = [stems[at:at + 1000] for at in range(0, len(stems), 1000)]
+        for lot, found in zip(lots, self.tokenizer.encode_batch_fast([b" ".join(lot).decode() for lot in lots], add_special_tokens=False)):
+            ids = np.array(found.ids, np.uint32)
+            cut = (4 * (np.flatnonzero(self.closes[ids]) + 1)).tolist()
             data = ids.tobytes()
-            self.known.update(zip(some, (data[4 * a:4 * b] for a, b in zip([0, *(cut + 1).tolist()], [*cut.tolist(), len(ids)]))))
+            if len(cut) == len(lot):
+                self.stems.update(zip(lot, (data[a:b] for a, b in zip([0, *cut], cut))))
+            else:  # lower-casing split a letter from its accent
+                self.stems.update((stem, self._alone(stem)) for stem in lot)
+
+    def _learn(self, words: set[bytes]) -> None:
+        if len(self.words) + len(words) > REMEMBERED_WORDS:
+            self.words.clear()
+        parts = []
+        for word in words:
+            stem = word.lower().rstrip(_CLOSING)
+            if not stem or stem.decode().isalpha():
+                parts.append((word, stem, word[len(stem):]))
+            else:
+                self.words[word] = self._alone(word)
+        known = self.stems
+        self._learn_stems(list({x for _, stem, closing in parts for x in (stem, closing) if x not in known}))
+        if self.stems is not known:
+            self._learn_stems(list({x for _, stem, closing in parts for x in (stem, closing) if x not in self.stems}))
+        self.words.update((word, self.stems[stem] + self.stems[closing]) for word, stem, closing in parts)
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit numbers."""
-        words = [t.split() for t in texts]
-        new = {w for some in words for w in some if w not in self.known}
-        if len(self.known) + len(new) > REMEMBERED_WORDS:
-            self.known.clear()
-            new = {w for some in words for w in some}
-        self._learn(list(new))
-        find = self.known.__getitem__
-        return [b"".join(map(find, some)) for some in words]
+        words = [text.split() for text in texts]
+        ids = [list(map(self.words.get, some)) for some in words]
+        unknown = [i for i, some in enumerate(ids) if None in some]
+        if unknown:
+            self._learn({w for i in unknown for w, known in zip(words[i], ids[i]) if known is None})
+            for i in unknown:
+                ids[i] = [known if known is not None else self.words[w] for w, known in zip(words[i], ids[i])]
+        return [b"".join(some) for some in ids]
 
 
 def hilbert_key(points: np.ndarray, bits: int = BITS) -> np.ndarray:
