@@ -20,27 +20,34 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.hashing import blocks
+from eventide.llm.hashing import blocks, byte_values, spans
 from eventide.llm.tables import documents, stored
 
 SEQUENCE_TOKENS = 2048
 DIMENSIONS = 4
 BITS = 8
-#: Written words, and stems of words, whose tokens a Python worker remembers.
-REMEMBERED_WORDS = 500_000
-REMEMBERED_STEMS = 1_000_000
-_CLOSING = b".,;:!?*&%$#"
+#: Word pieces whose tokens a Python worker remembers, and the slots it keeps for them.
+REMEMBERED_PIECES = 1_000_000
+_SLOTS = 1 << 21
 
-_tokenizers: dict[str, WordTokens] = {}
+#: Kinds of byte: 0 white space, 1 ASCII letter, 2 ASCII punctuation, 3 anything else. Tokenizers
+#: part letters from punctuation, but some keep an apostrophe with the letters after it.
+_KIND = np.full(256, 3, np.int8)
+_KIND[[9, 10, 11, 12, 13, 32]] = 0
+_KIND[[*range(65, 91), *range(97, 123)]] = 1
+_KIND[[b for b in range(33, 127) if not chr(b).isalnum() and b != 39]] = 2
+_LOWER = bytes(range(256)).lower()
 
+_tokenizers: dict[str, PieceTokens] = {}
 
-class WordTokens:
-    """Token ids of whole texts, word by word with a memory of the words seen.
+
+class PieceTokens:
+    """Token ids of whole texts, piece by piece with a memory of the pieces seen.
 
     For tokenizers that lower-case, drop white space and part letters from punctuation before
-    they merge anything, the ids of a text are those of its words in a row, and the ids of a
-    word are those of its letters followed by those of its closing punctuation. Texts repeat
-    most of their words, which makes this many times faster than tokenising each text.
+    they merge anything, the ids of a text are those of its pieces in a row. Texts repeat most
+    of their pieces, which makes this many times faster than tokenising each text. The memory is
+    a hash table in flat arrays: piece hash -> where its ids lie in one long array.
     """
 
     def __init__(self, path: str):
@@ -48,56 +55,91 @@ class WordTokens:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.words: dict[bytes, bytes] = {}
-        self.stems: dict[bytes, bytes] = {b"": b""}
-        # Tokens that close a word, by which ids of many stems in one call are told apart.
+        # Tokens that close a word, by which the ids of many pieces in one call are told apart.
         vocabulary = self.tokenizer.get_vocab()
         self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
         self.closes[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-
-    def _alone(self, word: bytes) -> bytes:
-        return np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, np.uint32).tobytes()
-
-    def _learn_stems(self, stems: list[bytes]) -> None:
-        """Each stem is letters alone or closing punctuation alone, and so one closed word."""
-        if len(self.stems) + len(stems) > REMEMBERED_STEMS:
-            self.stems = {b"": b""}
-        lots = [stems[at:at + 1000] for at in range(0, len(stems), 1000)]
-        for lot, found in zip(lots, self.tokenizer.encode_batch_fast([b" ".join(lot).decode() for lot in lots], add_special_tokens=False)):
-            ids = np.array(found.ids, np.uint32)
-            cut = (4 * (np.flatnonzero(self.closes[ids]) + 1)).tolist()
-            data = ids.tobytes()
-            if len(cut) == len(lot):
-                self.stems.update(zip(lot, (data[a:b] for a, b in zip([0, *cut], cut))))
-            else:  # lower-casing split a letter from its accent
-                self.stems.update((stem, self._alone(stem)) for stem in lot)
-
-    def _learn(self, words: set[bytes]) -> None:
-        if len(self.words) + len(words) > REMEMBERED_WORDS:
-            self.words.clear()
-        parts = []
-        for word in words:
-            stem = word.lower().rstrip(_CLOSING)
-            if not stem or stem.decode().isalpha():
-                parts.append((word, stem, word[len(stem):]))
-            else:
-                self.words[word] = self._alone(word)
-        known = self.stems
-        self._learn_stems(list({x for _, stem, closing in parts for x in (stem, closing) if x not in known}))
-        if self.stems is not known:
-            self._learn_stems(list({x for _, stem, closing in parts for x in (stem, closing) if x not in self.stems}))
-        self.words.update((word, self.stems[stem] + self.stems[closing]) for word, stem, closing in parts)
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit numbers."""
-        words = [text.split() for text in texts]
-        ids = [list(map(self.words.get, some)) for some in words]
-        unknown = [i for i, some in enumerate(ids) if None in some]
-        if unknown:
-            self._learn({w for i in unknown for w, known in zip(words[i], ids[i]) if known is None})
-            for i in unknown:
-                ids[i] = [known if known is not None else self.words[w] for w, known in zip(words[i], ids[i])]
-        return [b"".join(some) for some in ids]
+        self._forget()
+
+    def _forget(self) -> None:
+        self.keys = np.zeros(_SLOTS, np.uint64)
+        self.at = np.zeros(_SLOTS, np.int32)
+        self.size = np.zeros(_SLOTS, np.int32)
+        self.ids = np.zeros(1 << 16, np.uint32)
+        self.used = self.known = 0
+
+    def _slots(self, pieces: np.ndarray) -> np.ndarray:
+        """The slot of each piece hash, or the free slot where its search ended."""
+        slot = (pieces & np.uint64(_SLOTS - 1)).astype(np.int64)
+        open_ = np.flatnonzero((self.keys[slot] != pieces) & (self.keys[slot] != 0))
+        while len(open_):
+            slot[open_] = (slot[open_] + 1) & (_SLOTS - 1)
+            found = self.keys[slot[open_]]
+            open_ = open_[(found != pieces[open_]) & (found != 0)]
+        return slot
+
+    def _tokens(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
+        """Remembers distinct new pieces."""
+        plain = np.array([p.isalpha() or (p.isascii() and not any(c.isalnum() or c == "'" for c in p)) for p in pieces])
+        ids, sizes, order = [], [], []
+        together = np.flatnonzero(plain).tolist()
+        lots = [together[i:i + 1000] for i in range(0, len(together), 1000)]
+        alone = np.flatnonzero(~plain).tolist()
+        for lot, found in zip(lots, self._tokens([" ".join(pieces[i] for i in lot) for lot in lots])):
+            flat = np.array(found, np.uint32)
+            ends = np.flatnonzero(self.closes[flat]) + 1
+            if len(ends) == len(lot):
+                ids.append(flat)
+                sizes.append(np.diff(ends, prepend=0))
+                order += lot
+            else:  # lower-casing parted a letter from its accent
+                alone += lot
+        for i, found in zip(alone, self._tokens([pieces[i] for i in alone])):
+            ids.append(np.array(found, np.uint32))
+            sizes.append(np.array([len(found)]))
+            order.append(i)
+        flat, size = np.concatenate(ids), np.concatenate(sizes)
+        while self.used + len(flat) > len(self.ids):
+            self.ids = np.concatenate((self.ids, np.zeros_like(self.ids)))
+        self.ids[self.used:self.used + len(flat)] = flat
+        at = self.used + np.cumsum(size) - size
+        self.used += len(flat)
+        self.known += len(pieces)
+        waiting, keys = np.arange(len(order)), hashes[order]
+        while len(waiting):  # of pieces that meet in a free slot, one takes it and the others search on
+            slot = self._slots(keys[waiting])
+            self.keys[slot] = keys[waiting]
+            won = self.keys[slot] == keys[waiting]
+            self.at[slot[won]], self.size[slot[won]] = at[waiting[won]], size[waiting[won]]
+            waiting = waiting[~won]
+
+    def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, and how many each text has."""
+        joined = (b" " + b" ".join(texts) + b" ").translate(_LOWER)
+        data = np.frombuffer(joined, np.uint8)
+        kind = _KIND[data]
+        before, now = kind[:-1], kind[1:]
+        parted = (before != now) & ((before == 0) | (now == 0) | (before + now == 3) & (before != 3) & (now != 3))
+        starts = np.flatnonzero(parted & (now != 0)) + 1
+        ends = np.flatnonzero(parted & (before != 0)) + 1
+        pieces = spans(byte_values(data), starts, ends) | np.uint64(1)
+        slot = self._slots(pieces)
+        new = np.flatnonzero(self.keys[slot] != pieces)
+        if len(new):
+            if self.known + len(new) > REMEMBERED_PIECES:
+                self._forget()
+                new = np.arange(len(pieces))
+            hashes, first = np.unique(pieces[new], return_index=True)
+            self._learn(hashes, [joined[a:b].decode() for a, b in zip(starts[new[first]].tolist(), ends[new[first]].tolist())])
+            slot = self._slots(pieces)
+        size = self.size[slot]
+        total = np.concatenate(([0], np.cumsum(size, dtype=np.int64)))
+        ids = self.ids[np.repeat(self.at[slot] - total[:-1], size) + np.arange(total[-1])]
+        text_ends = np.cumsum([len(t) + 1 for t in texts]) + 1
+        return ids, np.diff(total[np.searchsorted(starts, text_ends)], prepend=0)
 
 
 def hilbert_key(points: np.ndarray, bits: int = BITS) -> np.ndarray:
@@ -142,24 +184,23 @@ def tokenised(docs: DataFrame, tokenizer: str, end_id: int, id_column: str = "do
     """(id, curve, n_tokens, ids): tokens of each document, closed with ``end_id``, and its curve key."""
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if tokenizer not in _tokenizers:
-            _tokenizers[tokenizer] = WordTokens(tokenizer)
-        words = _tokenizers[tokenizer]
-        vectors = np.random.default_rng(7).standard_normal((words.tokenizer.get_vocab_size() + 1, DIMENSIONS), np.float32)
+            _tokenizers[tokenizer] = PieceTokens(tokenizer)
+        pieces = _tokenizers[tokenizer]
+        vectors = np.random.default_rng(7).standard_normal((max(len(pieces.closes), end_id + 1), DIMENSIONS), np.float32)
         vectors[end_id] = 1e-6
-        end = np.array([end_id], np.uint32).tobytes()
+        # Two bytes a token where the ids allow it: these are sorted and sent around.
+        kind = np.uint16 if len(vectors) <= 1 << 16 else np.uint32
         for batch in batches:
-            for first, texts in blocks(batch, "text", 4 << 20):
-                ids = [x + end for x in words.encode(texts)]
-                counts = np.array([len(x) // 4 for x in ids], np.int64)
-                flat = np.frombuffer(b"".join(ids), np.uint32)
-                starts = np.concatenate(([0], np.cumsum(counts)[:-1]))
-                curve = _place(flat, starts, vectors)
-                # Two bytes a token where the ids allow it: these are sorted and sent around.
-                small = flat.astype(np.uint16).tobytes() if len(vectors) <= 1 << 16 else flat.tobytes()
-                width = len(small) // len(flat)
+            for first, texts in blocks(batch, "text"):
+                ids, counts = pieces.encode(texts)
+                ids = np.insert(ids, np.cumsum(counts), end_id)
+                counts = counts + 1
+                starts = np.cumsum(counts) - counts
+                curve = _place(ids, starts, vectors)
+                data, width = ids.astype(kind).tobytes(), np.dtype(kind).itemsize
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id").slice(first, len(texts)), pa.array(curve), pa.array(counts),
-                     pa.array([small[width * a:width * (a + n)] for a, n in zip(starts.tolist(), counts.tolist())], pa.binary())],
+                     pa.array([data[width * a:width * (a + n)] for a, n in zip(starts.tolist(), counts.tolist())], pa.binary())],
                     ["id", "curve", "n_tokens", "ids"])
 
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
