@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.tables import stored
+from eventide.llm.tables import Scratch
 
 
 def _starred(edges: DataFrame, larger: bool) -> DataFrame:
@@ -27,7 +27,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     until every component is a star around its smallest node. Rounds grow with the logarithm
     of the graph, edges never grow in number, and each round starts from stored edges.
     """
-    now = stored(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct(), "components")
+    scratch = Scratch(edges.sparkSession, "components")
+    now = scratch.stored(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct())
     before = None
     while True:
         state = now.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
@@ -35,4 +36,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return now.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
                 now.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
         before = state
-        now = stored(_starred(_starred(now, True), False), "components")
+        after = scratch.stored(_starred(_starred(now, True), False))
+        scratch.remove(now)
+        now = after

@@ -34,11 +34,10 @@ def normalised(text: Column | str) -> Column:
 def _sorted_groups(rows: DataFrame, body: Column, drop_common: bool) -> DataFrame:
     """From row (all input columns) and id: row, id, sha, keep_id, group_size, kept.
 
-    ``body`` gives a row's normalised text. Rows are stored once with their digest, as both
-    the common texts and the splitters need a look at all of them before the sort.
+    ``body`` gives a row's normalised text.
     """
-    read = stored(rows.withColumn("body", body).withColumn("sha", F.sha2(F.col("body").cast("binary"), 256))
-                  .withColumn("opening", F.substring("body", 1, 24)).drop("body"), "exact-copies")
+    read = (rows.withColumn("body", body).withColumn("sha", F.sha2(F.col("body").cast("binary"), 256))
+                  .withColumn("opening", F.substring("body", 1, 24)).drop("body"))
     common = (read.groupBy("sha").agg(F.count(F.lit(1)).alias("common_size"), F.min("id").alias("common_id"))
               .where(F.col("common_size") > max(2, read.count() // COMMON_SHARE)))
     read = read.join(F.broadcast(common), "sha", "left")
@@ -67,7 +66,8 @@ def exact_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     Other columns of ``docs`` are ignored, an empty table gives an empty result.
     """
     slim = docs.select(F.col(id_column).alias("id"), F.struct(normalised(text_column).alias("text")).alias("row"))
-    return _sorted_groups(slim, F.col("row.text"), drop_common=False).select(
+    # Normalised once: the common texts and the splitters both need a look at all rows before the sort.
+    return _sorted_groups(stored(slim, "exact-copies"), F.col("row.text"), drop_common=False).select(
         F.col("id").alias(id_column), "keep_id", "group_size", "kept", F.col("sha").alias("text_sha256"))
 
 

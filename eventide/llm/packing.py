@@ -53,6 +53,8 @@ class PieceTokens:
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
+        # Spark runs a worker for each core already; threads of the tokenizer's own only cost memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         # Tokens that close a word, by which the ids of many pieces in one call are told apart.
@@ -191,7 +193,7 @@ def tokenised(docs: DataFrame, tokenizer: str, end_id: int, id_column: str = "do
         # Two bytes a token where the ids allow it: these are sorted and sent around.
         kind = np.uint16 if len(vectors) <= 1 << 16 else np.uint32
         for batch in batches:
-            for first, texts in blocks(batch, "text"):
+            for first, texts in blocks(batch, "text", 1 << 18):
                 ids, counts = pieces.encode(texts)
                 ids = np.insert(ids, np.cumsum(counts), end_id)
                 counts = counts + 1

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from eventide.llm.hashing import Words, blocks, byte_values, runs, spans
 from eventide.llm.sketch import SCHEMA, Bitmaps, bits_for, input_bytes, packed
-from eventide.llm.tables import stored
+from eventide.llm.tables import Scratch
 
 
 @dataclass(frozen=True)
@@ -58,7 +58,7 @@ class Unit:
 
 
 WORD = Unit(words=True, run=12, every=4, landmark=16, width=6.5)
-BYTE = Unit(words=False, run=64, every=32, landmark=64, width=1)
+BYTE = Unit(words=False, run=64, every=32, landmark=32, width=1)
 
 
 def _inside(bounds: np.ndarray, size: int) -> np.ndarray:
@@ -206,20 +206,24 @@ def without_repeats(docs: DataFrame, unit: Unit, size: int, keep_first: bool, id
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("binary").alias("text"))
     seen = _sketch(texts, unit)
-    survey = stored(_survey(texts, unit, size, seen).withColumn("row", F.monotonically_increasing_id()), "repeats")
-    groups = (survey.where(F.col("units") >= size).groupBy("digest")
+    scratch = Scratch(docs.sparkSession, "repeats")
+    survey = scratch.stored(_survey(texts, unit, size, seen).withColumn("row", F.monotonically_increasing_id()))
+    state = scratch.stored(survey.drop("text"))
+    groups = (state.where(F.col("units") >= size).groupBy("digest")
               .agg(F.min(F.struct("id", "row")).alias("lead"), F.count(F.lit(1)).alias("copies")).select("lead.row", "copies"))
-    leads = stored(survey.where("text is not null").join(groups, "row"), "repeats")
+    leads = scratch.stored(survey.where("text is not null").select("row", "id", "text").join(groups, "row"))
+    scratch.remove(survey)
 
-    bundles = stored(_bundles(leads, unit, size, seen), "repeats")
+    bundles = scratch.stored(_bundles(leads, unit, size, seen))
     stretches = bundles.groupBy("low", "high", "landmark").agg(
         F.min("id").alias("first_id"), F.sum("copies").alias("times"), F.min(F.struct("row", "begin")).alias("lead"))
     shared = stretches.groupBy("landmark").agg(F.count(F.lit(1)).alias("stretches")).where("stretches > 1").select("landmark", F.lit(True).alias("open"))
-    judged = stored(bundles.join(stretches, ["low", "high", "landmark"]).join(shared, "landmark", "left")
+    judged = scratch.stored(bundles.join(stretches, ["low", "high", "landmark"]).join(shared, "landmark", "left")
                     .where("times > 1 or open")
                     .select("row", "id", "begin", "end", "times", "open",
                             (F.col("id") > F.col("first_id") if keep_first else F.col("times") > 1).alias("goes"),
-                            (F.col("lead") == F.struct("row", "begin")).alias("leads")), "repeats")
+                            (F.col("lead") == F.struct("row", "begin")).alias("leads")))
+    scratch.remove(bundles)
     # One of each open stretch speaks for all; where the first holder stays, so do its own repeats.
     speaks = judged.where(F.col("open") & (~F.col("goes") if keep_first else F.col("leads")))
     windows = _windows(leads.join(speaks.groupBy("row").agg(F.collect_list(F.struct("begin", "end", "times")).alias("bundles")), "row"), unit, size)
@@ -228,8 +232,9 @@ def without_repeats(docs: DataFrame, unit: Unit, size: int, keep_first: bool, id
     goes = (judged.where("goes").select("row", "begin", "end")
             .unionByName(late.select("row", F.col("first").alias("begin"), F.col("first").alias("end")))
             .groupBy("row").agg(F.collect_list(F.struct("begin", "end")).alias("goes")))
-    cut = stored(_cut(leads.join(goes, "row"), unit, size), "repeats")
-    state = survey.drop("text").join(groups, "row", "left").join(cut, "row", "left")
+    cut = scratch.stored(_cut(leads.join(goes, "row"), unit, size))
+    scratch.remove(leads, judged)
+    state = state.join(groups, "row", "left").join(cut, "row", "left")
     # Copies of an earlier text go whole; without keep_first, so does the text they copy.
     whole = (F.col("units") >= size) & (F.col("copies").isNull() | (F.lit(not keep_first) & (F.col("copies") > 1)))
     empty = F.lit(b"")

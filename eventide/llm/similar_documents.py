@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from eventide.llm.components import connected_components
 from eventide.llm.hashing import Words, blocks, mix, runs, spans
 from eventide.llm.sketch import SCHEMA, Bitmaps, bits_for, input_bytes, packed
-from eventide.llm.tables import documents, stored
+from eventide.llm.tables import Scratch, documents
 
 SHINGLE_WORDS = 5
 #: Least similarity in hundredths.
@@ -59,11 +59,11 @@ class _Threshold:
 
     def extended(self, n: int) -> int:
         """Length of the prefix whose shared shingles the survey counts."""
-        return n - self.shared(n) + 1 + n // 10
+        return n - self.shared(n) + 1 + n * 3 // 10
 
     def seen_twice(self, n: int) -> int:
         """How many of those must occur in another set's prefix too."""
-        return 1 + self.shared(n) // 10
+        return 1 + self.shared(n) * 3 // 10
 
     def pairs(self, n: int) -> int:
         """How many neighbouring pairs of frequent shingles hold one that a similar set has too."""
@@ -73,8 +73,8 @@ class _Threshold:
 
 def _survey(texts: DataFrame, limits: _Threshold) -> tuple[DataFrame, Bitmaps]:
     """(id, n, digest, shingles): shingles only where a similar document is possible."""
-    # A third of all shingles are sketched; a fuller sketch does, as many of them must meet.
-    bits = bits_for(input_bytes(texts, "text") / 6.5 * 0.3 / 2)
+    # Half of all shingles are sketched; a fuller sketch does, as many of them must meet.
+    bits = bits_for(input_bytes(texts, "text") / 6.5 * 0.5 / 2)
 
     def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def each() -> Iterator[np.ndarray]:
@@ -101,7 +101,7 @@ def _survey(texts: DataFrame, limits: _Threshold) -> tuple[DataFrame, Bitmaps]:
                      pa.array(digests, pa.binary()), pa.array(kept, pa.binary())], ["id", "n", "digest", "shingles"])
 
     kind = texts.schema["id"].dataType.simpleString()
-    return stored(texts.mapInArrow(look, f"id {kind}, n long, digest binary, shingles binary"), "similar"), seen
+    return texts.mapInArrow(look, f"id {kind}, n long, digest binary, shingles binary"), seen
 
 
 def _keys(sets: DataFrame, limits: _Threshold, seen: Bitmaps) -> DataFrame:
@@ -200,25 +200,33 @@ def similar_documents(docs: DataFrame, similar: int = SIMILAR, id_column: str =
     limits = _Threshold(similar)
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     survey, seen = _survey(texts, limits)
+    scratch = Scratch(docs.sparkSession, "similar")
+    survey = scratch.stored(survey)
+    digests = scratch.stored(survey.select("id", "n", "digest"))
     # Equal sets are one node, named by the smallest id.
-    classes = survey.where("digest is not null").groupBy("digest").agg(F.min("id").alias("lead"), F.count(F.lit(1)).alias("copies"))
-    leads = stored(survey.where("digest is not null").join(classes, "digest").where("id = lead")
-                   .groupBy("id").agg(F.first("copies").alias("copies"), F.first("shingles").alias("shingles")), "similar")
-    keys = stored(_keys(leads, limits, seen), "similar")
+    classes = digests.where("digest is not null").groupBy("digest").agg(F.min("id").alias("lead"), F.count(F.lit(1)).alias("copies"))
+    named = classes.groupBy(F.col("lead").alias("id")).agg(F.first("copies").alias("copies"), F.first("digest").alias("digest"))
+    leads = scratch.stored(survey.where("digest is not null").join(named, ["id", "digest"])
+                           .dropDuplicates(["id"]).select("id", "copies", "shingles"))
+    scratch.remove(survey)
+    keys = scratch.stored(_keys(leads, limits, seen))
     met = keys.groupBy("key").agg(F.min("id").alias("b"), F.max("id").alias("last")).where("b != last").select("key", "b")
     candidates = connected_components(keys.join(met, "key").select(F.col("id").alias("a"), "b"))
+    scratch.remove(keys)
     sizes = candidates.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("n_blocks"))
-    blocked = (leads.join(candidates, leads["id"] == candidates["node"]).join(sizes, "component")
+    placed = candidates.join(sizes, "component").select(F.col("node").alias("id"), "component", "n_blocks")
+    blocked = (leads.join(placed, "id")
                .withColumn("block", F.pmod(F.xxhash64("id"), "n_blocks").cast("int"))
                .withColumn("other", F.explode(F.sequence(F.lit(0), (F.col("n_blocks") - 1).cast("int"))))
                .withColumn("left", F.least("block", "other")).withColumn("right", F.greatest("block", "other")))
-    linked = stored(_verified(blocked, similar), "similar")
+    linked = scratch.stored(_verified(blocked, similar))
+    scratch.remove(leads)
     components = connected_components(linked.select("a", "b"))
     links = linked.groupBy("a").agg(F.sum("links").alias("links"))
     named = (classes.join(components, classes["lead"] == components["node"], "left").join(links, classes["lead"] == links["a"], "left")
              .select("digest", F.coalesce("component", "lead").alias("component_id"),
                      (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links")))
-    return survey.select("id", "n", "digest").join(named, "digest", "left").select(
+    return digests.join(named, "digest", "left").select(
         F.col("id").alias(id_column), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"),
         F.coalesce("links", F.lit(0)).alias("n_links"))
 

@@ -18,6 +18,26 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     Cuts the lineage: later steps, and tasks repeated after an executor is lost, start from
     the files instead of the whole computation.
     """
-    path = run_folder(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return Scratch(df.sparkSession, job).stored(df)
+
+
+class Scratch:
+    """Stored intermediate tables of one computation, each removed once nothing reads it any more."""
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark, self.job = spark, job
+        self._paths: dict[int, tuple[DataFrame, str]] = {}
+
+    def stored(self, df: DataFrame) -> DataFrame:
+        path = run_folder(self.spark, self.job)
+        df.write.option("compression", "zstd").parquet(path)
+        table = self.spark.read.schema(df.schema).parquet(path)
+        self._paths[id(table)] = (table, path)
+        return table
+
+    def remove(self, *tables: DataFrame) -> None:
+        """Deletes the files of tables that ``stored`` returned."""
+        for table in tables:
+            _, path = self._paths.pop(id(table))
+            place = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+            place.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(place, True)
