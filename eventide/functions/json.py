@@ -53,20 +53,14 @@ def text_map_field(var: Column, path: str) -> Column:
     return F.try_variant_get(var, path, "map<string,string>")
 
 
-CORRUPT = "_corrupt"
-
-
 def parse_object(text: Column, fields: list[str]) -> Column:
-    """One pass of Spark's JSON reader into a struct of VARIANT fields (plus ``_corrupt``).
+    """One pass of Spark's JSON reader into a struct of VARIANT fields; null unless ``text`` is one JSON object.
 
-    Each field keeps its JSON type, so the strict helpers below can check it on a small
-    scalar instead of looking it up in a whole-document variant.
+    Each field keeps its JSON type, so the strict helpers above can check it on a small
+    scalar instead of looking it up in a whole-document variant. The reader stops after the
+    first value it finds, so the text is read as the only element of an array: white space
+    around the object is fine, and anything else after it is an error.
     """
-    schema = "struct<" + ", ".join(f"`{f}`: variant" for f in fields) + f", {CORRUPT}: string>"
-    return F.from_json(text, schema, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
-
-
-def object_ok(text: Column, parsed: Column) -> Column:
-    """The text is one JSON object: parsed, not corrupt, and closed by its final brace."""
-    return F.coalesce(parsed.isNotNull() & parsed[CORRUPT].isNull() & F.endswith(F.rtrim(text), F.lit("}")),
-                      F.lit(False))
+    schema = "array<struct<" + ", ".join(f"`{f}`: variant" for f in fields) + ">>"
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), schema)
+    return F.get(F.transform(F.array(parsed), lambda found: F.when(F.size(found) == 1, F.get(found, F.lit(0)))), F.lit(0))

@@ -236,7 +236,6 @@ def behaviour_rule_versions(spark: SparkSession, base_dir: str) -> DataFrame:
     from eventide.sources.rule_changes import rule_versions
 
     v = rule_versions(cdc_decode(read_table(spark, base_dir, "rule_changes")))
-    v = v.withColumn("rule_key", F.concat_ws("@", "rule_name", F.col("valid_from").cast("string")))
     return rule_definitions(v, ("rule_key", "valid_from", "valid_to"))
 
 

@@ -1,7 +1,7 @@
 WITH 
 js AS (
   SELECT lineNo, receivedAt, line::JSON AS v FROM alert_rule_feed
-  WHERE starts_with(ltrim(line), '{') AND json_valid(line) AND json_type(line::JSON) = 'OBJECT'),
+  WHERE starts_with(line, '{') AND json_valid(line) AND json_type(line::JSON) = 'OBJECT'),
 jr AS (
   SELECT lineNo, receivedAt,
     CASE WHEN json_type(v, '$.ruleId') IN ('UBIGINT', 'BIGINT') THEN json_extract(v, '$.ruleId')::INTEGER END AS ruleId,
@@ -17,7 +17,7 @@ jr AS (
   FROM js),
 tx AS (
   SELECT lineNo, receivedAt, list_transform(string_split(regexp_replace(line, '[()]', '', 'g'), ','), lambda x: trim(x)) AS t
-  FROM alert_rule_feed WHERE NOT starts_with(ltrim(line), '{')),
+  FROM alert_rule_feed WHERE NOT starts_with(line, '{')),
 tr AS (
   SELECT lineNo, receivedAt, try_cast(t[1] AS INTEGER) AS ruleId, upper(t[2]) AS ruleState,
     CASE WHEN t[3] = '' THEN []::VARCHAR[] ELSE string_split(t[3], '&') END AS groupingKeyNames,
@@ -32,10 +32,10 @@ loaded AS (
   SELECT lineNo, receivedAt, ruleId, ruleState, groupingKeyNames, "unique", aggregateFieldName, aggregatorFunctionType,
          limitOperatorType, "limit", windowMinutes, NULL::VARCHAR AS controlType FROM allr
   WHERE controlType IS NULL AND ruleId IS NOT NULL AND ruleState IN ('ACTIVE', 'PAUSE', 'DELETE')
-    AND aggregatorFunctionType IN ('SUM', 'AVG', 'MIN', 'MAX')
-    AND limitOperatorType IN ('EQUAL', 'NOT_EQUAL', 'GREATER_EQUAL', 'LESS_EQUAL', 'GREATER', 'LESS')
-    AND "limit" IS NOT NULL AND windowMinutes IS NOT NULL
-    AND list_bool_and(list_transform(list_append(groupingKeyNames, aggregateFieldName), lambda f: list_contains(['transactionId', 'eventTime', 'payeeId', 'beneficiaryId', 'paymentAmount', 'paymentType', 'ingestionTimestamp', 'COUNT_FLINK', 'COUNT_WITH_RESET_FLINK'], f)))
+    AND (ruleState = 'DELETE' OR aggregatorFunctionType IN ('SUM', 'AVG', 'MIN', 'MAX')
+      AND limitOperatorType IN ('EQUAL', 'NOT_EQUAL', 'GREATER_EQUAL', 'LESS_EQUAL', 'GREATER', 'LESS')
+      AND "limit" IS NOT NULL AND windowMinutes IS NOT NULL)
+    AND list_bool_and(list_transform(list_append(groupingKeyNames, CASE WHEN ruleState = 'DELETE' THEN coalesce(aggregateFieldName, 'eventTime') ELSE aggregateFieldName END), lambda f: list_contains(['transactionId', 'eventTime', 'payeeId', 'beneficiaryId', 'paymentAmount', 'paymentType', 'ingestionTimestamp', 'COUNT_FLINK', 'COUNT_WITH_RESET_FLINK'], f)))
   UNION ALL
   SELECT lineNo, receivedAt, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, controlType FROM allr
   WHERE controlType IN ('EXPORT_RULES_CURRENT', 'CLEAR_STATE_ALL', 'CLEAR_STATE_ALL_STOP', 'DELETE_RULES_ALL')),

@@ -49,7 +49,7 @@ def _typed_access(lines: DataFrame, text: str = "line") -> DataFrame:
         J.double_field(j["longitude"], "$").alias("longitude"),
         J.digits_or_integer_field(j["timestamp"], "$").alias("timestamp"),
         J.text_map_field(j["properties"], "$").alias("properties"),
-        J.object_ok(F.col(text), j).alias("_is_object"),
+        j.isNotNull().alias("_is_object"),
     )
 
 
@@ -129,7 +129,7 @@ def parse_transactions(records: DataFrame, stamp: Column | None = None) -> DataF
         F.when(is_json, J.long_field(j["beneficiaryId"], "$")).when(csv_ok, digits(part(3))).alias("beneficiaryId"),
         F.when(is_json, amount_json).when(csv_ok, amount_csv).alias("paymentAmount"),
         F.when(is_json, J.string_field(j["paymentType"], "$")).when(csv_ok, part(4)).alias("paymentType"),
-        F.when(is_json, J.object_ok(line, j)).otherwise(csv_ok).alias("_shape_ok"),
+        F.when(is_json, j.isNotNull()).otherwise(csv_ok).alias("_shape_ok"),
     )
     ingest = stamp if stamp is not None else F.unix_millis(F.current_timestamp())
     ok = (F.col("_shape_ok") & F.col("transactionId").isNotNull() & F.col("eventTime").isNotNull()

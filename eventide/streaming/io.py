@@ -8,27 +8,32 @@ all; a retried or replayed batch id rewrites the same partition or is skipped.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 
+def _is_file(spark: SparkSession, path: str) -> bool | None:
+    """Whether ``path`` is a file (True) or a folder (False) in whatever store it names; None if it is absent."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    return store.getFileStatus(place).isFile() if store.exists(place) else None
+
+
 def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None,
                  schema=None) -> DataFrame:
-    """Stream the Parquet files of table ``name`` in ``folder`` (``name.parquet`` or ``name/*``)."""
-    single = os.path.join(folder, f"{name}.parquet")
+    """Stream the Parquet files of table ``name`` in ``folder``: ``name.parquet`` as a file or a folder of part files, or ``name``."""
+    path = f"{folder.rstrip('/')}/{name}.parquet"
     reader: DataStreamReader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(single) or single.startswith("file:") and os.path.isfile(single[5:]):
-        schema = schema or spark.read.parquet(single).schema
-        return reader.schema(schema).option("pathGlobFilter", f"{name}.parquet").parquet(folder)
-    path = os.path.join(folder, name)
-    schema = schema or spark.read.parquet(path).schema
-    return reader.schema(schema).parquet(path)
+    single = _is_file(spark, path)
+    if single is None:
+        path = f"{folder.rstrip('/')}/{name}"
+    reader = reader.schema(schema or spark.read.parquet(path).schema)
+    # A file source reads folders, so a single file is picked out of its own.
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder) if single else reader.parquet(path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

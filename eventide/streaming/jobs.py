@@ -21,15 +21,14 @@ def _start(writer, checkpoint: str, trigger: dict | None):
     return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
 
 
-def distinct_records(records: DataFrame, topics: tuple[str, ...], delay: str = "10 minutes") -> DataFrame:
-    """Drops redelivered records of ``topics`` with state bounded by a watermark on append time.
+def distinct_records(records: DataFrame, topics: tuple[str, ...]) -> DataFrame:
+    """Drops redelivered records of ``topics``, and only those.
 
-    A redelivery repeats the whole record, append time included, so keeping keys for
-    ``delay`` after their append time and dropping older arrivals removes every copy.
+    Partitions may lag one another by any time, so no watermark bounds the record keys: a
+    record that is read late is still counted. Keys are kept in the state store for as long as
+    the query's checkpoint lives; use a store that spills to disk.
     """
-    return (records.filter(F.col("topic").isin(list(topics)))
-            .withWatermark("kafkaTimestamp", delay)
-            .dropDuplicates(RECORD_IDENTITY))
+    return records.filter(F.col("topic").isin(list(topics))).dropDuplicates(access_log.RECORD_KEY)
 
 
 def access_events_stream(records: DataFrame) -> DataFrame:
@@ -190,15 +189,15 @@ def event_history_load(events: DataFrame, table: str, checkpoint: str, zone: str
     """
     def write(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
-        fresh = drop_copies(df).withColumn("date", local_date("timeStamp", zone))
-        fresh = fresh.persist()
+        arrived = drop_copies(df).withColumn("date", local_date("timeStamp", zone)).persist()
+        fresh = arrived
         if path_exists(spark, table):
-            dates = [r["date"] for r in fresh.select("date").distinct().collect()]
+            dates = [r["date"] for r in arrived.select("date").distinct().collect()]
             known = spark.read.parquet(table).filter(F.col("date").isin(dates)).select("recordId")
             fresh = fresh.join(known, "recordId", "left_anti")
         (fresh.sortWithinPartitions("date", "deviceId", "timeStamp")
          .write.mode("append").partitionBy("date").parquet(table))
-        fresh.unpersist()
+        arrived.unpersist()
     return _start(events.writeStream.foreachBatch(write), checkpoint, trigger)
 
 
@@ -333,7 +332,6 @@ def behaviour_rule_stream(events: DataFrame, profiles_path: str, changes_path: s
             pool = history.drop("batch_id").join(batch.select("deviceId").distinct(), "deviceId", "left_semi") \
                 .unionByName(batch)
         v = rule_versions(cdc_decode(spark.read.parquet(changes_path)))
-        v = v.withColumn("rule_key", F.concat_ws("@", "rule_name", F.col("valid_from").cast("string")))
         versions = rule_definitions(v, ("rule_key", "valid_from", "valid_to"))
         matches = evaluate_rules_by_arrival(pool, spark.read.parquet(profiles_path), versions) \
             .join(batch.select("recordId"), "recordId", "left_semi")
