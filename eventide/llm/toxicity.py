@@ -36,6 +36,8 @@ IDENTITIES = (
 SAMPLE_PER_CLASS = 5000
 #: A word must occur in so many documents of the sample to get a weight.
 MIN_DOCUMENTS = 5
+#: ... and lean to one class by so many standard deviations.
+MIN_DEVIATION = 2.0
 STEMS = (4, 5, 6)
 SPARSITY = 0.001
 FAIRNESS = 1.0
@@ -62,16 +64,16 @@ def word_cells(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _cells_of(texts: DataFrame) -> DataFrame:
-    """(toxic, cells): the distinct word cells of each text."""
+    """(toxic, cells): the distinct word cells of each text, as 32-bit numbers."""
     def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, some in blocks(batch, "text"):
                 text, cell = word_cells(some)
                 found = np.unique(text * _CELLS + cell)
                 ends = np.searchsorted(found, np.arange(1, len(some) + 1) * _CELLS)
-                lists = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(found % _CELLS, pa.int64()))
+                lists = pa.array([c.astype(np.int32).tobytes() for c in np.split(found % _CELLS, ends[:-1])], pa.binary())
                 yield pa.RecordBatch.from_arrays([batch.column("toxic").slice(first, len(some)), lists], ["toxic", "cells"])
-    return texts.select("toxic", "text").mapInArrow(cells, "toxic int, cells array<long>")
+    return texts.select("toxic", "text").mapInArrow(cells, "toxic int, cells binary")
 
 
 def _counterfactuals(cells: np.ndarray, identities: tuple[tuple[str, ...], ...]) -> tuple[np.ndarray, np.ndarray]:
@@ -98,6 +100,14 @@ def fit(cells: list[np.ndarray], toxic: np.ndarray, class_sizes: tuple[int, int]
     if len(set(toxic.tolist())) < 2:
         prior = (class_sizes[1] + 1) / (total + 2)
         return np.zeros(0, np.int64), np.zeros(0), float(np.log(prior / (1 - prior)))
+    # Most words are as common in either class; leaving them out early keeps the fit small.
+    seen, bad = np.zeros(_CELLS, np.int32), np.zeros(_CELLS, np.int32)
+    for found, label in zip(cells, toxic):
+        seen[found] += 1
+        bad[found] += label
+    share = toxic.mean()
+    tells = np.abs(bad - share * seen) > MIN_DEVIATION * np.sqrt(share * (1 - share) * seen)
+    cells = [found[tells[found]].astype(np.int64) for found in cells]
     doc = np.repeat(np.arange(len(cells)), [len(c) for c in cells])
     flat = np.concatenate(cells)
     known, word, seen = np.unique(flat, return_inverse=True, return_counts=True)
@@ -135,8 +145,9 @@ def toxicity_model(docs: DataFrame, labels: DataFrame, learn: Column) -> tuple[n
     sizes = {r["toxic"]: r["count"] for r in rated.groupBy("toxic").count().collect()}
     order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
     picked = rated.withColumn("place", F.row_number().over(order)).where(F.col("place") <= SAMPLE_PER_CLASS).drop("place")
-    sample = _cells_of(docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")).toPandas()
-    return fit([np.asarray(c, np.int64) for c in sample["cells"]], sample["toxic"].to_numpy(np.int64), (sizes.get(0, 0), sizes.get(1, 0)))
+    sample = _cells_of(docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")).collect()
+    return fit([np.frombuffer(row["cells"], np.int32) for row in sample], np.array([row["toxic"] for row in sample], np.int64),
+               (sizes.get(0, 0), sizes.get(1, 0)))
 
 
 def toxicity_scores(docs: DataFrame, model: tuple[np.ndarray, np.ndarray, float], id_column: str = "doc_id",
