@@ -21,6 +21,8 @@ MIN_LIKENESS = 0.7
 #: Leaves are looked up in a bitmap of so many bits (512 rows of 4 KB) before any join.
 _LEAF_CELLS = 1 << 24
 _BUCKET_BITS = 32768
+#: Tried at the start of a field only and never taken back, so its time is linear in the text.
+_DIGIT_FIELD = r"(?<![^ \n])[^ \n0-9]*+[0-9][^ \n]*+"
 
 
 def _cell(leaf: Column) -> Column:
@@ -29,10 +31,11 @@ def _cell(leaf: Column) -> Column:
 
 def _lines(texts: DataFrame) -> DataFrame:
     """(id, line_no, words, leaf): non-blank lines with digit fields masked."""
-    return (texts.select("id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-            .withColumn("line", F.trim(F.regexp_replace("line", r"[^ ]*[0-9][^ ]*", "<*>")))
-            .where("line != ''")
-            .withColumn("words", F.split("line", " +"))
+    # Whole texts are masked before they are split, so each pattern runs once a document.
+    masked = F.regexp_replace(F.regexp_replace("text", _DIGIT_FIELD, "<*>"), " {2,}", " ")
+    return (texts.select("id", F.posexplode(F.split(masked, "\n")).alias("line_no", "line"))
+            .where("trim(line) != ''")
+            .withColumn("words", F.split(F.trim("line"), " "))
             .withColumn("leaf", F.xxhash64(F.size("words"), F.slice("words", 1, LEADING))))
 
 
