@@ -12,12 +12,14 @@ spanning star of each block leaves the task: the pairs of a large group are neve
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from eventide.llm.components import connected_components
 from eventide.llm.hashing import Words, blocks, mix, runs, spans
@@ -143,6 +145,35 @@ def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
     return total.astype(np.int64)
 
 
+def _blocked(leads: DataFrame, candidates: DataFrame, similar: int) -> DataFrame:
+    """Each candidate once for every pair of blocks it is compared in: its own block, and left and right.
+
+    Similar sets have similar sizes. A candidate group that exceeds one block is therefore cut by
+    levels of set size, so wide that only neighbouring levels can hold similar sets.
+    """
+    level = F.floor(F.log("n") / (math.log(100 / similar) + 1e-6))
+    members = leads.select("id", "n").join(candidates.withColumnRenamed("node", "id"), "id").select("id", "component", level.alias("level"))
+    near = (members.groupBy("component", "level").count()
+            .withColumn("alone", F.sum("count").over(Window.partitionBy("component")) <= BLOCK)
+            .select("component", "alone", "level", F.ceil(F.col("count") / BLOCK).alias("blocks"), F.explode(F.array(*map(F.lit, (-1, 0, 1)))).alias("step"))
+            .groupBy("component", "alone", (F.col("level") + F.col("step")).alias("level"))
+            .agg(F.max(F.when(F.col("step") == 0, F.col("blocks"))).alias("n_blocks"), F.collect_list(F.struct("level", "blocks")).alias("near"))
+            .where("n_blocks is not null"))
+    zero = F.lit(0).cast("long")
+
+    def numbered(level, block):
+        return level * F.lit(1 << 32) + block
+
+    others = F.flatten(F.transform("near", lambda at: F.transform(
+        F.sequence(zero, at["blocks"] - 1), lambda block: numbered(at["level"], block))))
+    placed = members.join(near, ["component", "level"]).select(
+        "id", "component",
+        F.when(F.col("alone"), zero).otherwise(numbered(F.col("level"), F.pmod(F.xxhash64("id"), "n_blocks"))).alias("block"),
+        F.when(F.col("alone"), F.array(zero)).otherwise(others).alias("others"))
+    return (leads.join(placed, "id").withColumn("other", F.explode("others"))
+            .withColumn("left", F.least("block", "other")).withColumn("right", F.greatest("block", "other")))
+
+
 def _verified(groups: DataFrame, similar: int) -> DataFrame:
     """(a, b, links): each document of a block pair with the smallest one it is tied to there.
 
@@ -207,18 +238,13 @@ def similar_documents(docs: DataFrame, similar: int = SIMILAR, id_column: str =
     classes = digests.where("digest is not null").groupBy("digest").agg(F.min("id").alias("lead"), F.count(F.lit(1)).alias("copies"))
     named = classes.groupBy(F.col("lead").alias("id")).agg(F.first("copies").alias("copies"), F.first("digest").alias("digest"))
     leads = scratch.stored(survey.where("digest is not null").join(named, ["id", "digest"])
-                           .dropDuplicates(["id"]).select("id", "copies", "shingles"))
+                           .dropDuplicates(["id"]).select("id", "n", "copies", "shingles"))
     scratch.remove(survey)
     keys = scratch.stored(_keys(leads, limits, seen))
     met = keys.groupBy("key").agg(F.min("id").alias("b"), F.max("id").alias("last")).where("b != last").select("key", "b")
     candidates = connected_components(keys.join(met, "key").select(F.col("id").alias("a"), "b"))
     scratch.remove(keys)
-    sizes = candidates.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("n_blocks"))
-    placed = candidates.join(sizes, "component").select(F.col("node").alias("id"), "component", "n_blocks")
-    blocked = (leads.join(placed, "id")
-               .withColumn("block", F.pmod(F.xxhash64("id"), "n_blocks").cast("int"))
-               .withColumn("other", F.explode(F.sequence(F.lit(0), (F.col("n_blocks") - 1).cast("int"))))
-               .withColumn("left", F.least("block", "other")).withColumn("right", F.greatest("block", "other")))
+    blocked = _blocked(leads, candidates, similar)
     linked = scratch.stored(_verified(blocked, similar))
     scratch.remove(leads)
     components = connected_components(linked.select("a", "b"))

@@ -113,6 +113,18 @@ def test_similar_documents(docs, texts):
     assert got == {i: (len(sets[i]), group[i], links[i]) for i in sets}
 
 
+def test_similar_documents_of_a_large_group(spark, monkeypatch):
+    words = [f"w{i}" for i in range(400)]
+    # Each text is a little longer than the one before, so that links chain over all sizes.
+    docs = spark.createDataFrame([(i, " ".join(words[:20 + 8 * i])) for i in range(48)], "doc_id long, text string")
+    whole = {tuple(r) for r in similar_documents(docs).collect()}
+    monkeypatch.setattr("eventide.llm.similar_documents.BLOCK", 4)
+    assert {tuple(r) for r in similar_documents(docs).collect()} == whole
+    sizes = [16 + 8 * i for i in range(48)]
+    links = [sum(100 * min(a, b) >= 80 * max(a, b) for b in sizes) - 1 for a in sizes]
+    assert [r[3] for r in sorted(whole)] == links
+
+
 def test_connected_components(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(50, 60), (60, 50), (70, 60), (80, 80)], "a long, b long")
     got = {r["node"]: r["component"] for r in connected_components(edges).collect()}
