@@ -33,9 +33,17 @@ SIMILAR = 80
 FREQUENT = 50
 #: Documents compared with one another in one step.
 BLOCK = 512
+#: Shingles of a block that so many documents share are counted by a matrix product, rarer ones pair by pair.
+COMMON = 16
 _LOWER = bytes(range(256)).lower()
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted distinct values; sorting beats the hash table of ``np.unique`` here."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
+
+
 def shingle_sets(texts: list[bytes], size: int = SHINGLE_WORDS) -> list[np.ndarray]:
     """Sorted distinct hashes of each text's word shingles; a shorter text is one shingle."""
     words = Words(texts, fold=_LOWER)
@@ -46,7 +54,7 @@ def shingle_sets(texts: list[bytes], size: int = SHINGLE_WORDS) -> list[np.ndarr
     shingle = shingle[inside]
     short = np.flatnonzero((words.counts > 0) & (words.counts < size))
     alone = dict(zip(short.tolist(), mix(spans(values, words.bounds[short], words.bounds[short + 1]) + words.counts[short].astype(np.uint64))))
-    return [np.array([alone[i]], np.uint64) if i in alone else np.unique(shingle[a:b]) for i, (a, b) in enumerate(zip(ends[:-1], ends[1:]))]
+    return [np.array([alone[i]], np.uint64) if i in alone else _distinct(shingle[a:b]) for i, (a, b) in enumerate(zip(ends[:-1], ends[1:]))]
 
 
 class _Threshold:
@@ -129,20 +137,33 @@ def _keys(sets: DataFrame, limits: _Threshold, seen: Bitmaps) -> DataFrame:
 
 
 def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
-    """Shared shingles of every two sets of a block."""
-    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    _, shingle, seen = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    shared = seen > 1
-    owner, shingle = owner[shared[shingle]], (np.cumsum(shared) - 1)[shingle[shared[shingle]]]
-    order = np.argsort(shingle, kind="stable")
-    owner, shingle = owner[order], shingle[order]
-    total = np.zeros((len(sets), len(sets)), np.float32)
-    for at in range(0, int(shared.sum()), 2048):
+    """Shared shingles of every two different sets of a block."""
+    n = len(sets)
+    values = np.concatenate(sets)
+    order = np.argsort(values, kind="stable")
+    owner, values = np.repeat(np.arange(n), [len(s) for s in sets])[order], values[order]
+    first = np.append(True, values[1:] != values[:-1])
+    times = np.diff(np.append(np.flatnonzero(first), len(values)))
+    rare = np.repeat((times > 1) & (times < COMMON), times)
+    some, value = owner[rare], values[rare]
+    pairs = []
+    for step in range(1, COMMON - 1):
+        # Owners of one shingle stand in rising order.
+        same = value[step:] == value[:-step]
+        if not same.any():
+            break
+        pairs.append(some[:-step][same] * n + some[step:][same])
+    total = np.bincount(np.concatenate(pairs or [np.zeros(0, np.int64)]), minlength=n * n).reshape(n, n)
+    total = total + total.T
+    common = times >= COMMON
+    owner = owner[np.repeat(common, times)]
+    shingle = np.repeat(np.arange(common.sum()), times[common])
+    for at in range(0, int(common.sum()), 2048):
         a, b = np.searchsorted(shingle, (at, at + 2048))
-        has = np.zeros((len(sets), 2048), np.float32)
+        has = np.zeros((n, 2048), np.float32)
         has[owner[a:b], shingle[a:b] - at] = 1
-        total += has @ has.T
-    return total.astype(np.int64)
+        total += (has @ has.T).astype(np.int64)
+    return total
 
 
 def _blocked(leads: DataFrame, candidates: DataFrame, similar: int) -> DataFrame:
