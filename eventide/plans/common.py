@@ -28,7 +28,8 @@ def device_events(spark: SparkSession, base_dir: str, columns: list[str] | None
 
     ``prop_keys`` keeps only those keys of the property map (the widest column) and
     ``event_types`` keeps only those event types; both are applied before copies are
-    removed, so the shuffle carries only what the job reads.
+    removed, so the shuffle carries only what the job reads. Without any key the map is
+    not read at all: every event has an empty one.
     """
     cols = columns or BEHAVIOUR_COLUMNS
     present = F.lit(True)
@@ -39,10 +40,13 @@ def device_events(spark: SparkSession, base_dir: str, columns: list[str] | None
     if event_types is not None:
         cond = cond & F.col("eventId").isin(sorted(set(event_types)))
     raw = read_table(spark, base_dir, "device_events")
-    if prop_keys is not None and "properties" in cols:
-        keys = sorted(set(prop_keys))
-        raw = raw.withColumn("properties", F.map_filter("properties", lambda k, v: k.isin(keys) if keys else F.lit(False)))
-    return distinct_events(raw, cols, cond)
+    if prop_keys is None or "properties" not in cols:
+        return distinct_events(raw, cols, cond)
+    if not prop_keys:
+        events = distinct_events(raw, [c for c in cols if c != "properties"], cond)
+        return events.withColumn("properties", F.create_map().cast("map<string,string>")).select(*cols)
+    keys = sorted(set(prop_keys))
+    return distinct_events(raw.withColumn("properties", F.map_filter("properties", lambda k, v: k.isin(keys))), cols, cond)
 
 
 def all_devices(spark: SparkSession, base_dir: str, where: Column | None = None) -> DataFrame:

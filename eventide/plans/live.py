@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,10 @@ def access_events(spark: SparkSession, base_dir: str) -> DataFrame:
     return access_log.parse_access_events(_records(spark, base_dir))
 
 
+def _events(spark: SparkSession, base_dir: str, select: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    return access_log.event_family(_records(spark, base_dir), select)
+
+
 def log_ingest_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every distinct record of the three topics with its replay-stable gid."""
     return access_log.log_ingest(_records(spark, base_dir),
@@ -40,49 +46,49 @@ def parse_transactions_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def select_event_family_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Product events with product_id and category_id as columns."""
-    return items.product_events(access_events(spark, base_dir)).select(
+    return _events(spark, base_dir, items.product_events).select(
         "gid", "deviceId", "eventId", "timestamp", "product_id", "category_id")
 
 
 def item_window_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return items.window_counts(items.product_events(access_events(spark, base_dir)), 20, 5)
+    return items.window_counts(_events(spark, base_dir, items.product_events), 20, 5)
 
 
 def hot_items_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    counts = items.window_counts(items.product_events(access_events(spark, base_dir)), 20, 5)
+    counts = items.window_counts(_events(spark, base_dir, items.product_events), 20, 5)
     return items.top_items(counts, 3)
 
 
 def pv_uv_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    ev = activity.activity_events(access_events(spark, base_dir))
+    ev = _events(spark, base_dir, activity.activity_events)
     return activity.pv_uv(ev, ["activity_id", "eventId"]).select("activity_id", "eventId", "uv", "pv")
 
 
 def pv_uv_bitmap_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    ev = activity.activity_events(access_events(spark, base_dir)).withColumn(
+    ev = _events(spark, base_dir, activity.activity_events).withColumn(
         "date", local_date("timestamp", LOCAL_ZONE))
     out = activity.pv_uv_bitmap(ev, ["activity_id", "eventId", "date"], ["activity_id", "eventId"])
     return out.select("activity_id", "eventId", "date", "uv", "pv")
 
 
 def pv_uv_approx_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    ev = activity.activity_events(access_events(spark, base_dir))
+    ev = _events(spark, base_dir, activity.activity_events)
     return activity.pv_uv_approx(ev, ["activity_id", "eventId"]).select("activity_id", "eventId", "uv", "pv")
 
 
 def audience_running_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    out = live.audience_running(live.live_events(access_events(spark, base_dir)))
+    out = live.audience_running(_events(spark, base_dir, live.live_events))
     return out.select("anchor_id", "gid", "timestamp", "online", "uv", "pv")
 
 
 def audience_visits_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return live.audience_visits(live.live_events(access_events(spark, base_dir))).select(
+    return live.audience_visits(_events(spark, base_dir, live.live_events)).select(
         "anchor_id", "visits", "uv", "online")
 
 
 def anchor_audience_peak_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Peak simultaneous online viewers per anchor and local (UTC+8) hour."""
-    run = live.audience_running(live.live_events(access_events(spark, base_dir)))
+    run = live.audience_running(_events(spark, base_dir, live.live_events))
     return (run.withColumn("date", local_date("timestamp", LOCAL_ZONE))
             .withColumn("hour", local_hour("timestamp", LOCAL_ZONE))
             .groupBy("anchor_id", "date", "hour")
@@ -90,7 +96,7 @@ def anchor_audience_peak_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _rewards(spark: SparkSession, base_dir: str) -> DataFrame:
-    return gifts.rewards(access_events(spark, base_dir))
+    return _events(spark, base_dir, gifts.rewards)
 
 
 def _versions(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ record's identity and ``topic-partition-offset`` its id (``gid``).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -84,6 +86,17 @@ def parse_access_events(records: DataFrame) -> DataFrame:
     return good
 
 
+def event_family(records: DataFrame, select: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Distinct events of one family, as ``select`` filters and projects typed access events.
+
+    ``select`` keeps ``gid``. Copies of a record give identical rows, so they are removed
+    after it, and the shuffle carries the selected columns instead of raw text.
+    """
+    lines = records.filter(F.col("topic").isin(list(ACCESS_TOPICS))).select(record_id().alias("gid"), F.col("value").alias("line"))
+    good, _ = split_access(lines)
+    return select(good).distinct()
+
+
 def access_dead_letters(records: DataFrame) -> DataFrame:
     """Raw text of the distinct access records that fail to parse."""
     _, bad = split_access(log_ingest(records, ACCESS_TOPICS))
