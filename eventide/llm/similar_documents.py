@@ -270,9 +270,10 @@ def similar_documents(docs: DataFrame, similar: int = SIMILAR, id_column: str =
     scratch.remove(leads)
     components = connected_components(linked.select("a", "b"))
     links = linked.groupBy("a").agg(F.sum("links").alias("links"))
-    named = (classes.join(components, classes["lead"] == components["node"], "left").join(links, classes["lead"] == links["a"], "left")
-             .select("digest", F.coalesce("component", "lead").alias("component_id"),
-                     (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links")))
+    # Stored, so that the next join has an exchange on both sides and Spark can split a digest many rows share.
+    named = scratch.stored(classes.join(components, classes["lead"] == components["node"], "left").join(links, classes["lead"] == links["a"], "left")
+                           .select("digest", F.coalesce("component", "lead").alias("component_id"),
+                                   (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links")))
     return digests.join(named, "digest", "left").select(
         F.col("id").alias(id_column), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"),
         F.coalesce("links", F.lit(0)).alias("n_links"))
