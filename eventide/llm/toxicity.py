@@ -76,17 +76,22 @@ def _cells_of(texts: DataFrame) -> DataFrame:
     return texts.select("toxic", "text").mapInArrow(cells, "toxic int, cells binary")
 
 
-def _counterfactuals(cells: np.ndarray, identities: tuple[tuple[str, ...], ...]) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (named, instead) of cells, once for each mention; ``instead`` is -1 where none is named."""
-    named, instead = [], []
+def _counterfactuals(seen: np.ndarray, known: np.ndarray, identities: tuple[tuple[str, ...], ...]) -> tuple[np.ndarray, np.ndarray]:
+    """(mentions, change): how often each swap of a term applies, and by how much of each known cell's weight it moves the score.
+
+    A term counts with all its cells, those of its stems included. It is swapped for the next of its group, and for none.
+    ``seen`` holds the number of sample documents with each cell.
+    """
+    mentions, change = [], []
     for group in identities:
-        ids = [word_cells([term.encode()])[1][0] for term in group]
-        for i, cell in enumerate(ids):
-            mentions = int((cells == cell).sum())
-            for other in (ids[(i + 1) % len(ids)], -1):
-                named += [cell] * mentions
-                instead += [other] * mentions
-    return np.array(named, np.int64), np.array(instead, np.int64)
+        terms = [word_cells([term.encode()])[1] for term in group]
+        for i, term in enumerate(terms):
+            for other in (terms[(i + 1) % len(terms)], term[:0]):
+                moved = np.isin(known, term).astype(np.float64) - np.isin(known, other)
+                if seen[term[0]] and moved.any():
+                    mentions.append(seen[term[0]])
+                    change.append(moved)
+    return np.array(mentions, np.float64), np.array(change).reshape(-1, len(known))
 
 
 def fit(cells: list[np.ndarray], toxic: np.ndarray, class_sizes: tuple[int, int], identities: tuple[tuple[str, ...], ...] = IDENTITIES,
@@ -101,12 +106,12 @@ def fit(cells: list[np.ndarray], toxic: np.ndarray, class_sizes: tuple[int, int]
         prior = (class_sizes[1] + 1) / (total + 2)
         return np.zeros(0, np.int64), np.zeros(0), float(np.log(prior / (1 - prior)))
     # Most words are as common in either class; leaving them out early keeps the fit small.
-    seen, bad = np.zeros(_CELLS, np.int32), np.zeros(_CELLS, np.int32)
+    documents_with, bad = np.zeros(_CELLS, np.int32), np.zeros(_CELLS, np.int32)
     for found, label in zip(cells, toxic):
-        seen[found] += 1
+        documents_with[found] += 1
         bad[found] += label
     share = toxic.mean()
-    tells = np.abs(bad - share * seen) > MIN_DEVIATION * np.sqrt(share * (1 - share) * seen)
+    tells = np.abs(bad - share * documents_with) > MIN_DEVIATION * np.sqrt(share * (1 - share) * documents_with)
     cells = [found[tells[found]].astype(np.int64) for found in cells]
     doc = np.repeat(np.arange(len(cells)), [len(c) for c in cells])
     flat = np.concatenate(cells)
@@ -115,9 +120,7 @@ def fit(cells: list[np.ndarray], toxic: np.ndarray, class_sizes: tuple[int, int]
     doc, word = doc[common[word]], (np.cumsum(common) - 1)[word[common[word]]]
     known = known[common]
     weight = np.where(toxic == 1, class_sizes[1] / max(1, (toxic == 1).sum()), class_sizes[0] / max(1, (toxic == 0).sum())) / total
-    named, instead = _counterfactuals(flat, identities)
-    place = {int(c): i for i, c in enumerate(known)}
-    pairs = np.array([(place[n], place.get(int(i), -1)) for n, i in zip(named.tolist(), instead.tolist()) if n in place], np.int64).reshape(-1, 2)
+    mentions, change = _counterfactuals(documents_with, known, identities)
     # Gradient steps scaled for each word by its own past gradients, then shrinking towards zero.
     w, b = np.zeros(len(known)), float(np.log(class_sizes[1] / max(1, class_sizes[0])))
     past, past_b = np.full(len(known), 1e-8), 1e-8
@@ -125,11 +128,7 @@ def fit(cells: list[np.ndarray], toxic: np.ndarray, class_sizes: tuple[int, int]
         z = b + np.bincount(doc, w[word], len(cells))
         error = weight * (1 / (1 + np.exp(-np.clip(z, -30, 30))) - toxic)
         slope = np.bincount(word, error[doc], len(known))
-        if len(pairs):
-            gap = w[pairs[:, 0]] - np.where(pairs[:, 1] >= 0, w[pairs[:, 1]], 0.0)
-            push = 2 * fairness * gap / len(cells)
-            np.add.at(slope, pairs[:, 0], push)
-            np.add.at(slope, pairs[pairs[:, 1] >= 0, 1], -push[pairs[:, 1] >= 0])
+        slope += 2 * fairness / len(cells) * (mentions * (change @ w)) @ change
         past += slope**2
         past_b += error.sum() ** 2
         rate = 0.3 / np.sqrt(past)

@@ -76,6 +76,18 @@ def test_swapped_identities_keep_weights_small():
     assert weight(50.0) < 0.5 * weight(0.0)
 
 
+def test_swapped_identities_keep_the_score_of_long_terms():
+    # Made-up sentences in which a group is mostly named next to an insult.
+    texts = [b"the muslim idiot here"] * 30 + [b"a nice day here"] * 30 + [b"what an idiot"] * 10
+    toxic = np.array([1] * 30 + [0] * 30 + [1] * 10)
+    cells = [np.unique(word_cells([t])[1]) for t in texts]
+
+    def change(fairness):
+        known, weights, _ = fit(cells, toxic, (30, 40), fairness=fairness)
+        return weights[np.isin(known, word_cells([b"muslim"])[1])].sum()
+    assert abs(change(50.0)) < 0.2 * change(0.0)
+
+
 def test_main_text():
     page = """<html><head><title>t</title></head><body><header>Site</header><nav><a href=/>Home</a></nav>
     <div class="cookie-notice">We use cookies, yes.</div><div id=content><h1>Title &amp; more</h1><div><p>First, long
