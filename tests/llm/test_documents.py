@@ -178,6 +178,19 @@ def test_benchmark_leaks(spark):
     assert set(got) == {1, 4} and got[1] > 0 and got[4] == 0
 
 
+def test_benchmark_leaks_with_values_of_other_lengths(spark):
+    one = "if a farmer sells some apples for {} coins and keeps the rest of them"
+    more = "How far is it from {} to the coast when {} drives at {} miles an hour through rain?"
+    short = "how many people now live in New York"
+    items = spark.createDataFrame([(1, one.format(40)), (2, more.format("Paris", "Anna", 40)), (3, short)], "item_id long, text string")
+    docs = spark.createDataFrame([
+        (1, one.format("1,250")), (2, one.format(2.5)), (3, more.format("New York", "Mary Ann Lee", "1,002.5")), (4, short),
+        (5, "if a farmer sells 1,250 old cows")], "doc_id long, text string")
+    assert {(r["doc_id"], r["item_id"]) for r in benchmark_leaks(docs, items).collect()} == {(1, 1), (2, 1), (3, 2), (4, 3)}
+    assert {(r["item_id"], r["doc_id"]) for r in benchmark_leaks(
+        items.withColumnRenamed("item_id", "doc_id"), docs.withColumnRenamed("doc_id", "item_id")).collect()} >= {(1, 1), (2, 1), (3, 2), (4, 3)}
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
