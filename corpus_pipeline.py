@@ -21,6 +21,15 @@ from eventide.llm.tables import documents, stored
 from eventide.sources.tables import read_table
 
 
+#: Names a row inside a stage; ids may be missing or repeated.
+_ROW = "_row"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for each row, stored so that it stays the same in every later step."""
+    return stored(docs.withColumn(_ROW, F.monotonically_increasing_id()), "pipeline/numbered")
+
+
 def with_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents without a recognisable language."""
     return identified(docs, language_parser(docs)).where(F.col("identified.language") != UNKNOWN).select("row.*")
@@ -32,15 +41,20 @@ def without_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the first document of each group of similar ones."""
-    first = similar_documents(docs.select("doc_id", "text")).where("component_id = doc_id").select("doc_id")
-    return docs.join(first.distinct(), "doc_id", "left_semi").select(docs.columns)
+    """Keeps the document with the smallest id of each group of similar ones; rows without an id come last."""
+    rows = _numbered(docs)
+    groups = similar_documents(rows.select(_ROW, "text"), id_column=_ROW).select(_ROW, "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", _ROW)
+    first = (groups.join(rows.select(_ROW, "doc_id"), _ROW).groupBy("component_id").agg(F.min(order).alias("first"))
+             .select(f"first.{_ROW}"))
+    return rows.join(first, _ROW, "left_semi").select(docs.columns)
 
 
 def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that hold a benchmark item."""
-    leaks = benchmark_leaks(docs.select("doc_id", "text"), read_table(spark, folder, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    rows = _numbered(docs)
+    leaks = benchmark_leaks(rows.select(_ROW, "text"), read_table(spark, folder, "benchmark"), id_column=_ROW)
+    return rows.join(leaks.select(_ROW).distinct(), _ROW, "left_anti").select(docs.columns)
 
 
 def into_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
