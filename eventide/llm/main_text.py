@@ -3,7 +3,7 @@
 A page is read once into its tree of elements. Every paragraph earns points for its length and its
 commas and passes them to the elements around it, less to farther ones; an element's points shrink
 with the share of its text that is links. The element with most points holds the article;
-siblings that read like it are kept too. Menus, adverts, forms, scripts, comments and the like
+siblings are kept too unless they are mostly links. Menus, adverts, forms, scripts, comments and the like
 never count.
 """
 
@@ -157,8 +157,7 @@ def main_text(html: str | None) -> str:
     if page.tags[best] not in _ARTICLE and best:
         for e in range(n):
             if page.parents[e] == page.parents[best] and length[e]:
-                few_links = linked[e] / length[e] < 0.25
-                if points[e] >= 0.2 * points[best] or few_links and (page.tags[e] in ("p", "h1", "h2", "h3") or length[e] > 80):
+                if points[e] >= 0.2 * points[best] or linked[e] / length[e] < 0.25:
                     kept.add(e)
     return "\n".join(text for element, text, _ in page.blocks if not kept.isdisjoint(page.around(element)))
 

@@ -98,6 +98,14 @@ def test_main_text():
     assert [main_text(t) for t in (None, "", "plain", "<article><p>cut &am", "<p>a < b")] == ["", "", "plain", "cut &am", "a < b"]
 
 
+def test_short_parts_beside_the_main_block_are_kept():
+    long = "<p>One, two, three, four, five, six, seven, eight, nine, ten, eleven, twelve.</p>" * 3
+    page = f"""<body><h4>Head</h4><blockquote>Quote</blockquote><div>{long}</div><pre>code</pre><ul><li>item</ul>
+    <ul><li><a href=x>link</a></ul><div class="related">more</div></body>"""
+    lines = main_text(page).split("\n")
+    assert lines[:2] == ["Head", "Quote"] and lines[-2:] == ["code", "item"] and len(lines) == 7
+
+
 def test_main_texts_of_odd_rows(spark):
     pages = spark.createDataFrame([(1, None, "r"), (1, "<p>x", "r")], "page_id long, html string, row string")
     assert sorted(r["main_text"] for r in main_texts(pages).collect()) == ["", "x"]
