@@ -2,8 +2,9 @@
 
 A line descends the tree by its number of words and its leading words; fields that hold a digit
 count as variable from the start. In a leaf that many documents share, a position where no
-single word prevails becomes variable too, which gives the leaf's template. A line is
-boilerplate when it follows a template, or is itself a template, that recurs in many documents.
+single word prevails becomes variable too, which gives the leaf's template. Lines that don't follow
+it descend further, by a position where a few words recur, until no leaf can hold another
+template. A line is boilerplate when it follows a template, or is itself a template, that recurs in many documents.
 Only DataFrame functions run. Words travel only for lines in shared leaves: a bitmap of fixed
 size says which leaves those can be.
 """
@@ -39,6 +40,45 @@ def _lines(texts: DataFrame) -> DataFrame:
             .withColumn("leaf", F.xxhash64(F.size("words"), F.slice("words", 1, LEADING))))
 
 
+def _judged(lines: DataFrame, min_documents: int, min_likeness: float) -> DataFrame:
+    """``lines`` with ``follows``: whether a line follows the template of its leaf.
+
+    The others get a narrower leaf, by their word at the position where recurring words tell
+    most lines apart. Every such step makes leaves smaller; lines whose leaf can't hold a
+    template any more are left out.
+    """
+    # Words are counted by document: one long document has no more say than a short one.
+    counted = (lines.select("leaf", "id", F.posexplode("words").alias("place", "word")).distinct()
+               .groupBy("leaf", "place", "word").agg(F.count(F.lit(1)).alias("docs")))
+    # A word that prevails among enough documents is in more than half as many.
+    common = F.when(F.col("docs") * 2 > min_documents, F.struct("docs", "word"))
+    recurs = F.col("docs") >= min_documents
+    places = stored(counted.groupBy("leaf", "place").agg(
+        F.count(F.lit(1)).alias("n_words"), F.max(common).alias("top"), F.count(F.when(recurs, 1)).alias("n_recurring"),
+        F.sum(F.when(recurs, F.col("docs").cast("double") * F.col("docs"))).alias("weight"),
+        F.collect_list(F.when(recurs, F.col("word"))).alias("recurring")), "line-templates")
+    sizes = (lines.select("leaf", "id").distinct().groupBy("leaf").agg(F.count(F.lit(1)).alias("leaf_docs"))
+             .where(F.col("leaf_docs") >= min_documents))
+    splits = (F.col("n_words") > 1) & (F.col("n_recurring") > 0)
+    prevails = F.when(F.col("top.docs") * 2 > F.col("leaf_docs"), F.col("top.word"))
+    leaves = (places.join(sizes, "leaf").groupBy("leaf")
+              .agg(F.sort_array(F.collect_list(F.struct("place", prevails.alias("word"))))["word"].alias("fixed"),
+                   F.count("top").alias("n_common"),
+                   F.max(F.when(splits, F.struct(F.col("n_recurring") > 1, "weight", "place")))["place"].alias("split"))
+              .where(F.col("n_common") >= min_likeness * F.size("fixed")))
+    same = F.size(F.filter(F.zip_with("fixed", "words", lambda f, w: f == w), lambda x: x))
+    near = lines.join(leaves, "leaf").withColumn("like", same >= min_likeness * F.size("words"))
+    followed = _shared_by(near.where("like"), ["leaf"], min_documents).withColumn("has_template", F.lit(True))
+    words = places.select("leaf", F.col("place").alias("split"), F.explode("recurring").alias("word"), F.lit(True).alias("recurs"))
+    told = (near.join(followed, "leaf", "left")
+            .withColumn("follows", F.col("like") & F.coalesce("has_template", F.lit(False)))
+            .where("follows or split is not null")
+            .withColumn("word", F.when(~F.col("follows"), F.get("words", F.col("split"))))
+            .join(words, ["leaf", "split", "word"], "left"))
+    return stored(told.select("id", "line_no", F.when(~F.col("follows"), F.col("words")).alias("words"),
+                              F.xxhash64("leaf", "split", F.when(F.col("recurs"), F.col("word"))).alias("leaf"), "follows"), "line-templates")
+
+
 def template_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                    min_documents: int = MIN_DOCUMENTS, min_likeness: float = MIN_LIKENESS) -> DataFrame:
     """(id, line_no): lines whose template recurs in at least ``min_documents`` documents."""
@@ -58,22 +98,12 @@ def template_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
     recurring = _shared_by(candidates, ["template"], min_documents)
     literal = candidates.join(recurring, "template", "left_semi").select("id", "line_no")
 
-    # Positions of each leaf where one word prevails; the others are variable.
-    counted = (candidates.select("leaf", F.posexplode("words").alias("place", "word"))
-               .groupBy("leaf", "place", "word").count())
-    prevailing = (counted.groupBy("leaf", "place")
-                  .agg(F.max_by("word", F.struct("count", "word")).alias("word"),
-                       (F.max("count") / F.sum("count")).alias("share")))
-    template = (prevailing.groupBy("leaf")
-                .agg(F.transform(F.sort_array(F.collect_list(F.struct("place", F.when(F.col("share") > 0.5, F.col("word")).alias("word")))),
-                                 lambda p: p["word"]).alias("fixed")))
-    like = (candidates.join(template, "leaf")
-            .withColumn("fixed_words", F.size(F.filter("fixed", lambda w: w.isNotNull())))
-            .where(F.col("fixed_words") >= min_likeness * F.size("words"))
-            .withColumn("same", F.size(F.filter(F.zip_with("fixed", "words", lambda f, w: f == w), lambda x: x)))
-            .where(F.col("same") >= min_likeness * F.size("words")).select("id", "line_no", "leaf"))
-    followed = like.join(_shared_by(like, ["leaf"], min_documents), "leaf", "left_semi").select("id", "line_no")
-    return literal.unionByName(followed).distinct()
+    found, rest = literal, candidates
+    while not rest.isEmpty():
+        judged = _judged(rest, min_documents, min_likeness)
+        found = found.unionByName(judged.where("follows").select("id", "line_no"))
+        rest = judged.where("not follows").drop("follows")
+    return found.distinct()
 
 
 def _shared_by(lines: DataFrame, keys: list[str], min_documents: int) -> DataFrame:

@@ -167,6 +167,17 @@ def test_line_templates(spark):
     assert got[100]["text"] == "" and got[101]["n_removed"] == 0 and got[102]["text"] == own
 
 
+def test_line_templates_that_begin_alike(spark):
+    names = "Ann Bob Cid Dee Eva Fay Gus Hal Ida Jon Kay Lea".split()
+    forms = ["Read more stories by {} in our weekly letter", "Read more stories from {} on this partner site"]
+    rows = [(100 * k + i, form.format(name)) for k, form in enumerate(forms) for i, name in enumerate(names)]
+    # One long document has many lines of its own in the same leaf.
+    own = "\n".join(f"Read more stories {a}a {b}b {a}c {b}d {a}e {b}f" for a in names for b in names)
+    rows.append((999, own))
+    got = {r["doc_id"]: r for r in without_template_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(got[i]["n_removed"] == 1 for i, _ in rows[:-1]) and got[999]["text"] == own
+
+
 def test_benchmark_leaks(spark):
     question = ("A train with {} cars leaves {} at noon. If each car seats {} people and {} boards in {}, "
                 "how many can {} join after {} hours?")
