@@ -12,13 +12,18 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents")
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
+#: Spark reads up to 4096 rows of a row group at once; with rows of megabytes, groups must stay small.
+LARGE_ROWS = {"parquet.block.size": str(16 << 20), "parquet.block.size.row.check.min": "1",
+              "parquet.page.size.row.check.min": "1"}
+
+
+def stored(df: DataFrame, job: str, large_rows: bool = False) -> DataFrame:
     """Writes ``df`` below the cluster's checkpoint folder and reads it back.
 
     Cuts the lineage: later steps, and tasks repeated after an executor is lost, start from
     the files instead of the whole computation.
     """
-    return Scratch(df.sparkSession, job).stored(df)
+    return Scratch(df.sparkSession, job).stored(df, large_rows)
 
 
 class Scratch:
@@ -28,9 +33,9 @@ class Scratch:
         self.spark, self.job = spark, job
         self._paths: dict[int, tuple[DataFrame, str]] = {}
 
-    def stored(self, df: DataFrame) -> DataFrame:
+    def stored(self, df: DataFrame, large_rows: bool = False) -> DataFrame:
         path = run_folder(self.spark, self.job)
-        df.write.option("compression", "zstd").parquet(path)
+        df.write.options(compression="zstd", **(LARGE_ROWS if large_rows else {})).parquet(path)
         table = self.spark.read.schema(df.schema).parquet(path)
         self._paths[id(table)] = (table, path)
         return table

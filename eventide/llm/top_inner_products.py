@@ -243,7 +243,7 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = RESULTS, s
     by_id = Window.partitionBy("vector", "length").orderBy("id", "row")
     distinct = (whole.withColumn("place", F.row_number().over(by_id)).where(F.col("place") <= k + 1)
                 .groupBy("vector", "length").agg(F.sort_array(F.collect_list(F.struct("id", "row"))).alias("owners")))
-    candidates = scratch.stored(_candidate_blocks(distinct, width))
+    candidates = scratch.stored(_candidate_blocks(distinct, width), large_rows=True)
 
     sample = whole.orderBy(F.xxhash64("id", "row")).limit(FITTED).select("vector").toArrow().column("vector").combine_chunks()
     fitted = _matrix(sample, width).astype(np.float64)
