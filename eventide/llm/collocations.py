@@ -19,6 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +34,7 @@ MIN_COUNT = 30
 COVERED_PERCENT = 80
 RESULTS = 2000
 NO_LANGUAGE = "und"
-RUN_BYTES = 4 << 20
+RUN_BYTES = 1 << 20
 
 #: Bytes that end a piece of text, and those that part words.
 _BREAK = np.zeros(256, bool)
@@ -42,11 +43,22 @@ _APART = _BREAK.copy()
 _APART[list(b" \t")] = True
 _FOLD = bytes(range(256)).lower()
 
-_RELATION = """run long, language string, n_words long, at binary, phrase binary,
+_RELATION = """run long, language string, n_words long, occurrences binary,
                parts array<struct<radix: int, keys: binary, counts: binary>>"""
 _COUNTED = "run long, radix int, ids binary, language string, id long, word string, first long, last long, n long"
 
 
+def _squeezed(at: np.ndarray, phrase: np.ndarray) -> bytes:
+    """Occurrences in the order of their positions; steps between those are mostly ones."""
+    return zstandard.ZstdCompressor(level=1).compress(np.diff(at, prepend=0).astype("<i4").tobytes() + phrase.astype("<i4").tobytes())
+
+
+def _occurrences(squeezed: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Positions and phrases."""
+    steps, phrase = np.frombuffer(zstandard.ZstdDecompressor().decompress(squeezed), "<i4").reshape(2, -1)
+    return np.cumsum(steps), phrase
+
+
 def _distinct(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First places of distinct 128-bit hashes, and the number of each hash among them."""
     _, first, number = np.unique(low, return_index=True, return_inverse=True)
@@ -62,15 +74,15 @@ def _row(run: int, language: str, n_words: int, at: np.ndarray, phrase: np.ndarr
     ``keys`` gives the identities of some of them as bytes.
     """
     order = np.argsort(radix, kind="stable")
-    number = np.empty(len(order), "<i4")
+    number = np.empty(len(order), np.int64)
     number[order] = np.arange(len(order))
     cuts = np.flatnonzero(np.diff(radix[order], prepend=-1)).tolist() + [len(order)]
     parts = [{"radix": int(radix[order[a]]), "keys": keys(order[a:b]), "counts": times[order[a:b]].astype("<i8").tobytes()}
              for a, b in zip(cuts, cuts[1:])]
     kind = pa.list_(pa.struct([("radix", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())]))
     return pa.RecordBatch.from_arrays(
-        [pa.array([run]), pa.array([language]), pa.array([n_words]), pa.array([at.astype("<i4").tobytes()]),
-         pa.array([number[phrase].tobytes()]), pa.array([parts], kind)], ["run", "language", "n_words", "at", "phrase", "parts"])
+        [pa.array([run]), pa.array([language]), pa.array([n_words]), pa.array([_squeezed(at, number[phrase])]),
+         pa.array([parts], kind)], ["run", "language", "n_words", "occurrences", "parts"])
 
 
 def _words(radices: int):
@@ -105,7 +117,7 @@ def _longer(radices: int):
     def longer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
-                at, phrase = (np.frombuffer(batch.column(c)[i].as_py(), "<i4") for c in ("at", "phrase"))
+                at, phrase = _occurrences(batch.column("occurrences")[i].as_py())
                 ids = np.frombuffer(b"".join(batch.column("ids")[i].as_py()), "<i8")
                 frequent = np.flatnonzero(ids[phrase])
                 at, phrase = at[frequent], phrase[frequent].astype(np.int64)

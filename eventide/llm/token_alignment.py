@@ -36,9 +36,9 @@ from eventide.llm.hashing import blocks
 from eventide.llm.tables import documents, stored
 
 #: Text of the documents in one run.
-RUN_BYTES = 8 << 20
+RUN_BYTES = 2 << 20
 #: Words whose tokens a Python worker remembers between runs.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 300_000
 
 #: A word with the white space before it. Tokens of neither kind reach over its start: no piece holds a
 #: space, tab or line feed behind other characters, which ``_Aligner`` checks.
