@@ -36,9 +36,9 @@ from eventide.llm.hashing import blocks
 from eventide.llm.tables import documents, stored
 
 #: Text of the documents in one run.
-RUN_BYTES = 2 << 20
+RUN_BYTES = 1 << 20
 #: Words whose tokens a Python worker remembers between runs.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 150_000
 
 #: A word with the white space before it. Tokens of neither kind reach over its start: no piece holds a
 #: space, tab or line feed behind other characters, which ``_Aligner`` checks.
@@ -196,8 +196,8 @@ def _runs(byte_tokenizer: str, piece_model: str, radices: int):
                            "records": squeeze(pairs[order[a:b]].tobytes() + totals[order[a:b]].tobytes())} for a, b in zip(cuts, cuts[1:])]
                 yield pa.RecordBatch.from_arrays([
                     pa.array([run]), pa.array([batch.column("id").slice(first, len(texts)).to_pylist()], pa.list_(batch.schema.field("id").type)),
-                    pa.array([counts.astype("<i8").tobytes()]), pa.array([words.astype("<i4").tobytes()]), pa.array([sizes.astype("<i8").tobytes()]),
-                    pa.array([place[link].astype("<i4").tobytes()]), pa.array(["\n".join([aligner.groups[w] for w in used.tolist()])]),
+                    *[pa.array([squeeze(values.astype("<i4").tobytes())]) for values in (counts, words, sizes, place[link])],
+                    pa.array([squeeze("\n".join([aligner.groups[w] for w in used.tolist()]).encode())]),
                     pa.array([pieces], pa.list_(pa.struct([("radix", pa.int32()), ("records", pa.binary())])))],
                     ["run", "ids", "counts", "words", "sizes", "links", "groups", "pieces"])
                 run += 1
@@ -257,15 +257,15 @@ def _per_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for i in range(len(batch)):
             run = {name: batch.column(name)[i] for name in batch.schema.names}
             ids = run["ids"].values
-            counts, sizes = (np.frombuffer(run[c].as_py(), "<i8") for c in ("counts", "sizes"))
-            words, links = (np.frombuffer(run[c].as_py(), "<i4") for c in ("words", "links"))
-            sizes = sizes.reshape(-1, 3)
+            plain = {c: zstandard.ZstdDecompressor().decompress(run[c].as_py()) for c in ("counts", "words", "sizes", "links", "groups")}
+            counts, words, sizes, links = (np.frombuffer(plain[c], "<i4") for c in ("counts", "words", "sizes", "links"))
+            counts, sizes = counts.astype(np.int64), sizes.reshape(-1, 3).astype(np.int64)
             answers = run["answers"].as_py() or []
             totals = np.frombuffer(b"".join(a["counts"] for a in answers), np.int64)
             best = np.frombuffer(b"".join(a["best"] for a in answers), np.uint8).astype(np.int64)
             by_word = [*sizes.T, _sums(best[links], sizes[:, 2]), _sums(totals[links], sizes[:, 2])]
             n_a, n_b, n_links, n_best, count_sum = (_sums(v[words], counts) for v in by_word)
-            texts, ends = run["groups"].as_py().split("\n"), np.cumsum(counts).tolist()
+            texts, ends = plain["groups"].decode().split("\n"), np.cumsum(counts).tolist()
             places = words.tolist()
             # Documents leave in small batches: their groups are longer than their texts.
             at = 0
@@ -295,7 +295,7 @@ def aligned_tokens(docs: DataFrame, byte_tokenizer: str, piece_model: str, id_co
     kind = texts.schema["id"].dataType.simpleString()
     radices = int(spark.conf.get("spark.sql.shuffle.partitions"))
     runs = stored(texts.mapInArrow(_runs(byte_tokenizer, piece_model, radices), f"""
-        run long, ids array<{kind}>, counts binary, words binary, sizes binary, links binary, groups string,
+        run long, ids array<{kind}>, counts binary, words binary, sizes binary, links binary, groups binary,
         pieces array<struct<radix: int, records: binary>>"""), "token-alignment", large_rows=True)
     pieces = runs.select("run", F.explode("pieces").alias("piece")).select("run", "piece.*")
     counted = pieces.repartition(radices, "radix").mapInArrow(_counted, "run long, radix int, counts binary, best binary")
