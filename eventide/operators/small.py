@@ -10,6 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
+def local_if_small(df: DataFrame, limit: int) -> DataFrame | None:
+    """``df`` as a local relation, or None if it has more than ``limit`` rows."""
+    rows = df.limit(limit + 1).collect()
+    return df.sparkSession.createDataFrame(rows, df.schema) if len(rows) <= limit else None
+
+
 def collect_small(df: DataFrame, limit: int, what: str = "rows") -> DataFrame:
     rows = df.limit(limit + 1).collect()
     if len(rows) > limit:

@@ -191,24 +191,18 @@ def evaluations(txns: list[dict], versions: list[dict], clears: list[int] = ())
     out = {}
     for (rid, key, _), rows in groups.items():
         rows.sort(key=lambda r: (r[1]["eventTime"], r[1]["transactionId"]))
-        reset_window: list[int] = []
+        emptied = 0  # rows before this one left the window when a count reset it
         for i, (v, tx) in enumerate(rows):
-            w = v["windowMinutes"] * 60_000
-            t = tx["eventTime"]
             field = v["aggregateFieldName"]
+            frame = [r[1] for r in rows[emptied: i + 1] if r[1]["eventTime"] >= tx["eventTime"] - v["windowMinutes"] * 60_000]
+            if v["ruleState"] != "ACTIVE":
+                continue
             if field == "COUNT_WITH_RESET_FLINK":
-                reset_window = [x for x in reset_window if x >= t - w] + [t]
-                if v["ruleState"] != "ACTIVE":
-                    continue
-                value = Decimal(len(reset_window))
-                passed = _cmp(v["limitOperatorType"], value, v["limit"])
-                out[(rid, tx["transactionId"])] = (key, value, passed)
+                passed = _cmp(v["limitOperatorType"], Decimal(len(frame)), v["limit"])
+                out[(rid, tx["transactionId"])] = (key, Decimal(len(frame)), passed)
                 if passed:
-                    reset_window = []
-                continue
-            if v["ruleState"] != "ACTIVE":
+                    emptied = i + 1
                 continue
-            frame = [r[1] for r in rows[: i + 1] if r[1]["eventTime"] >= t - w]
             vals = [Decimal(1) if field == "COUNT_FLINK" else (None if x[field] is None else Decimal(x[field]))
                     for x in frame]
             vals = [x for x in vals if x is not None]

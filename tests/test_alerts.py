@@ -196,3 +196,48 @@ def test_fill_replies_asks_each_pair_once(spark):
     missing = spark.createDataFrame([(1.0, 2.0, 3), (1.0, 2.0, 1), (5.0, 6.0, 2)], "latitude double, longitude double, events long")
     got = fill_replies(missing, resolver).collect()
     assert sorted((r["latitude"], r["longitude"], r["status"]) for r in got) == [(1.0, 2.0, 200), (5.0, 6.0, 200)]
+
+
+def test_one_window_outlives_rule_versions(spark):
+    import datetime as dt
+    t0 = dt.datetime(2025, 3, 1)
+    ms = int(t0.timestamp() * 1000)
+    rule = (1, "ACTIVE", ["payeeId"], [], "paymentAmount", "SUM", "GREATER", Decimal(5))
+    rules = _rule(spark, [(1, t0, *rule, 60, None), (2, t0 + dt.timedelta(minutes=25), *rule, 30, None)])
+    tx = _tx(spark, [(ms, "10"), (ms + 20 * 60_000, "10"), (ms + 30 * 60_000, "10")])
+    got = A.rule_evaluations(A.rule_fanout(tx, A.rule_timeline(rules))).orderBy("transactionId").collect()
+    assert [r["value"] for r in got] == [Decimal(10), Decimal(20), Decimal(30)]
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_random_rule_changes_equal_brute_force(spark, seed, monkeypatch):
+    import datetime as dt
+    import random
+    pick = random.Random(seed)
+    t0 = dt.datetime(2025, 3, 1)
+    minute = lambda: pick.randrange(60 * 30)
+    fields = ["paymentAmount", "COUNT_FLINK", "beneficiaryId"]
+    lines = []
+    for n in range(40):
+        rule = pick.randrange(6)
+        field = pick.choice(fields + ["COUNT_WITH_RESET_FLINK"] * 2 if rule < 3 else fields)
+        lines.append((t0 + dt.timedelta(minutes=minute() * pick.choice([0, 1])), rule, pick.choice(["ACTIVE"] * 4 + ["PAUSE", "DELETE"]),
+                      pick.choice([["payeeId"], ["payeeId"], []]), [], field, pick.choice(["SUM", "AVG", "MIN", "MAX"]),
+                      pick.choice(["GREATER", "LESS_EQUAL"]), Decimal(pick.randrange(12)), pick.choice([7, 16, 60, 240, 600]), None))
+    rules = _rule(spark, [(n, *line) for n, line in enumerate(sorted(lines, key=lambda r: r[0]))])
+    rows = [(i, int(t0.timestamp() * 1000) + 60_000 * minute(), pick.randrange(2), pick.randrange(9),
+             None if i % 9 == 0 else Decimal(pick.randrange(2000)) / 100, "CRD", i) for i in range(250)]
+    names = ["transactionId", "eventTime", "payeeId", "beneficiaryId", "paymentAmount", "paymentType", "ingestionTimestamp"]
+    tx = spark.createDataFrame(rows, "transactionId long, eventTime long, payeeId long, beneficiaryId long, "
+                                     "paymentAmount decimal(18,2), paymentType string, ingestionTimestamp long")
+    timeline = A.rule_timeline(rules)
+    if seed == 2:  # more versions than are broadcast
+        monkeypatch.setattr(A.with_versions, "__defaults__", ("inner", 3))
+    expected = brute.evaluations([dict(zip(names, r)) for r in rows], [r.asDict() for r in timeline.collect()])
+    got = {(r["ruleId"], r["transactionId"]): (r["key"], r["value"], r["passed"])
+           for r in A.rule_evaluations(A.rule_fanout(tx, timeline)).collect()}
+    assert got.keys() == expected.keys() and len(got) > 300
+    wrong = {k: (got[k], e) for k, e in expected.items()
+             if got[k][0] != e[0] or got[k][2] != e[2] or (got[k][1] is None) != (e[1] is None)
+             or e[1] is not None and abs(got[k][1] - e[1]) > Decimal("0.000001")}
+    assert not wrong, list(wrong.items())[:3]
