@@ -53,14 +53,33 @@ def text_map_field(var: Column, path: str) -> Column:
     return F.try_variant_get(var, path, "map<string,string>")
 
 
+#: JSON as its standard has it; Spark's reader is laxer by default.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+#: Set behind each text. The reader stops where it finds an end, so this shows that it read on.
+_MARK = "end of text"
+
+
+def _read_object(text: Column, fields: str) -> Column:
+    """``text`` as a struct of ``fields``; null unless it is one JSON object and nothing else but white space."""
+    schema = f"array<struct<`{_MARK}`: int{fields}>>"
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_MARK}":1}}]')), schema, STRICT)
+
+    def only(found: Column) -> Column:
+        whole = (F.size(found) == 2) & (F.get(found, F.lit(1))[_MARK] == 1)
+        return F.when(whole, F.get(found, F.lit(0)))
+    return F.get(F.transform(F.array(parsed), only), F.lit(0))
+
+
 def parse_object(text: Column, fields: list[str]) -> Column:
     """One pass of Spark's JSON reader into a struct of VARIANT fields; null unless ``text`` is one JSON object.
 
     Each field keeps its JSON type, so the strict helpers above can check it on a small
-    scalar instead of looking it up in a whole-document variant. The reader stops after the
-    first value it finds, so the text is read as the only element of an array: white space
-    around the object is fine, and anything else after it is an error.
+    scalar instead of looking it up in a whole-document variant.
     """
-    schema = "array<struct<" + ", ".join(f"`{f}`: variant" for f in fields) + ">>"
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), schema)
-    return F.get(F.transform(F.array(parsed), lambda found: F.when(F.size(found) == 1, F.get(found, F.lit(0)))), F.lit(0))
+    return _read_object(text, "".join(f", `{f}`: variant" for f in fields))
+
+
+def is_one_object(text: Column) -> Column:
+    """Whether a text is one JSON object (never null)."""
+    return _read_object(text, "").isNotNull()

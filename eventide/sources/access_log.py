@@ -127,7 +127,8 @@ def parse_transactions(records: DataFrame, stamp: Column | None = None) -> DataF
     def digits(c):
         return F.when(c.rlike("^-?[0-9]+$"), c.try_cast("bigint"))
 
-    csv_time = F.try_to_timestamp(part(1), F.lit("yyyy-MM-dd HH:mm:ss"))
+    # The zone is part of the text, so the session's own doesn't matter.
+    csv_time = F.try_to_timestamp(F.concat(part(1), F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX"))
     amount_json = F.when(F.schema_of_variant(j["paymentAmount"]).rlike(
         "^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL.*|DOUBLE|FLOAT)$"),
         F.try_variant_get(j["paymentAmount"], "$", "decimal(18,2)"))

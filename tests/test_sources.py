@@ -4,7 +4,11 @@ import datetime as dt
 import json
 import tempfile
 
-from eventide.sources.access_log import parse_access_events
+from pyspark.sql import functions as F
+
+from eventide.functions.json import is_one_object
+from eventide.operators.gifts import gift_snapshot
+from eventide.sources.access_log import parse_access_events, parse_transactions
 from eventide.sources.rule_changes import cdc_decode, rule_versions
 from eventide.sources.rule_feed import load_rules
 from eventide.streaming import jobs
@@ -20,12 +24,40 @@ def _event(device: str, **more) -> str:
 
 def test_a_record_is_valid_when_its_value_is_one_json_object(spark):
     good = _event("d")
-    values = [good + "\n", " \t" + good + " ", good, good + good, good + "," + good, good + " junk}", "[" + good + "]", good[:-1], "", None, "5"]
+    values = [good + "\n", " \t" + good + " ", good, good + good, good + "," + good, good + " junk}", "[" + good + "]", good[:-1], "", None, "5",
+              good.replace('"', "'"), good + "]", good + "], [1", good + ",{}], [", good.replace('"timestamp": 1', '"timestamp": 1, "x": NaN')]
     rows = [("app-access", 0, i, NOON, v) for i, v in enumerate(values)]
     got = parse_access_events(spark.createDataFrame(rows, RECORDS)).select("gid").collect()
     assert sorted(r["gid"] for r in got) == ["app-access-0-0", "app-access-0-1", "app-access-0-2"]
 
 
+def test_text_after_an_object_is_refused_everywhere(spark):
+    assert not [t for t, ok in _objects(spark, ['{"a":1} x', '{"a":1}}', "{'a':1}", '{"a":1},{"b":2}', "[{}]", "1", "", None]).items() if ok]
+    assert all(_objects(spark, ['{"a":1} ', "{}", '{"a":[{"b":null}]}']).values())
+
+
+def _objects(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select("t", is_one_object(F.col("t")).alias("ok"))
+    return {r["t"]: r["ok"] for r in df.collect()}
+
+
+def test_payment_lines_hold_utc_whatever_the_session_zone(spark):
+    line = [("txn-events", 0, 1, NOON, "5,2025-03-03 12:00:00,1,2,CSH,3.50,0")]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Shanghai")
+    try:
+        got = parse_transactions(spark.createDataFrame(line, RECORDS)).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert [r["eventTime"] for r in got] == [1741003200000]
+
+
+def test_gift_versions_of_one_millisecond_follow_the_exact_time(spark):
+    at = [NOON.replace(microsecond=m) for m in (1, 3, 2)]
+    versions = spark.createDataFrame([(1, "g", 5, 0, t) for t in at], "id int, name string, points int, deleted int, updateTime timestamp")
+    assert [r["updateTime"].microsecond for r in gift_snapshot(versions).collect()] == [3]
+
+
 def test_a_deletion_needs_only_the_rule_id(spark):
     lines = ['{"ruleId":3,"ruleState":"DELETE"}', ' {"ruleId":4,"ruleState":"DELETE"}', '{"ruleId":5,"ruleState":"ACTIVE"}']
     feed = spark.createDataFrame([(i, NOON, x) for i, x in enumerate(lines)], "lineNo long, receivedAt timestamp, line string")
