@@ -138,3 +138,59 @@ def habits(events: DataFrame, hour: Column, cell: str, tolerance_h: int = 3) ->
     return off_h.join(off_c, "deviceId", "left").select(
         "deviceId", F.col("usual_hour").cast("int"), "usual_cell", F.col("events").cast("long"),
         F.col("off_hour").cast("long"), F.coalesce("off_place", F.lit(0)).cast("long").alias("off_place"))
+
+
+def followed_within(events: DataFrame, start: Condition, first: Condition, second: Condition, barrier: Condition,
+                    within_ms: int) -> DataFrame:
+    """Each ``start`` event followed to ``first`` and then ``second`` within a time, other events between them or not.
+
+    first_id, second_id: the next match, each step at its earliest event. any_matches: all pairs of a
+    first and a later second. no_barrier: the next match is complete and no ``barrier`` lies before its
+    end. not_repeated: the device's very next event is no start.
+
+    Pairs are counted without listing them. With F(x) and S(x) events of both steps up to x, and P(x)
+    pairs, those between a and b are P(b) - P(a) - F(a) (S(b) - S(a)).
+    """
+    at = F.struct(F.col(TS).alias("ts"), F.col(ID).alias("id"))
+    typed = events.select("deviceId", ID, TS, *[matches(c).alias(n) for n, c in (("_start", start), ("_first", first), ("_second", second),
+                                                                                   ("_barrier", barrier))])
+    following = running_aggregates(typed, ENTITY, TS, ID, [
+        Running("_next", F.struct(*[F.col(c).alias(c) for c in (TS, ID, "_start")]), "min", inclusive=False),
+        Running("_next_second", F.when(F.col("_second"), at), "min", inclusive=False),
+        Running("_next_barrier", F.when(F.col("_barrier"), at), "min", inclusive=False)], reverse=True)
+    step = F.struct(F.col(TS).alias("ts"), F.col(ID).alias("id"), F.col("_next_second").alias("then"))
+    matched = running_aggregates(following.where("_start or _first"), ENTITY, TS, ID,
+                                 [Running("_next_first", F.when(F.col("_first"), step), "min", inclusive=False)], reverse=True).where("_start")
+    end = F.col(TS) + F.lit(within_ms)
+    found = F.when(F.col("_next_first.ts") <= end, F.col("_next_first"))
+    then = F.when(found["then"]["ts"] <= end, found["then"])
+    matched = matched.select(ID, "deviceId", found["id"].alias("first_id"), then["id"].alias("second_id"),
+                             (then.isNotNull() & (F.col("_next_barrier").isNull() | (F.col("_next_barrier") > then))).alias("no_barrier"),
+                             (~F.coalesce(F.col("_next._start"), F.lit(False))).alias("not_repeated"))
+
+    # A mark at the end of each start's time, behind all events of that millisecond.
+    steps = typed.where("_start or _first or _second").select("deviceId", TS, F.lit(0).alias("_mark"), ID, "_start", "_first", "_second")
+    no = F.lit(False)
+    marks = steps.where("_start").select("deviceId", end.alias(TS), F.lit(1).alias("_mark"), ID, no.alias("_start"), no.alias("_first"), no.alias("_second"))
+    points = steps.unionByName(marks).withColumn("_place", F.struct("_mark", ID))
+    sums = running_aggregates(points, ENTITY, TS, "_place", [Running("_f", F.col("_first").cast("decimal(19,0)")),
+                                                             Running("_s", F.col("_second").cast("decimal(19,0)"))])
+    sums = running_aggregates(sums, ENTITY, TS, "_place", [
+        Running("_p", F.when(F.col("_second"), F.col("_f") - F.col("_first").cast("decimal(19,0)")).otherwise(0).cast("decimal(28,0)"))])
+    here = sums.where("_start").select(ID, *[F.col(c).cast("decimal(38,0)").alias(c) for c in ("_f", "_s", "_p")])
+    there = sums.where("_mark = 1").select(ID, *[F.col(c).cast("decimal(38,0)").alias(c + "2") for c in ("_s", "_p")])
+    between = (F.col("_s2") - F.col("_s")).cast("decimal(18,0)")
+    pairs = here.join(there, ID).select(ID, (F.col("_p2") - F.col("_p") - F.col("_f").cast("decimal(18,0)") * between).cast("long").alias("any_matches"))
+    return matched.join(pairs, ID).select(ID, "deviceId", "first_id", "second_id", "any_matches", "no_barrier", "not_repeated")
+
+
+def last_touch(events: DataFrame, touch: Condition, goal: Condition, carried: Column, within_ms: int) -> DataFrame:
+    """Each ``goal`` event with ``carried`` of the last ``touch`` before it, null beyond ``within_ms``.
+
+    The touch itself travels along the device's order, so there is no join of goals with touches.
+    """
+    rel = events.withColumn("_touch", matches(touch) & carried.isNotNull()).withColumn("_goal", matches(goal)).where("_touch or _goal")
+    whole = F.struct(F.col(TS).alias("ts"), F.col(ID).alias("id"), carried.alias("carried"))
+    run = running_aggregates(rel, ENTITY, TS, ID, [Running("_last", F.when(F.col("_touch"), whole), "max", inclusive=False)])
+    near = F.col("_last.ts") >= F.col(TS) - F.lit(within_ms)
+    return run.where("_goal").select(*events.columns, F.when(near, F.col("_last.carried")).alias("touched"))

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import json
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.conditions import Condition, predicate
 from eventide.functions.localtime import local_date, utc_ms
+from eventide.operators.audiences import AudienceTrees, audiences
 from eventide.operators.behaviour_rules import MAX_RULES, evaluate_rules, rule_vocabulary
 from eventide.operators.small import collect_small
 from eventide.operators.counts import condition_counts, counts_long, counts_meet, merge_counts
@@ -246,3 +250,13 @@ def rules_match_by_arrival(spark: SparkSession, base_dir: str) -> DataFrame:
     versions = collect_small(behaviour_rule_versions(spark, base_dir), MAX_RULES, "rule versions")
     profiles = read_table(spark, base_dir, "device_profiles")
     return evaluate_rules_by_arrival(_rule_events(spark, base_dir, versions), profiles, versions)
+
+
+CAMPAIGNS = Path(__file__).with_name("campaigns.json")
+
+
+def campaign_audiences_job(spark: SparkSession, base_dir: str, campaigns: dict[str, dict] | None = None) -> DataFrame:
+    """The devices that each campaign addresses; ``campaigns`` maps names to condition trees."""
+    trees = AudienceTrees(campaigns if campaigns is not None else json.loads(CAMPAIGNS.read_text()))
+    events = device_events(spark, base_dir, event_types=trees.event_types, prop_keys=trees.property_keys)
+    return audiences(trees, events, read_table(spark, base_dir, "device_profiles"), all_devices(spark, base_dir))

@@ -56,3 +56,26 @@ def habit_deviation_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Usual local hour and place per device, and events that depart from them."""
     ev = device_events(spark, base_dir, ["recordId", "deviceId", "timeStamp", "latitude", "longitude"])
     return P.habits(geohash_tag(ev), local_hour("timeStamp", LOCAL_ZONE), "geoHashCode")
+
+
+def sequence_modes_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each search followed to a click and a cart within a day: next match, all matches, negated steps."""
+    steps = [Condition.of(e) for e in ("search", "productClick", "addCart", "submitOrder")]
+    found = P.followed_within(device_events(spark, base_dir, prop_keys=[]), *steps, within_ms=24 * HOUR_MS)
+    return found.select("recordId", "deviceId", F.col("first_id").alias("click_id"), F.col("second_id").alias("cart_id"),
+                        "any_matches", F.col("no_barrier").alias("no_order"), "not_repeated")
+
+
+def ad_attribution_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Views, clicks, credited orders and revenue per ad; an order goes to the last ad clicked in the day before."""
+    events = device_events(spark, base_dir, event_types=["adShow", "adClick", "payOrder"], prop_keys=["ad_id", "amount"])
+    ad = F.col("properties")["ad_id"]
+    orders = P.last_touch(events, Condition.of("adClick"), Condition.of("payOrder"), ad, 24 * HOUR_MS)
+    amount = F.col("properties")["amount"].try_cast("decimal(18,2)")
+    credited = orders.where("touched is not null").groupBy(F.col("touched").alias("ad_id")).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum(amount).alias("revenue"))
+    shown = events.where(F.col("eventId").isin("adShow", "adClick") & ad.isNotNull()).groupBy(ad.alias("ad_id")).agg(
+        F.count_if(F.col("eventId") == "adShow").alias("shows"), F.count_if(F.col("eventId") == "adClick").alias("clicks"))
+    return shown.join(credited, "ad_id", "left").select(
+        "ad_id", "shows", "clicks", F.coalesce("orders", F.lit(0)).cast("long").alias("orders"),
+        F.coalesce("revenue", F.lit(0)).cast("decimal(28,2)").alias("revenue"))
