@@ -1,8 +1,8 @@
 """Benchmark questions inside training documents, re-parameterised ones included.
 
-Numbers, units after a number, and names inside a sentence become typed placeholders. Texts are read
-twice: word by word, and with 1,250 or New York as one value, so that 40 or Paris can stand in its
-place. Windows of such templates are hash-joined between documents and benchmark items. The values behind the
+Numbers, units after a number, and names become typed placeholders. Texts are read twice: word by
+word, where a capital at the start of a sentence makes no name, and with 1,250 or New York as one
+value, so that 40 or Paris can stand in its place, where it does. Windows of such templates are hash-joined between documents and benchmark items. The values behind the
 placeholders must then be swapped consistently: a value of the question always stands for the
 same value of the document. A document leaks an item when enough of the item's windows are found.
 """
@@ -82,6 +82,7 @@ def readings(texts: list[bytes], names: bool = True) -> tuple[Reading, Reading]:
     unit = np.append(False, number[:-1]) & np.isin(value, _UNIT_HASHES)
     token[number], token[unit] = _NUMBER, _UNIT
     slot = number | unit
+    wide_token, wide_slot = token, slot
     if names:
         # A capital followed by a small letter, not at the start of a sentence.
         size = np.where(first == 0xC3, 2, 1)
@@ -91,19 +92,20 @@ def readings(texts: list[bytes], names: bool = True) -> tuple[Reading, Reading]:
         stops = np.append(0, np.cumsum(_STOP[words.data]))
         opens = stops[words.starts] != stops[np.append(0, words.ends[:-1])]
         opens[words.bounds[:-1][words.counts > 0]] = True
+        wide_token, wide_slot = np.where(capital & ~slot, _NAME, token), slot | capital
         name = capital & ~opens & ~slot
         token[name] = _NAME
-        slot |= name
+        slot = slot | name
     by_word = Reading(words.text, words.bounds, token, np.where(slot, value, np.uint64(0)))
     # A part goes on with the one before it if a single separator lies between them.
     gap = words.data[words.ends[:-1]]
-    joined = (words.starts[1:] == words.ends[:-1] + 1) & (token[1:] == token[:-1]) & (
-        number[1:] & _IN_NUMBER[gap] | (token[1:] == _NAME) & _IN_NAME[gap])
+    joined = (words.starts[1:] == words.ends[:-1] + 1) & (wide_token[1:] == wide_token[:-1]) & (
+        number[1:] & _IN_NUMBER[gap] | (wide_token[1:] == _NAME) & _IN_NAME[gap])
     first = np.flatnonzero(np.append(True, ~joined))
     last = np.append(first[1:], len(token)) - 1
     whole = spans(byte_values(lower), words.starts[first], words.ends[last])
-    return by_word, Reading(words.text[first], np.searchsorted(first, words.bounds), token[first],
-                            np.where(slot[first], whole, np.uint64(0)))
+    return by_word, Reading(words.text[first], np.searchsorted(first, words.bounds), wide_token[first],
+                            np.where(wide_slot[first], whole, np.uint64(0)))
 
 
 def _windows(texts: DataFrame, only: Bitmaps | None, both_forms: bool = False) -> DataFrame:

@@ -57,6 +57,9 @@ class PieceTokens:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        # Where a text spells out a special token, that token reaches over several pieces.
+        self.whole = Tokenizer.from_file(path)
+        self.special = [t.content.lower().encode() for t in self.whole.get_added_tokens_decoder().values()]
         # Tokens that close a word, by which the ids of many pieces in one call are told apart.
         vocabulary = self.tokenizer.get_vocab()
         self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
@@ -141,7 +144,14 @@ class PieceTokens:
         total = np.concatenate(([0], np.cumsum(size, dtype=np.int64)))
         ids = self.ids[np.repeat(self.at[slot] - total[:-1], size) + np.arange(total[-1])]
         text_ends = np.cumsum([len(t) + 1 for t in texts]) + 1
-        return ids, np.diff(total[np.searchsorted(starts, text_ends)], prepend=0)
+        counts = np.diff(total[np.searchsorted(starts, text_ends)], prepend=0)
+        if any(s in joined for s in self.special):
+            parts = np.split(ids, np.cumsum(counts)[:-1])
+            for i, text in enumerate(texts):
+                if any(s in text.lower() for s in self.special):
+                    parts[i] = np.array(self.whole.encode(text.decode(), add_special_tokens=False).ids, np.uint32)
+            ids, counts = np.concatenate(parts), np.array([len(p) for p in parts])
+        return ids, counts
 
 
 def hilbert_key(points: np.ndarray, bits: int = BITS) -> np.ndarray:

@@ -1,6 +1,6 @@
-"""Stages of the corpus pipeline on rows without ids."""
+"""Stages of the corpus pipeline on rows without ids, without labels and with columns of the stages' own names."""
 
-from corpus_pipeline import without_benchmark_leaks, without_near_copies
+from corpus_pipeline import with_language, without_benchmark_leaks, without_exact_copies, without_near_copies
 
 WORDS = "amber birch cedar delta ember fjord grove heath inlet jetty knoll ledge marsh north ocean pearl quartz river stone tidal".split()
 
@@ -19,3 +19,18 @@ def test_benchmark_leaks_of_rows_without_ids(spark, tmp_path):
     docs = spark.createDataFrame([(None, "so " + question), (None, "clean"), (3, question), (4, "clean too")], "doc_id long, text string")
     got = {tuple(r) for r in without_benchmark_leaks(spark, docs, str(tmp_path)).collect()}
     assert got == {(None, "clean"), (4, "clean too")}
+
+
+def test_without_labels_every_document_stays(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, None, None)], "doc_id long, text string, lang string")
+    assert with_language(spark, docs, "").count() == 2
+
+
+def test_other_columns_come_back_as_they_were(spark, tmp_path):
+    question = " ".join(WORDS)
+    spark.createDataFrame([(1, question)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = [(1, "one text here", "en", "a", 7, "b"), (2, "another text there", "en", "c", 8, "d")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, _row string, number int, document string")
+    for stage in (with_language, without_exact_copies, without_near_copies, without_benchmark_leaks):
+        got = stage(spark, docs, str(tmp_path))
+        assert got.columns == docs.columns and sorted(map(tuple, got.collect())) == rows

@@ -33,6 +33,7 @@ def _texts() -> dict[int, str | None]:
     texts = [base, base, base.replace(" ", " \n\t", 3), " ".join(near), some(20) + " " + shared + " " + some(30), shared + "\n" + some(5),
              some(8) + " " + shared, "la la la " * 80, long, long[:30000], None, None, "", "   \n", "one", "One", "one two", some(40)]
     texts += [some(pick.randint(1, 200)) for _ in range(30)]
+    texts += ["ends <|endoftext|> here<|ENDOFTEXT|>, it's", "<|startoftext|>"]
     return dict(enumerate(texts))
 
 
@@ -202,6 +203,14 @@ def test_benchmark_leaks_with_values_of_other_lengths(spark):
         items.withColumnRenamed("item_id", "doc_id"), docs.withColumnRenamed("doc_id", "item_id")).collect()} >= {(1, 1), (2, 1), (3, 2), (4, 3)}
 
 
+def test_benchmark_leaks_with_names_that_open_sentences(spark):
+    question = "{0} has {1} apples. {0} eats {2} of them. {3} brings {1} more. How many apples does {0} have?"
+    items = spark.createDataFrame([(1, question.format("Tom", 5, 2, "Anna"))], "item_id long, text string")
+    docs = spark.createDataFrame([(1, question.format("Mary Ann", 8, 3, "Bob")), (2, "Tom has many apples. Anna eats some of them. Bob brings more.")],
+                                 "doc_id long, text string")
+    assert [r["doc_id"] for r in benchmark_leaks(docs, items).collect()] == [1]
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
