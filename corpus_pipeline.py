@@ -1,8 +1,7 @@
 """From raw documents to training sequences, in five stages over one another's output.
 
 Each stage is ``stage(spark, docs, folder) -> DataFrame``. Its result is written as Parquet and
-read back as the next stage's documents, so a failed run can resume at the last stage. All but
-the last return the columns of ``documents``.
+read back as the next stage's documents. All but the last return the columns of ``documents``.
 """
 
 from __future__ import annotations
@@ -21,18 +20,20 @@ from eventide.llm.tables import documents, stored
 from eventide.sources.tables import read_table
 
 
-#: Names a row inside a stage; ids may be missing or repeated.
-_ROW = "_row"
-
-
 def _numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a number for each row, stored so that it stays the same in every later step."""
-    return stored(docs.withColumn(_ROW, F.monotonically_increasing_id()), "pipeline/numbered")
+    """Each row as ``document`` with a number, which names it inside a stage: ids may be missing or repeated.
+
+    Stored, so that numbers stay the same in every later step.
+    """
+    return stored(docs.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("document")), "pipeline/numbered")
 
 
 def with_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents without a recognisable language."""
-    return identified(docs, language_parser(docs)).where(F.col("identified.language") != UNKNOWN).select("row.*")
+    """Drops documents without a recognisable language; without any labelled text to learn from, none."""
+    parser = language_parser(docs)
+    if not parser.languages:
+        return docs
+    return identified(docs, parser).where(F.col("identified.language") != UNKNOWN).select("row.*")
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -43,18 +44,18 @@ def without_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of similar ones; rows without an id come last."""
     rows = _numbered(docs)
-    groups = similar_documents(rows.select(_ROW, "text"), id_column=_ROW).select(_ROW, "component_id")
-    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", _ROW)
-    first = (groups.join(rows.select(_ROW, "doc_id"), _ROW).groupBy("component_id").agg(F.min(order).alias("first"))
-             .select(f"first.{_ROW}"))
-    return rows.join(first, _ROW, "left_semi").select(docs.columns)
+    groups = similar_documents(rows.select("number", "document.text"), id_column="number").select("number", "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "number")
+    first = (groups.join(rows.select("number", "document.doc_id"), "number").groupBy("component_id").agg(F.min(order).alias("first"))
+             .select("first.number"))
+    return rows.join(first, "number", "left_semi").select("document.*")
 
 
 def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that hold a benchmark item."""
     rows = _numbered(docs)
-    leaks = benchmark_leaks(rows.select(_ROW, "text"), read_table(spark, folder, "benchmark"), id_column=_ROW)
-    return rows.join(leaks.select(_ROW).distinct(), _ROW, "left_anti").select(docs.columns)
+    leaks = benchmark_leaks(rows.select("number", "document.text"), read_table(spark, folder, "benchmark"), id_column="number")
+    return rows.join(leaks.select("number").distinct(), "number", "left_anti").select("document.*")
 
 
 def into_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
