@@ -294,10 +294,12 @@ def gift_leaderboard_stream(records: DataFrame, versions_path: str, out: str, bo
             return
         versions = s.read.parquet(versions_path)
         priced_sink.write(gifts.price_rewards_asof(df, versions), batch_id)
-        priced_sink.commit(s, batch_id)
-        totals = gifts.anchor_points(priced_sink.read(s))
+        priced = s.read.parquet(priced_sink.data).where(F.col("batch_id") == batch_id)
+        totals = gifts.anchor_points(priced_sink.read(s).unionByName(priced))
         board_sink.write(gifts.anchor_leaderboard(totals), batch_id)
+        # Prices are committed last: a batch that stops before that is done again as a whole.
         board_sink.commit(s, batch_id)
+        priced_sink.commit(s, batch_id)
     return _start(rewards.writeStream.foreachBatch(write), checkpoint, trigger)
 
 
@@ -331,7 +333,10 @@ def behaviour_rule_stream(events: DataFrame, profiles_path: str, changes_path: s
         if history is not None:
             pool = history.drop("batch_id").join(batch.select("deviceId").distinct(), "deviceId", "left_semi") \
                 .unionByName(batch)
-        v = rule_versions(cdc_decode(spark.read.parquet(changes_path)))
+        first = batch.agg(F.min("timeStamp")).first()[0]
+        # Versions that ended before this batch can't match any more, however many a long-lived stream has seen.
+        v = rule_versions(cdc_decode(spark.read.parquet(changes_path))).where(
+            F.col("valid_to").isNull() | (F.col("valid_to") > F.lit(first)))
         versions = rule_definitions(v, ("rule_key", "valid_from", "valid_to"))
         matches = evaluate_rules_by_arrival(pool, spark.read.parquet(profiles_path), versions) \
             .join(batch.select("recordId"), "recordId", "left_semi")

@@ -2,6 +2,8 @@
 
 import tempfile
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from eventide.plans import behaviour, geo, live
@@ -159,3 +161,28 @@ def test_gift_leaderboard_stream_over_batches_equals_batch(spark):
     got = {(r["rank"], r["anchor_id"], r["points"]) for r in boards.filter(F.col("batch_id") == last).collect()}
     expected = {(r["rank"], r["anchor_id"], r["points"]) for r in live.anchor_leaderboard_job(spark, base).collect()}
     assert got == expected and got
+
+
+def test_no_board_is_lost_when_a_batch_stops_between_its_commits(spark, monkeypatch):
+    src, out = tempfile.mkdtemp(prefix="run-", dir="/tmp"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _split(spark, "access_records", "kafkaTimestamp", 2, src)
+    commit, calls = CommittedBatches.commit, []
+
+    def stopping(self, session, batch_id):
+        calls.append(batch_id)
+        if len(calls) == 2:
+            raise RuntimeError("made-up crash between two commits")
+        commit(self, session, batch_id)
+    monkeypatch.setattr(CommittedBatches, "commit", stopping)
+
+    def run():
+        records = table_stream(spark, src, "access_records", max_files_per_trigger=1)
+        jobs.gift_leaderboard_stream(records, f"{data_dir(BASE)}/gift_versions.parquet", f"{out}/priced", f"{out}/boards",
+                                     f"{out}/ck").awaitTermination()
+    with pytest.raises(StreamingQueryException):
+        run()
+    run()
+    boards = CommittedBatches(f"{out}/boards").read(spark)
+    assert {r["batch_id"] for r in boards.select("batch_id").distinct().collect()} == {0, 1}
+    last = boards.where("batch_id = 1").select("anchor_id", "points").collect()
+    assert {tuple(r) for r in last} == {tuple(r) for r in live.anchor_leaderboard_job(spark, data_dir(BASE)).select("anchor_id", "points").collect()}
