@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from eventide.operators import gifts
 from eventide.plans.geo import EVENT_COLUMNS
 from eventide.session import run_folder
+from eventide.sources import access_log
 from eventide.sources.tables import read_table, table_path
 from eventide.streaming import jobs
 from eventide.streaming.io import CommittedBatches, table_stream
@@ -19,6 +20,14 @@ def _records(spark: SparkSession, base_dir: str, max_files: int | None = None) -
     return table_stream(spark, base_dir, "access_records", max_files)
 
 
+def log_ingest_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every distinct record of the three topics with its replay-stable gid."""
+    f = run_folder(spark, "log_ingest")
+    topics = (*access_log.ACCESS_TOPICS, access_log.PAYMENT_TOPIC)
+    jobs.ingest_records(_records(spark, base_dir), topics, f"{f}/records", f"{f}/checkpoint").awaitTermination()
+    return CommittedBatches(f"{f}/records").read(spark).select("gid", *jobs.RECORD_IDENTITY, "line")
+
+
 def stream_item_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     f = run_folder(spark, "stream_item_counts")
     jobs.stream_item_counts(_records(spark, base_dir), f"{f}/out", f"{f}/checkpoint").awaitTermination()

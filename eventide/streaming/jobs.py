@@ -13,6 +13,7 @@ from eventide.operators.events import drop_copies
 from eventide.operators.scans import audience_state
 from eventide.sources import access_log
 from eventide.streaming.io import CommittedBatches, path_exists
+from eventide.streaming.seen import first_deliveries
 
 RECORD_IDENTITY = [*access_log.RECORD_KEY, "kafkaTimestamp"]
 
@@ -24,11 +25,10 @@ def _start(writer, checkpoint: str, trigger: dict | None):
 def distinct_records(records: DataFrame, topics: tuple[str, ...]) -> DataFrame:
     """Drops redelivered records of ``topics``, and only those.
 
-    Partitions may lag one another by any time, so no watermark bounds the record keys: a
-    record that is read late is still counted. Keys are kept in the state store for as long as
-    the query's checkpoint lives; use a store that spills to disk.
+    Partitions may lag one another by any time: a record that is read late is still counted. The
+    state holds ranges of offsets, so it grows with the gaps of a partition and not with its age.
     """
-    return records.filter(F.col("topic").isin(list(topics))).dropDuplicates(access_log.RECORD_KEY)
+    return first_deliveries(records.filter(F.col("topic").isin(list(topics))), ["topic", "kafkaPartition"], "kafkaOffset")
 
 
 def access_events_stream(records: DataFrame) -> DataFrame:
@@ -39,7 +39,11 @@ def access_events_stream(records: DataFrame) -> DataFrame:
 
 
 def _access_with_arrival(records: DataFrame) -> DataFrame:
-    recs = distinct_records(records, access_log.ACCESS_TOPICS)
+    """Access events with the place of their record, for jobs that hold Python state of their own.
+
+    Spark allows one such operator in a query, so copies are dropped by record key here.
+    """
+    recs = records.filter(F.col("topic").isin(list(access_log.ACCESS_TOPICS))).dropDuplicates(access_log.RECORD_KEY)
     lines = recs.select(access_log.record_id().alias("gid"), *RECORD_IDENTITY, F.col("value").alias("line"))
     typed = access_log._typed_access(lines)
     return typed.filter(access_log._valid(typed)).select(*access_log.ACCESS_COLUMNS, *RECORD_IDENTITY)
@@ -201,6 +205,13 @@ def event_history_load(events: DataFrame, table: str, checkpoint: str, zone: str
     return _start(events.writeStream.foreachBatch(write), checkpoint, trigger)
 
 
+def ingest_records(records: DataFrame, topics: tuple[str, ...], out: str, checkpoint: str, trigger: dict | None = None):
+    """Every record of ``topics`` once, with its replay-stable gid; a restart goes on after the last committed offsets."""
+    recs = distinct_records(records, topics)
+    lines = recs.select(access_log.record_id().alias("gid"), *RECORD_IDENTITY, F.col("value").alias("line"))
+    return exactly_once_sink(lines, out, checkpoint, trigger)
+
+
 def exactly_once_sink(events: DataFrame, target: str, checkpoint: str, trigger: dict | None = None):
     """Every input row lands once: batches commit atomically by id and replays are skipped."""
     sink = CommittedBatches(target)

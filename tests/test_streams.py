@@ -186,3 +186,34 @@ def test_no_board_is_lost_when_a_batch_stops_between_its_commits(spark, monkeypa
     assert {r["batch_id"] for r in boards.select("batch_id").distinct().collect()} == {0, 1}
     last = boards.where("batch_id = 1").select("anchor_id", "points").collect()
     assert {tuple(r) for r in last} == {tuple(r) for r in live.anchor_leaderboard_job(spark, data_dir(BASE)).select("anchor_id", "points").collect()}
+
+
+def test_seen_ranges_equal_a_set_of_numbers():
+    import random
+
+    import numpy as np
+
+    from eventide.streaming.seen import merged, unseen
+
+    rng = random.Random(3)
+    ranges, seen = np.empty((0, 2), "<i8"), set()
+    for _ in range(300):
+        numbers = np.array([rng.randrange(-1, 400) for _ in range(rng.randrange(1, 9))], "<i8")
+        new = numbers[unseen(ranges, numbers)]
+        assert sorted(new) == sorted(set(numbers.tolist()) - seen)
+        if len(new):
+            ranges = merged(ranges, np.sort(new))
+        seen |= set(numbers.tolist())
+        assert [n for lo, hi in ranges for n in range(lo, hi)] == sorted(seen)
+        assert all(hi < lo for (_, hi), (lo, _) in zip(ranges, ranges[1:]))
+
+
+def test_ingest_goes_on_after_a_restart(spark):
+    src, out = tempfile.mkdtemp(prefix="run-", dir="/tmp"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    topics = ("app-access", "web-access", "txn-events")
+    for _ in range(2):  # the second time every record is delivered again in new files
+        spark.read.parquet(f"{data_dir('sf0.001')}/access_records.parquet").write.mode("append").parquet(f"{src}/access_records")
+        rec = table_stream(spark, src, "access_records", max_files_per_trigger=1)
+        jobs.ingest_records(rec, topics, f"{out}/records", f"{out}/ck").awaitTermination()
+    got = sorted(r["gid"] for r in CommittedBatches(f"{out}/records").read(spark).collect())
+    assert got == sorted(r["gid"] for r in live.log_ingest_job(spark, data_dir("sf0.001")).collect()) and got
