@@ -1,13 +1,14 @@
-"""Live rooms: running audience per anchor and visits per viewer."""
+"""Live rooms: running audience per anchor, visits per viewer and a daily report."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventide.operators.gifts import priced_rewards
 from eventide.operators.ordered import Running, running_aggregates, with_previous
 
-ENTER, LEAVE = "liveEnter", "liveLeave"
+ENTER, LEAVE, REWARD = "liveEnter", "liveLeave", "liveReward"
 
 
 def live_events(access_events: DataFrame) -> DataFrame:
@@ -60,3 +61,36 @@ def audience_visits(live: DataFrame, gap_ms: int = 30 * 60_000) -> DataFrame:
         F.count_distinct(F.when(F.col("eventId") == ENTER, F.col("deviceId"))).cast("long").alias("uv"),
         F.sum(F.when(F.col("eventId") == ENTER, 1).otherwise(-1)).cast("long").alias("online"),
     )
+
+
+def room_events(access_events: DataFrame) -> DataFrame:
+    """Enters, leaves and rewards that name an anchor; ``gift_id`` only for rewards with a proper one."""
+    props = F.col("properties")
+    gift = F.when((F.col("eventId") == REWARD) & props["gift_id"].rlike("^[0-9]+$"), props["gift_id"].try_cast("int"))
+    return access_events.where(F.col("eventId").isin(ENTER, LEAVE, REWARD) & props["anchor_id"].isNotNull()).select(
+        "gid", "deviceId", "eventId", "timestamp", props["anchor_id"].alias("anchor_id"), gift.alias("gift_id"))
+
+
+def daily_report(rooms: DataFrame, versions: DataFrame, date: Column) -> DataFrame:
+    """Viewers, first-time viewers, time watched, gifts, their points and givers per anchor and day.
+
+    ``rooms``: distinct ``room_events``. An enter directly followed by the device's leave is a stay; its length counts
+    on the day it began. Each part gives rows of measures that are added up at the end.
+    """
+    day = ["anchor_id", "date"]
+    dated = rooms.withColumn("date", date)
+    enters = dated.where(F.col("eventId") == ENTER).groupBy(*day, "deviceId").agg(F.lit(1).alias("viewers"))
+    first = F.min("date").over(Window.partitionBy("anchor_id", "deviceId"))
+    viewers = enters.withColumn("new_viewers", (F.col("date") == first).cast("int"))
+    then = F.struct("timestamp", "gid", "eventId")
+    following = running_aggregates(dated.where(F.col("eventId").isin(ENTER, LEAVE)), ["anchor_id", "deviceId"], "timestamp", "gid",
+                                   [Running("_next", then, "min", inclusive=False)], reverse=True)
+    stays = following.where((F.col("eventId") == ENTER) & (F.col("_next.eventId") == LEAVE)).select(
+        *day, (F.col("_next.timestamp") - F.col("timestamp")).alias("watch_ms"))
+    gifts = priced_rewards(dated.where("gift_id is not null"), versions).groupBy(*day, "deviceId").agg(
+        F.count(F.lit(1)).alias("gifts"), F.sum("points").alias("points"), F.lit(1).alias("givers"))
+    rows = dated.select(*day).distinct()
+    for part in (viewers, stays, gifts):
+        rows = rows.unionByName(part.drop("deviceId"), allowMissingColumns=True)
+    measures = ["viewers", "new_viewers", "watch_ms", "gifts", "points", "givers"]
+    return rows.groupBy(*day).agg(*[F.coalesce(F.sum(m), F.lit(0)).cast("long").alias(m) for m in measures])

@@ -52,3 +52,16 @@ def often_together(items: DataFrame, basket: list[str], item: Column, n: int = 1
     top = both.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n)
     held = known.groupBy("item").agg(F.count(F.lit(1)).alias("baskets"))
     return top.join(held, "item").select("item", "rank", "other", "shared", (F.col("shared") / F.col("baskets")).alias("share"))
+
+
+def for_each_visitor(seen: DataFrame, together: DataFrame, most: int = 10) -> DataFrame:
+    """New items for each visitor, by how many of the items already seen go with them.
+
+    ``seen``: distinct (visitor, item). ``together``: (item, other, shared) as ``often_together`` gives them.
+    Columns: visitor, rank, item, votes, shared (summed over the votes).
+    """
+    votes = (seen.join(together.select("item", "other", "shared"), "item").groupBy("visitor", F.col("other").alias("item"))
+             .agg(F.count(F.lit(1)).alias("votes"), F.sum("shared").alias("shared")))
+    best = Window.partitionBy("visitor").orderBy(F.desc("votes"), F.desc("shared"), "item")
+    return (votes.join(seen, ["visitor", "item"], "left_anti").withColumn("rank", F.row_number().over(best))
+            .where(F.col("rank") <= most).select("visitor", "rank", "item", "votes", "shared"))

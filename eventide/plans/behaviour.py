@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.conditions import Condition, predicate
-from eventide.functions.localtime import local_date, utc_ms
+from eventide.functions.localtime import DAY_MS, local_date, utc_ms
 from eventide.operators.audiences import AudienceTrees, audiences
-from eventide.operators.behaviour_rules import MAX_RULES, evaluate_rules, rule_vocabulary
+from eventide.operators.behaviour_rules import MAX_RULES, evaluate_rules, rule_effects, rule_vocabulary
 from eventide.operators.small import collect_small
 from eventide.operators.counts import condition_counts, counts_long, counts_meet, merge_counts
 from eventide.operators.events import profile_filter
@@ -229,6 +229,15 @@ def rules_match_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return evaluate_rules(_rule_events(spark, base_dir, rules), profiles, rules)
 
 
+def rule_effect_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Purchases in the day after the events each rule picks out, against the trigger events it passes over."""
+    rules = collect_small(rule_definitions(active_rules_job(spark, base_dir)), MAX_RULES, "rules")
+    types, keys = rule_vocabulary(rules)
+    events = device_events(spark, base_dir, prop_keys=keys, event_types=[*types, "payOrder"])
+    matches = evaluate_rules(_rule_events(spark, base_dir, rules), read_table(spark, base_dir, "device_profiles"), rules)
+    return rule_effects(events, rules, matches, "payOrder", DAY_MS, utc_ms("2025-03-16 00:00:00"))
+
+
 def rule_hit_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily matches and distinct matched devices per behaviour rule (UTC+8 days)."""
     m = rules_match_job(spark, base_dir).withColumn("date", local_date("timeStamp", LOCAL_ZONE))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from eventide.functions.localtime import local_date, local_hour, utc_ms
 from eventide.operators import activity, gifts, items, live
 from eventide.plans.common import LOCAL_ZONE
+from eventide.session import stored
 from eventide.sources import access_log
 from eventide.sources.tables import read_table
 
@@ -135,3 +136,9 @@ def gift_leaderboard_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def gift_cube_job(spark: SparkSession, base_dir: str) -> DataFrame:
     priced = gift_enrich_asof_job(spark, base_dir).withColumn("date", local_date("timestamp", LOCAL_ZONE))
     return gifts.gift_cube(priced)
+
+
+def anchor_daily_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Viewers, time watched and gifts per anchor and local day; the log is parsed once and kept."""
+    rooms = stored(_events(spark, base_dir, live.room_events), "anchor_daily_report")
+    return live.daily_report(rooms, _versions(spark, base_dir), local_date("timestamp", LOCAL_ZONE))
