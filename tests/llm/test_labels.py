@@ -1,6 +1,7 @@
 """Learned labels on held-out rows, and page extraction."""
 
 import os
+import time
 
 import numpy as np
 import pytest
@@ -106,6 +107,23 @@ def test_short_parts_beside_the_main_block_are_kept():
     assert lines[:2] == ["Head", "Quote"] and lines[-2:] == ["code", "item"] and len(lines) == 7
 
 
+def test_parts_of_an_article_with_names_like_page_parts_are_kept():
+    page = """<div class="site-header">Shop</div><div class="search form">Find</div><article><header class="article-header"><h1>Title</h1></header>
+    <p>Energy is <math><mi>m</mi></math> here.</p><section class="related-work"><p>Others did so.</p></section>
+    <div class="related-articles">More</div><div class="article-comments">Nice</div></article>"""
+    assert main_text(page) == "Title\nEnergy is m here.\nOthers did so."
+
+
+def test_deep_pages_take_linear_time():
+    def seconds(page):
+        start = time.process_time()
+        assert main_text(page)
+        return time.process_time() - start
+    for part in ("<div>a, b ", "<span><b>a</i>", "<ul><li>a"):
+        seconds(part * 500)
+        assert seconds(part * 16_000) < 16 * seconds(part * 2_000) + 0.2
+
+
 def test_main_texts_of_odd_rows(spark):
     pages = spark.createDataFrame([(1, None, "r"), (1, "<p>x", "r")], "page_id long, html string, row string")
     assert sorted(r["main_text"] for r in main_texts(pages).collect()) == ["", "x"]
