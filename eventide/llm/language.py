@@ -3,7 +3,7 @@
 For each language a suffix automaton is built from a bounded sample of labelled text. A text is
 then read against every automaton: the longest stretch the sample contains is one phrase, and the
 next phrase starts where it ends. The language whose sample explains the text with the fewest
-phrases a character wins. Automata are flat transition tables, so many texts advance through all
+phrases a character wins. Automata are laid into one array, so many texts advance through all
 languages together, one character a step.
 """
 
@@ -20,13 +20,14 @@ from pyspark.sql.window import Window
 from eventide.llm.hashing import blocks
 from eventide.llm.tables import documents
 
-#: The sample: so many documents a language, so many characters from the middle of each.
+#: The sample: up to so many whole documents a language, as long as they have no more characters together.
 SAMPLE_DOCUMENTS = 60
-SAMPLE_CHARACTERS = 400
+SAMPLE_CHARACTERS = 40_000
 UNKNOWN = "und"
 #: Texts advance in stretches of at most this many characters; a stretch may end a phrase early.
 STRETCH = 2048
 _GAP, _FOREIGN = 0, 1
+_NAME = (1 << 32) - 1
 
 
 def suffix_automaton(codes: list[int]) -> list[dict[int, int]]:
@@ -60,6 +61,38 @@ def suffix_automaton(codes: list[int]) -> list[dict[int, int]]:
     return to
 
 
+def laid_out(to: list[dict[int, int]], width: int) -> tuple[np.ndarray, int]:
+    """The automaton as one array, and the place of its start.
+
+    A state is named by its place in the array. Its move by letter ``c`` stands ``c`` cells on, as the state's own name (upper
+    half) and the next one's (lower half); a cell that names another state means there is no such move. States
+    fill each other's gaps, so the size follows the number of moves, whatever the alphabet.
+    """
+    place = [0] * len(to)
+    taken, named = bytearray(4 * len(to) + 2 * width), bytearray(4 * len(to) + 2 * width)
+    low = 0
+    for state in sorted(range(len(to)), key=lambda s: -len(to[s])):
+        first, *others = sorted(to[state]) or [0]
+        cell, tries = taken.find(0, max(low, first)), 0
+        while named[cell - first] or any(taken[cell - first + c] for c in others):
+            cell = taken.find(0, cell + 1)
+            tries += 1
+        if tries > 8:  # hardly anything fits below
+            low = cell
+        if len(taken) < cell + 4 * width:
+            taken += bytes(len(taken))
+            named += bytes(len(named))
+        place[state] = cell - first
+        named[cell - first] = 1
+        for c in to[state]:
+            taken[cell - first + c] = 1
+    cells = np.full(max(place) + width, -1, np.int64)
+    for state, moves in enumerate(to):
+        for c, after in moves.items():
+            cells[place[state] + c] = place[state] << 32 | place[after]
+    return cells, place[0]
+
+
 class CrossParser:
     """Counts the phrases of texts against each language's sample."""
 
@@ -70,20 +103,20 @@ class CrossParser:
         self.width = len(letters) + 2
         #: Code of each character of the basic plane; whatever is no letter is a gap.
         self.codes = np.array([code.get(chr(i).lower(), _FOREIGN) if chr(i).isalpha() else _GAP for i in range(1 << 16)], np.int32)
-        tables, self.starts, states = [], [], 0
-        for language in self.languages:
-            flat = self._coded(np.frombuffer(samples[language].encode("utf-32-le"), np.uint32))
+        cells, self.starts, size = [], [], 0
+        #: Where the sample goes no further, a phrase ends and the character begins the next: the state after it, by language.
+        self.again = np.zeros((len(samples), self.width), np.int64)
+        for i, language in enumerate(self.languages):
+            flat = self._coded(np.frombuffer(samples[language].encode("utf-32-le", "replace"), np.uint32))
             to = suffix_automaton([int(c) for c in flat if c != _FOREIGN])
-            table = np.full((len(to), self.width), -1, np.int32)
-            for state, moves in enumerate(to):
-                table[state, list(moves)] = list(moves.values())
-            # Where the sample goes no further, a phrase ends and the character begins the next:
-            # such a move holds the complement of the state after it.
-            again = np.where(table[0] >= 0, table[0], 0) + states
-            tables.append(np.where(table >= 0, table + states, ~again))
-            self.starts.append(states)
-            states += len(to)
-        self.moves = np.concatenate(tables).ravel() if tables else np.zeros(0, np.int32)
+            own, start = laid_out(to, self.width)
+            self.again[i] = start + size
+            for c in to[0]:
+                self.again[i, c] = (own[start + c] & _NAME) + size
+            cells.append(np.where(own < 0, -1, own + (size << 32 | size)))
+            self.starts.append(start + size)
+            size += len(own)
+        self.cells = np.concatenate(cells) if cells else np.zeros(0, np.int64)
 
     def _coded(self, points: np.ndarray) -> np.ndarray:
         codes = np.where(points < 1 << 16, self.codes[np.minimum(points, (1 << 16) - 1)], _FOREIGN)
@@ -102,14 +135,15 @@ class CrossParser:
         grid = np.zeros((lengths[0], len(pieces)), np.int32)
         for column, (n, i, a) in enumerate(pieces):
             grid[:n, column] = coded[i][a:a + STRETCH]
-        state = np.repeat(np.array(self.starts, np.int32)[:, None], len(pieces), axis=1)
-        ended = np.ones(state.shape, np.int32)
+        state = np.repeat(np.array(self.starts, np.int64)[:, None], len(pieces), axis=1)
+        ended = np.ones(state.shape, np.int64)
         open_ = np.searchsorted(-lengths, -np.arange(lengths[0]), side="left")  # pieces longer than each step
         for step, n in enumerate(open_.tolist()):
-            after = self.moves[state[:, :n] * self.width + grid[step, :n]]
-            over = after < 0
+            letter, before = grid[step, :n], state[:, :n]
+            move = self.cells[before + letter]
+            over = move >> 32 != before
             ended[:, :n] += over
-            state[:, :n] = after ^ -over.astype(np.int32)
+            state[:, :n] = np.where(over, self.again[:, letter], move & _NAME)
         np.add.at(counts, [p[1] for p in pieces], ended.T)
         return counts, sizes
 
@@ -127,20 +161,27 @@ class CrossParser:
 
 def labelled_samples(docs: DataFrame, learn: Column, id_column: str = "doc_id", text_column: str = "text",
                      language_column: str = "lang") -> dict[str, str]:
-    """Text of each language from labelled rows where ``learn`` holds, within the sample's bounds."""
-    order = Window.partitionBy("language").orderBy(F.xxhash64("id"), "id")
-    rows = docs.where(learn & F.col(language_column).isNotNull() & F.col(text_column).isNotNull())
-    picked = (rows.select(F.col(id_column).alias("id"), F.col(language_column).alias("language"))
-              .withColumn("place", F.row_number().over(order)).where(F.col("place") <= SAMPLE_DOCUMENTS).select("id").distinct())
-    half = SAMPLE_CHARACTERS // 2
-    texts = (rows.select(F.col(id_column).alias("id"), F.col(language_column).alias("language"),
-                         F.substring(text_column, F.greatest(F.lit(1), (F.length(text_column) / 2).cast("int") - half),
-                                     F.lit(SAMPLE_CHARACTERS)).alias("text"))
-             .join(F.broadcast(picked), "id", "left_semi"))
+    """Whole texts of each language from labelled rows where ``learn`` holds, within the sample's bounds.
+
+    Rows are taken in the order of their hashed ids, those longer than the whole sample may be last and by length. The first is always
+    taken, so a language that has only longer texts is learnt from its shortest. Of rows with the same id the shortest text counts.
+    """
+    length = F.length("text")
+    rows = (docs.where(learn & F.col(language_column).isNotNull() & F.col(text_column).isNotNull())
+            .select(F.col(id_column).alias("id"), F.col(language_column).alias("language"), F.col(text_column).alias("text")))
+    order = Window.partitionBy("language").orderBy(F.greatest("length", F.lit(SAMPLE_CHARACTERS)), F.xxhash64("id"), "id", "length")
+    first = (rows.select("id", "language", length.alias("length")).withColumn("place", F.row_number().over(order))
+             .where(F.col("place") <= SAMPLE_DOCUMENTS))
+    so_far = F.sum("length").over(Window.partitionBy("language").orderBy("place"))
+    picked = (first.withColumn("so_far", so_far).where((F.col("place") == 1) | (F.col("so_far") <= SAMPLE_CHARACTERS))
+              .select(F.col("id").alias("picked_id"), F.col("language").alias("picked_language")).distinct())
+    same = F.col("id").eqNullSafe(F.col("picked_id")) & (F.col("language") == F.col("picked_language"))
+    texts = (rows.join(F.broadcast(picked), same, "left_semi").groupBy("language", "id")
+             .agg(F.min(F.struct(length.alias("length"), "text")).alias("shortest")))
     samples: dict[str, list[str]] = {}
-    for row in sorted(texts.collect(), key=lambda r: (r["language"], r["id"], r["text"])):
-        samples.setdefault(row["language"], []).append(row["text"])
-    return {language: " ".join(some[:2 * SAMPLE_DOCUMENTS]) for language, some in samples.items()}
+    for row in texts.orderBy("language", F.xxhash64("id"), "id").collect():
+        samples.setdefault(row["language"], []).append(row["shortest"]["text"])
+    return {language: " ".join(some) for language, some in samples.items()}
 
 
 def identified(docs: DataFrame, parser: CrossParser, text_column: str = "text") -> DataFrame:

@@ -5,8 +5,10 @@ import time
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from eventide.llm.language import CrossParser, identified, language_job, suffix_automaton
+from eventide.llm.language import (SAMPLE_CHARACTERS, CrossParser, identified, labelled_samples, language_job, laid_out,
+                                   suffix_automaton)
 from eventide.llm.main_text import main_text, main_texts
 from eventide.llm.toxicity import fit, toxicity_job, word_cells
 from tests.conftest import data_dir
@@ -28,6 +30,32 @@ def test_suffix_automaton_accepts_exactly_the_substrings():
     assert not any(accepts(q) for q in [(3, 3), (2, 2), (1, 1, 1), (3, 2)])
 
 
+def test_laid_out_automaton_has_the_same_moves():
+    rng = np.random.default_rng(4)
+    to = suffix_automaton(rng.zipf(1.5, 3000).clip(1, 199).tolist())
+    cells, start = laid_out(to, 200)
+    places, left = {0: start}, [0]
+    for state in left:
+        found = {c: int(cells[places[state] + c]) for c in range(200) if cells[places[state] + c] >> 32 == places[state]}
+        assert found.keys() == to[state].keys()
+        for c, after in to[state].items():
+            name = found[c] & 0xFFFFFFFF
+            if after not in places:
+                places[after] = name
+                left.append(after)
+            assert places[after] == name
+    assert len(set(places.values())) == len(to)
+
+
+def test_samples_hold_whole_texts(spark):
+    """A language with only very long texts is learnt from the shortest; odd rows take no part or count once."""
+    rows = [(i, "ab " * 900, "x") for i in range(70)] + [(100, "c" * 70_000, "y"), (101, "d" * 80_000, "y"), (None, "e", "z"), (None, "ee", "z"),
+                                                        (5, None, "x"), (6, "f", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    samples = labelled_samples(docs, F.lit(True))
+    assert samples == {"x": " ".join(["ab " * 900] * (SAMPLE_CHARACTERS // 2700)), "y": "c" * 70_000, "z": "e"}
+
+
 def test_phrases_equal_greedy_parsing():
     parser = CrossParser({"x": "abab cab bca", "y": "zzz ab"})
     for text in ["abcab zz", "", "q", "bcabab  ab!!", "zzzz"]:
