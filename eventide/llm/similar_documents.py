@@ -1,10 +1,9 @@
 """Documents that share most of their word shingles, by a prefix join on token combinations.
 
-Shingles are put in one order: rare ones first. Two sets with a Jaccard similarity of at least t
-then share a shingle among the first (1 - t) n + 1 of each. If the first one they share is rare,
-it alone leads to the pair. If it is frequent, all they share is frequent, and single shingles would
-lead to far too many pairs; then pairs of shingles that follow one another in the order are
-indexed, over a prefix long enough to hold one that both sets have.
+Shingles are put in one order: rare ones first. Where two similar sets differ, they break up few of the
+pairs of shingles that follow one another in that order, so both hold a common pair near the start, and
+sets are indexed under those pairs. Single shingles would do too, but many texts share one by chance: in
+a large collection such meetings chain most documents into one group, to be compared all with all.
 
 Candidates are verified exactly, by blocks of documents inside a candidate group, and only a
 spanning star of each block leaves the task: the pairs of a large group are never written out.
@@ -75,10 +74,20 @@ class _Threshold:
         """How many of those must occur in another set's prefix too."""
         return 1 + self.shared(n) * 3 // 10
 
-    def pairs(self, n: int) -> int:
-        """How many neighbouring pairs of frequent shingles hold one that a similar set has too."""
-        apart = n * 100 // self.similar - self.shared(n)
-        return apart + (n - self.shared(n)) + 2
+    def together(self) -> int:
+        """How many neighbouring shingles make a key. Less similar sets may have no two neighbours in common."""
+        return 2 if self.similar >= 75 else 1
+
+    def keys(self, n: int) -> int:
+        """How many keys from the start hold one that a similar set has too.
+
+        With x shingles that only this set has, the other has at most (n - x) / similar - n of its own. The
+        former break up two pairs each, the latter one.
+        """
+        alone = n - self.shared(n)
+        if self.together() == 1:
+            return alone + 1
+        return max(2 * x + (n - x) * 100 // self.similar - n for x in (0, alone)) + 2
 
 
 def _survey(texts: DataFrame, limits: _Threshold) -> tuple[DataFrame, Bitmaps]:
@@ -115,24 +124,28 @@ def _survey(texts: DataFrame, limits: _Threshold) -> tuple[DataFrame, Bitmaps]:
 
 
 def _keys(sets: DataFrame, limits: _Threshold, seen: Bitmaps) -> DataFrame:
-    """(id, key): what each set is indexed under."""
+    """(id, key): what each set is indexed under, without most keys that no other set has."""
+    def keys(data: pa.Scalar) -> np.ndarray:
+        s = np.frombuffer(data.as_py(), np.uint64)
+        often = seen.has(mix(s >> np.uint64(8)), 1)
+        s = np.concatenate([s[~often], s[often]])
+        if limits.together() == 2:
+            s = mix(s[:-1] + mix(s[1:]))
+        return s[:limits.keys(len(data.as_py()) // 8)]
+
+    def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return packed((keys(data) for batch in batches for data in batch.column("shingles")), bits)
+
+    bits = bits_for(sets.agg(F.sum("n")).first()[0] or 0)
+    met = Bitmaps(sets.select("shingles").mapInArrow(cells, SCHEMA), bits)
+
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, keys = [], []
-            for row, data in enumerate(batch.column("shingles")):
-                s = np.frombuffer(data.as_py(), np.uint64)
-                often = seen.has(mix(s >> np.uint64(8)), 1)
-                rare, frequent = s[~often], s[often]
-                reach = len(s) - limits.shared(len(s)) + 1
-                found = [rare[:reach]]
-                if len(rare) < reach:
-                    some = frequent[:limits.pairs(len(s)) + 1]
-                    found.append(mix(some[:-1] + mix(some[1:])))
-                keys.append(np.concatenate(found))
-                rows.append(np.full(len(keys[-1]), row))
-            if rows:
-                yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(np.concatenate(rows))),
-                                                  pa.array(np.concatenate(keys).view(np.int64))], ["id", "key"])
+            found = [k[met.has(k)] for k in map(keys, batch.column("shingles"))]
+            if found:
+                rows = np.repeat(np.arange(len(found)), [len(k) for k in found])
+                yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(rows)),
+                                                  pa.array(np.concatenate(found).view(np.int64))], ["id", "key"])
     return sets.select("id", "shingles").mapInArrow(emit, f"id {sets.schema['id'].dataType.simpleString()}, key long")
 
 

@@ -114,6 +114,20 @@ def test_similar_documents(docs, texts):
     assert got == {i: (len(sets[i]), group[i], links[i]) for i in sets}
 
 
+def test_texts_that_share_single_passages_are_not_compared(spark, monkeypatch):
+    """Every two of these made-up texts share one passage, so chance meetings alone would tie them all together."""
+    from eventide.llm import similar_documents as module
+
+    texts = [" ".join(f"w{min(i, j)}-{max(i, j)}-{k}" for j in range(40) if j != i for k in range(9)) for i in range(40)]
+    sizes = []
+    verified = module._verified
+    monkeypatch.setattr(module, "_verified", lambda groups, similar: (
+        sizes.extend(r["count"] for r in groups.groupBy("component").count().collect()) or verified(groups, similar)))
+    got = similar_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert all(r["component_id"] == r["doc_id"] and r["n_links"] == 0 for r in got) and len(got) == 40
+    assert max(sizes, default=0) < 20
+
+
 def test_similar_documents_of_a_large_group(spark, monkeypatch):
     words = [f"w{i}" for i in range(400)]
     # Each text is a little longer than the one before, so that links chain over all sizes.
