@@ -63,6 +63,17 @@ def test_cores_of_small_groups(spark):
     assert cores(links.where("false")).collect() == []
 
 
+def test_values_of_parties_do_not_pass_through_the_driver(spark, monkeypatch):
+    from eventide.operators import parties
+
+    plans, stored = [], parties.stored
+    monkeypatch.setattr(parties, "stored", lambda df, job: plans.append(
+        df._jdf.queryExecution().executedPlan().toString()) or stored(df, job))
+    cores(spark.createDataFrame([(1, 2), (2, 3), (3, 1), (3, 4)], "a long, b long")).collect()
+    joins = [p for p in plans if "Join" in p]
+    assert joins and not [p for p in joins if "Broadcast" in p]
+
+
 def test_rule_effect_equals_plain_counting(spark):
     base = data_dir("sf0.01")
     rules = rule_definitions(behaviour.active_rules_job(spark, base)).collect()
