@@ -52,7 +52,8 @@ def trailing_values(df: DataFrame, keys: list[str], ts: str, tiebreak: str, valu
             .withColumn("_M", F.when(F.col("_W") % F.lit(m) == 0, F.lit(m)).otherwise(F.lit(1)).cast("long"))
             .withColumn("_blk", F.floor(F.col(ts) / (F.col("_W") / F.col("_M"))).cast("long")))
     key_cols = [*keys, "_W"]
-    row = F.struct(*[F.col(c) for c in df.columns])
+    # Keys and tiebreak travel beside the row already.
+    row = F.struct(*[F.col(c) for c in df.columns if c not in (*keys, tiebreak)])
     row_type = base.select(row.alias("r")).schema["r"].dataType
     own_row = F.struct(F.col("_blk").alias("_blk"), F.col(ts).alias("_t"), F.lit(0).alias("_q"),
                        F.col("_v").alias("_v"), row.alias("_row"))
@@ -81,10 +82,11 @@ def trailing_values(df: DataFrame, keys: list[str], ts: str, tiebreak: str, valu
     prev = parts.filter(F.col("_q") == 1).select(*key_cols, "_id", *[F.col(f"_p_{k}").alias(f"_r_{k}") for k in kinds])
     cond = [own[c].eqNullSafe(prev[c]) for c in [*key_cols, "_id"]]
     merged = own.join(prev, cond, "inner").select(
-        "_row", *[_merge(k, [F.col(f"_p_{k}"), F.col(f"_m_{k}"), F.col(f"_r_{k}")]).alias(prefix + k) for k in kinds])
+        *[own[c] if c in keys else own["_id"].alias(c) if c == tiebreak else own["_row"][c].alias(c) for c in df.columns],
+        *[_merge(k, [F.col(f"_p_{k}"), F.col(f"_m_{k}"), F.col(f"_r_{k}")]).alias(prefix + k) for k in kinds])
     if "sum" in kinds and "count" in kinds:
         merged = merged.withColumn(prefix + "sum", F.when(F.col(prefix + "count") > 0, F.col(prefix + "sum")))
-    return merged.select("_row.*", *[prefix + k for k in kinds])
+    return merged
 
 
 def trailing_aggregates(df: DataFrame, keys: list[str], ts: str, tiebreak: str, value: str,

@@ -116,3 +116,10 @@ def test_visits_equal_brute_force(spark, rows):
     assert got["visits"] == _visits_brute(rows, 30)
     assert got["online"] == enters - (len(rows) - enters)
     assert got["uv"] == len({d for d, e, _ in rows if e == "liveEnter"})
+
+
+def test_trailing_values_send_each_key_once(spark):
+    df = spark.createDataFrame([("a", 1, 1, 2)], "k string, t long, id long, v long")
+    out = trailing_values(df, ["k"], "t", "id", F.col("v"), 10)
+    assert out.columns[:4] == df.columns
+    assert "named_struct(k," not in out._jdf.queryExecution().optimizedPlan().toString().replace("struct<", "")
