@@ -122,4 +122,4 @@ def test_trailing_values_send_each_key_once(spark):
     df = spark.createDataFrame([("a", 1, 1, 2)], "k string, t long, id long, v long")
     out = trailing_values(df, ["k"], "t", "id", F.col("v"), 10)
     assert out.columns[:4] == df.columns
-    assert "named_struct(k," not in out._jdf.queryExecution().optimizedPlan().toString().replace("struct<", "")
+    assert "struct(k," not in out._jdf.queryExecution().analyzed().toString()
