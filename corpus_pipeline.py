@@ -28,6 +28,14 @@ def _numbered(docs: DataFrame) -> DataFrame:
     return stored(docs.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("document")), "pipeline/numbered")
 
 
+def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents of ``rows`` whose number is not among the ``dropped`` ones.
+
+    These are stored, so that Spark knows their size: it then moves the few of them instead of all texts.
+    """
+    return rows.join(stored(dropped.select("number"), "pipeline/dropped"), "number", "left_anti").select("document.*")
+
+
 def with_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents without a recognisable language; without any labelled text to learn from, none."""
     parser = language_parser(docs)
@@ -46,16 +54,17 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     rows = _numbered(docs)
     groups = similar_documents(rows.select("number", "document.text"), id_column="number").select("number", "component_id")
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "number")
-    first = (groups.join(rows.select("number", "document.doc_id"), "number").groupBy("component_id").agg(F.min(order).alias("first"))
-             .select("first.number"))
-    return rows.join(first, "number", "left_semi").select("document.*")
+    members = stored(groups.join(rows.select("number", "document.doc_id"), "number"), "pipeline/groups")
+    first = (members.groupBy("component_id").agg(F.min(order)["number"].alias("first"), F.count(F.lit(1)).alias("size"))
+             .where("size > 1"))
+    return _without(rows, members.join(first, "component_id").where("number != first"))
 
 
 def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that hold a benchmark item."""
     rows = _numbered(docs)
     leaks = benchmark_leaks(rows.select("number", "document.text"), read_table(spark, folder, "benchmark"), id_column="number")
-    return rows.join(leaks.select("number").distinct(), "number", "left_anti").select("document.*")
+    return _without(rows, leaks.select("number").distinct())
 
 
 def into_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -30,8 +30,10 @@ SHINGLE_WORDS = 5
 SIMILAR = 80
 #: A shingle is frequent from so many documents on.
 FREQUENT = 50
-#: Documents compared with one another in one step.
-BLOCK = 512
+#: Documents compared with one another in one step. Each is sent out once for every block it is compared with.
+BLOCK = 2048
+#: Shingles of such a block, about: longer documents stand in smaller blocks.
+BLOCK_SHINGLES = 1 << 20
 #: Shingles of a block that so many documents share are counted by a matrix product, rarer ones pair by pair.
 COMMON = 16
 _LOWER = bytes(range(256)).lower()
@@ -149,9 +151,11 @@ def _keys(sets: DataFrame, limits: _Threshold, seen: Bitmaps) -> DataFrame:
     return sets.select("id", "shingles").mapInArrow(emit, f"id {sets.schema['id'].dataType.simpleString()}, key long")
 
 
-def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
-    """Shared shingles of every two different sets of a block."""
-    n = len(sets)
+def _overlaps(sets: list[np.ndarray], split: int) -> np.ndarray:
+    """Shared shingles of each of the first ``split`` sets with each later one, or of every two sets if none is later."""
+    n, within = len(sets), split == len(sets)
+    first_right = 0 if within else split
+    width = n - first_right
     values = np.concatenate(sets)
     order = np.argsort(values, kind="stable")
     owner, values = np.repeat(np.arange(n), [len(s) for s in sets])[order], values[order]
@@ -159,15 +163,18 @@ def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
     times = np.diff(np.append(np.flatnonzero(first), len(values)))
     rare = np.repeat((times > 1) & (times < COMMON), times)
     some, value = owner[rare], values[rare]
-    pairs = []
+    total = np.zeros(split * width, np.int32)
     for step in range(1, COMMON - 1):
         # Owners of one shingle stand in rising order.
         same = value[step:] == value[:-step]
         if not same.any():
             break
-        pairs.append(some[:-step][same] * n + some[step:][same])
-    total = np.bincount(np.concatenate(pairs or [np.zeros(0, np.int64)]), minlength=n * n).reshape(n, n)
-    total = total + total.T
+        a, b = some[:-step][same], some[step:][same]
+        across = (a < split) & (b >= first_right)
+        total += np.bincount(a[across] * width + b[across] - first_right, minlength=len(total)).astype(np.int32)
+    total = total.reshape(split, width)
+    if within:
+        total = total + total.T
     common = times >= COMMON
     owner = owner[np.repeat(common, times)]
     shingle = np.repeat(np.arange(common.sum()), times[common])
@@ -175,7 +182,7 @@ def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
         a, b = np.searchsorted(shingle, (at, at + 2048))
         has = np.zeros((n, 2048), np.float32)
         has[owner[a:b], shingle[a:b] - at] = 1
-        total += (has @ has.T).astype(np.int64)
+        total += (has[:split] @ has[first_right:].T).astype(np.int32)
     return total
 
 
@@ -186,10 +193,12 @@ def _blocked(leads: DataFrame, candidates: DataFrame, similar: int) -> DataFrame
     levels of set size, so wide that only neighbouring levels can hold similar sets.
     """
     level = F.floor(F.log("n") / (math.log(100 / similar) + 1e-6))
-    members = leads.select("id", "n").join(candidates.withColumnRenamed("node", "id"), "id").select("id", "component", level.alias("level"))
-    near = (members.groupBy("component", "level").count()
-            .withColumn("alone", F.sum("count").over(Window.partitionBy("component")) <= BLOCK)
-            .select("component", "alone", "level", F.ceil(F.col("count") / BLOCK).alias("blocks"), F.explode(F.array(*map(F.lit, (-1, 0, 1)))).alias("step"))
+    members = leads.select("id", "n").join(candidates.withColumnRenamed("node", "id"), "id").select("id", "n", "component", level.alias("level"))
+    # In blocks: by the number of documents or by their shingles, whichever fills more.
+    filled = F.greatest(F.count(F.lit(1)) / BLOCK, F.sum("n") / BLOCK_SHINGLES)
+    near = (members.groupBy("component", "level").agg(filled.alias("filled"))
+            .withColumn("alone", F.sum("filled").over(Window.partitionBy("component")) <= 1)
+            .select("component", "alone", "level", F.ceil("filled").alias("blocks"), F.explode(F.array(*map(F.lit, (-1, 0, 1)))).alias("step"))
             .groupBy("component", "alone", (F.col("level") + F.col("step")).alias("level"))
             .agg(F.max(F.when(F.col("step") == 0, F.col("blocks"))).alias("n_blocks"), F.collect_list(F.struct("level", "blocks")).alias("near"))
             .where("n_blocks is not null"))
@@ -216,18 +225,29 @@ def _verified(groups: DataFrame, similar: int) -> DataFrame:
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def judge(rows: list[tuple]) -> list[tuple]:
             rows.sort(key=lambda r: r[4])
+            block = np.array([r[3] for r in rows])
+            left, right = (np.flatnonzero(block == side) for side in rows[0][1:3])
+            if not (len(left) and len(right)):
+                return []
             sets = [np.frombuffer(r[6], np.uint64) for r in rows]
+            within = rows[0][1] == rows[0][2]
+            both = _overlaps(sets if within else [sets[i] for i in (*left, *right)], len(left))
             n = np.array([len(s) for s in sets])
-            both = _overlaps(sets)
-            linked = 100 * both >= similar * (n[:, None] + n[None, :] - both)
-            np.fill_diagonal(linked, False)
-            block = np.array([r[3] for r in rows])
-            if rows[0][1] != rows[0][2]:
-                linked &= block[:, None] != block[None, :]
-            links = linked @ np.array([r[5] for r in rows])
-            root = np.arange(len(rows))
+            linked = np.empty(both.shape, bool)
+            for i, shared in enumerate(both):
+                linked[i] = 100 * shared.astype(np.int64) >= similar * (n[left[i]] + n[right] - shared)
+            if within:
+                np.fill_diagonal(linked, False)
+            copies = np.array([r[5] for r in rows])
+            links = np.zeros(len(rows), np.int64)
+            links[right] = copies[left] @ linked
+            links[left] = linked @ copies[right]
+            root = np.arange(len(rows), dtype=np.int32)
+            none = np.int32(len(rows))
             while True:
-                near = np.minimum(root, np.where(linked, root[None, :], len(rows)).min(axis=1))
+                near = root.copy()
+                near[left] = np.minimum(near[left], np.where(linked, root[right], none).min(axis=1))
+                near[right] = np.minimum(near[right], np.where(linked, root[left][:, None], none).min(axis=0))
                 near = near[near]
                 if (near == root).all():
                     break

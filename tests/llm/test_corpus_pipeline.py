@@ -21,6 +21,15 @@ def test_benchmark_leaks_of_rows_without_ids(spark, tmp_path):
     assert got == {(None, "clean"), (4, "clean too")}
 
 
+def test_dropping_few_documents_moves_no_texts(spark):
+    text = " ".join(WORDS * 3 + ["end"])
+    docs = spark.createDataFrame([(1, text), (2, text + " more"), (3, "other")], "doc_id long, text string")
+    kept = without_near_copies(spark, docs, "")
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+    assert {r["doc_id"] for r in kept.collect()} == {1, 3}
+
+
 def test_without_labels_every_document_stays(spark):
     docs = spark.createDataFrame([(1, "some words", None), (2, None, None)], "doc_id long, text string, lang string")
     assert with_language(spark, docs, "").count() == 2

@@ -140,6 +140,16 @@ def test_similar_documents_of_a_large_group(spark, monkeypatch):
     assert [r[3] for r in sorted(whole)] == links
 
 
+def test_a_group_of_a_thousand_documents_is_sent_out_once(spark):
+    from eventide.llm.similar_documents import _blocked
+    leads = spark.range(1000).selectExpr("id", "100L as n", "1L as copies", "cast('' as binary) as shingles")
+    groups = spark.range(1000).selectExpr("id as node", "0L as component")
+    assert _blocked(leads, groups, 80).count() == 1000
+    long = leads.selectExpr("id", "100000L as n", "copies", "shingles")
+    largest = _blocked(long, groups, 80).where("left = right").groupBy("left").count().agg({"count": "max"}).first()[0]
+    assert largest < 50  # long documents are compared in smaller blocks
+
+
 def test_connected_components(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(50, 60), (60, 50), (70, 60), (80, 80)], "a long, b long")
     got = {r["node"]: r["component"] for r in connected_components(edges).collect()}
