@@ -94,3 +94,31 @@ def daily_report(rooms: DataFrame, versions: DataFrame, date: Column) -> DataFra
         rows = rows.unionByName(part.drop("deviceId"), allowMissingColumns=True)
     measures = ["viewers", "new_viewers", "watch_ms", "gifts", "points", "givers"]
     return rows.groupBy(*day).agg(*[F.coalesce(F.sum(m), F.lit(0)).cast("long").alias(m) for m in measures])
+
+
+def audience_changes(events: DataFrame, before: DataFrame | None = None, merge_ms: int = 30 * 60_000) -> DataFrame:
+    """What newly arrived room events add per (anchor, device): online, uv, pv, visits.
+
+    ``entered`` and ``left_at`` (null unless the last event was a leave) say where the device stands
+    afterwards. ``before`` holds earlier results with their ``batch_id``. Events count in order of arrival.
+    """
+    pair = ["anchor_id", "deviceId"]
+    enter = F.col("eventId") == ENTER
+    rows = events.select(*pair, F.struct("kafkaTimestamp", "topic", "kafkaPartition", "kafkaOffset").alias("arrival"), "timestamp",
+                         enter.alias("enter"), enter.alias("entered"), F.when(~enter, F.col("timestamp")).alias("left_at"))
+    if before is not None:
+        stands = (before.join(events.select(*pair).distinct(), pair, "left_semi").groupBy(*pair)
+                  .agg(F.max_by(F.struct("entered", "left_at"), "batch_id").alias("s")).select(*pair, "s.*"))
+        rows = rows.unionByName(stands, allowMissingColumns=True)
+    # Where a device stood comes first: it has no arrival.
+    order = Window.partitionBy(*pair).orderBy(F.col("arrival").asc_nulls_first())
+    known = F.coalesce(F.max("entered").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(False))
+    away = F.coalesce(F.col("timestamp") - F.lag("left_at").over(order) >= merge_ms, F.lit(False))
+    judged = rows.withColumn("first", F.col("enter") & ~known).withColumn("visit", F.col("enter") & (~known | away))
+
+    def number(c: str) -> Column:
+        return F.count_if(F.coalesce(F.col(c), F.lit(False)))
+
+    return judged.groupBy(*pair).agg(
+        (number("enter") * 2 - F.count("enter")).alias("online"), number("first").alias("uv"), number("enter").alias("pv"),
+        number("visit").alias("visits"), F.max("entered").alias("entered"), F.max_by("left_at", "arrival").alias("left_at"))

@@ -1,5 +1,6 @@
 """Streams over several micro-batches and restarts equal the batch answers."""
 
+import datetime
 import tempfile
 
 import pytest
@@ -88,6 +89,23 @@ def test_audience_stream_over_batches_equals_batch(spark):
     assert got == expected and got
 
 
+def test_audience_changes_go_on_from_where_devices_stood(spark):
+    from eventide.operators.live import audience_changes
+    minute = 60_000
+    # Made-up visits: one device comes back after 29 minutes, then after 30, in a later batch.
+    visits = [("liveEnter", 0), ("liveLeave", 1), ("liveEnter", 30), ("liveLeave", 40), ("liveEnter", 70), ("liveEnter", 71)]
+    rows = [("a", "d", kind, at * minute, "t", 0, n, datetime.datetime(2025, 3, 3, 0, n)) for n, (kind, at) in enumerate(visits)]
+    schema = "anchor_id string, deviceId string, eventId string, timestamp long, topic string, kafkaPartition int, kafkaOffset long, kafkaTimestamp timestamp"
+    whole = audience_changes(spark.createDataFrame(rows, schema))
+    assert "Pandas" not in whole._jdf.queryExecution().executedPlan().toString()
+    counts = ["online", "uv", "pv", "visits"]
+    assert tuple(whole.select(*counts).first()) == (2, 1, 4, 2)
+    for cut in range(1, len(rows)):
+        first = audience_changes(spark.createDataFrame(rows[:cut], schema))
+        then = audience_changes(spark.createDataFrame(rows[cut:], schema), first.withColumn("batch_id", F.lit(0)))
+        assert [a + b for a, b in zip(first.select(*counts).first(), then.select(*counts).first())] == [2, 1, 4, 2]
+
+
 def test_behaviour_stream_over_batches_equals_batch(spark):
     src, out = tempfile.mkdtemp(prefix="run-", dir="/tmp"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
     _split(spark, "device_events", "recordId", 3, src, repeat_last=True)
