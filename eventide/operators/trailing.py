@@ -5,15 +5,16 @@ current row in (ts, tiebreak) order. Time is cut into sub-blocks of ``S = W / 16
 ``W`` when 16 does not divide it). A frame then consists of
 
 * the head of the row's own sub-block: a running aggregate up to the row itself;
-* the tail of the sub-block holding ``t - W``: a *query row* at ``t - W`` placed in that
-  sub-block takes a running aggregate in descending time order, i.e. of every row at or
-  after ``t - W``;
-* the whole sub-blocks in between: a range window over the small per-sub-block summary.
+* the tail of the sub-block holding ``t - W``: each row is also copied into the sub-block
+  that lies ``W`` later, at the time when it leaves the window, and a running aggregate in
+  descending time order takes the copies that have not left yet;
+* the whole sub-blocks in between: a range window over the small per-sub-block summary,
+  whose result stands as one more row before the head.
 
 All three are running or bounded frames over a partition of one key's rows in ``S`` of
 time, so SUM, COUNT, MIN and MAX cost O(n) whatever the window, a key that holds a third
 of the data is still spread over many tasks, and ``W`` may differ per row (a column), so
-many rules run in one pass.
+many rules run in one pass. Rows are moved once and never joined.
 """
 
 from __future__ import annotations
@@ -27,6 +28,9 @@ _AGGS = {"sum": F.sum, "count": F.count, "min": F.min, "max": F.max}
 # How per-sub-block summaries combine across sub-blocks.
 _ROLL = {"sum": F.sum, "count": F.sum, "min": F.min, "max": F.max}
 
+# Rows of a sub-block: its own, those that leave the window in it, and the sum of the whole sub-blocks before.
+_OWN, _LEAVING, _BETWEEN = 0, 1, 2
+
 
 def _merge(kind: str, parts: list[Column]) -> Column:
     if kind in ("sum", "count"):
@@ -55,35 +59,36 @@ def trailing_values(df: DataFrame, keys: list[str], ts: str, tiebreak: str, valu
     # Keys and tiebreak travel beside the row already.
     row = F.struct(*[F.col(c) for c in df.columns if c not in (*keys, tiebreak)])
     row_type = base.select(row.alias("r")).schema["r"].dataType
-    own_row = F.struct(F.col("_blk").alias("_blk"), F.col(ts).alias("_t"), F.lit(0).alias("_q"),
-                       F.col("_v").alias("_v"), row.alias("_row"))
-    query_row = F.struct((F.col("_blk") - F.col("_M")).alias("_blk"), (F.col(ts) - F.col("_W")).alias("_t"),
-                         F.lit(1).alias("_q"), F.lit(None).cast(base.schema["_v"].dataType).alias("_v"),
-                         F.lit(None).cast(row_type).alias("_row"))
-    both = base.select(*key_cols, "_M", F.col(tiebreak).alias("_id"),
-                       F.explode(F.array(own_row, query_row)).alias("_e")).select(*key_cols, "_M", "_id", "_e.*")
+    own_row = F.struct(F.col("_blk").alias("_blk"), F.col(ts).cast("long").alias("_t"), F.lit(_OWN).alias("_q"),
+                       F.col(tiebreak).alias("_id"), F.col("_v").alias("_v"), row.alias("_row"))
+    leaving = F.struct((F.col("_blk") + F.col("_M")).alias("_blk"), (F.col(ts) + F.col("_W")).cast("long").alias("_t"), F.lit(_LEAVING).alias("_q"),
+                       F.lit(None).cast(base.schema[tiebreak].dataType).alias("_id"), F.col("_v").alias("_v"),
+                       F.lit(None).cast(row_type).alias("_row"))
+    both = base.select(*key_cols, F.explode(F.array(own_row, leaving)).alias("_e")).select(*key_cols, "_e.*")
+    summary = (base.filter(F.col("_M") > 1).groupBy(*key_cols, "_blk")
+               .agg(*[_AGGS[k]("_v").alias(f"_s_{k}") for k in kinds]))
+    between = Window.partitionBy(*key_cols).orderBy("_blk").rangeBetween(-(m - 1), -1)
+    middle = (summary.select(*key_cols, "_blk", F.count(F.lit(1)).over(between).alias("_n"),
+                             *[_ROLL[k](f"_s_{k}").over(between).alias(f"_m_{k}") for k in kinds])
+              .where("_n > 0").drop("_n").withColumn("_q", F.lit(_BETWEEN)))
     part = [*key_cols, "_blk"]
-    head = Window.partitionBy(*part).orderBy(F.col("_t").asc(), F.col("_q").desc(), F.col("_id").asc()) \
+    head = Window.partitionBy(*part).orderBy(F.col("_t").asc_nulls_first(), F.col("_id").asc()) \
         .rowsBetween(Window.unboundedPreceding, 0)
-    tail = Window.partitionBy(*part).orderBy(F.col("_t").desc(), F.col("_q").asc(), F.col("_id").desc()) \
+    tail = Window.partitionBy(*part).orderBy(F.col("_t").desc(), F.col("_q").desc()) \
         .rowsBetween(Window.unboundedPreceding, 0)
-    v = F.when(F.col("_q") == 0, F.col("_v"))
-    parts = both.select(*key_cols, "_M", "_blk", "_id", "_q", "_row", *[
-        F.when(F.col("_q") == 0, _AGGS[k](v).over(head)).otherwise(_AGGS[k](v).over(tail)).alias(f"_p_{k}")
-        for k in kinds])
-    summary = (both.filter(F.col("_q") == 0).groupBy(*key_cols, "_M", "_blk")
-               .agg(*[_AGGS[k]("_v").alias(f"_s_{k}") for k in kinds]))
-    between = Window.partitionBy(*key_cols).orderBy("_blk").rangeBetween(-(m - 1), -1)
-    middle = summary.select(*key_cols, "_blk", *[
-        F.when(F.col("_M") > 1, _ROLL[k](f"_s_{k}").over(between)).alias(f"_m_{k}") for k in kinds])
-    own = parts.filter(F.col("_q") == 0).drop("_q")
-    own = own.join(middle, [own[c].eqNullSafe(middle[c]) for c in part], "inner").select(
-        *[own[c] for c in own.columns], *[middle[f"_m_{k}"] for k in kinds])
-    prev = parts.filter(F.col("_q") == 1).select(*key_cols, "_id", *[F.col(f"_p_{k}").alias(f"_r_{k}") for k in kinds])
-    cond = [own[c].eqNullSafe(prev[c]) for c in [*key_cols, "_id"]]
-    merged = own.join(prev, cond, "inner").select(
-        *[own[c] if c in keys else own["_id"].alias(c) if c == tiebreak else own["_row"][c].alias(c) for c in df.columns],
-        *[_merge(k, [F.col(f"_p_{k}"), F.col(f"_m_{k}"), F.col(f"_r_{k}")]).alias(prefix + k) for k in kinds])
+
+    def first_part(k: str) -> Column:
+        own = F.when(F.col("_q") == _OWN, F.col("_v"))
+        if k == "count":
+            return F.sum(F.coalesce(f"_m_{k}", own.isNotNull().cast("long"))).over(head)
+        return _AGGS[k](F.coalesce(f"_m_{k}", own)).over(head)
+
+    merged = both.unionByName(middle, allowMissingColumns=True).select(*keys, "_q", "_id", "_row", *[
+        _merge(k, [first_part(k), _AGGS[k](F.when(F.col("_q") == _LEAVING, F.col("_v"))).over(tail)]).alias(prefix + k)
+        for k in kinds]).where(F.col("_q") == _OWN)
+    merged = merged.select(
+        *[F.col(c) if c in keys else F.col("_id").alias(c) if c == tiebreak else F.col("_row")[c].alias(c) for c in df.columns],
+        *[prefix + k for k in kinds])
     if "sum" in kinds and "count" in kinds:
         merged = merged.withColumn(prefix + "sum", F.when(F.col(prefix + "count") > 0, F.col(prefix + "sum")))
     return merged

@@ -65,3 +65,8 @@ def test_raw_text_is_not_shuffled(spark, job):
     plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     grouped = re.findall(r"HashAggregate\(keys=\[([^\]]*)\]", plan)
     assert grouped and not [keys for keys in grouped if re.search(r"\b(value|line)#", keys)]
+
+
+@pytest.mark.parametrize("job", [alerts.trailing_aggregate_job, alerts.trailing_count_job])
+def test_trailing_windows_join_nothing(spark, job):
+    assert "Join" not in job(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
