@@ -235,3 +235,13 @@ def test_ingest_goes_on_after_a_restart(spark):
         jobs.ingest_records(rec, topics, f"{out}/records", f"{out}/ck").awaitTermination()
     got = sorted(r["gid"] for r in CommittedBatches(f"{out}/records").read(spark).collect())
     assert got == sorted(r["gid"] for r in live.log_ingest_job(spark, data_dir("sf0.001")).collect()) and got
+
+
+def test_streams_hand_python_few_rows_at_once(spark):
+    setting, found = "spark.sql.execution.arrow.maxRecordsPerBatch", []
+    before = spark.conf.get(setting)
+    records = jobs.distinct_records(table_stream(spark, data_dir("sf0.001"), "access_records"), ("app-access",))
+    writer = records.writeStream.foreachBatch(lambda df, _: found.append(int(df.sparkSession.conf.get(setting))))
+    jobs._start(writer, tempfile.mkdtemp(prefix="run-", dir="/tmp"), None).awaitTermination()
+    assert found and max(found) <= jobs.PYTHON_ROWS
+    assert spark.conf.get(setting) == before
