@@ -98,6 +98,17 @@ def test_repeated_substrings(docs, texts):
     assert {r["doc_id"]: (r["units"], r["removed"], r["spans"], r["kept_sha256"]) for r in got.collect()} == expected
 
 
+def test_repeats_are_compared_where_they_lie(docs, monkeypatch):
+    from eventide.llm.tables import Scratch
+
+    plans, stored = [], Scratch.stored
+    monkeypatch.setattr(Scratch, "stored", lambda self, df, *more: (
+        plans.append(df._jdf.queryExecution().executedPlan().toString()) or stored(self, df, *more)))
+    without_repeated_substrings(docs)
+    of_bundles = [plan for plan in plans if "landmark" in plan]
+    assert of_bundles and not any("Join" in plan for plan in of_bundles)
+
+
 def test_similar_documents(docs, texts):
     sets = {}
     for i, t in texts.items():
