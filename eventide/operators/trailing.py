@@ -43,21 +43,23 @@ def _merge(kind: str, parts: list[Column]) -> Column:
 
 def trailing_values(df: DataFrame, keys: list[str], ts: str, tiebreak: str, value: Column,
                     window_ms: Column | int, kinds: tuple[str, ...] = ("sum", "count", "min", "max"),
-                    prefix: str = "w_", sub_blocks: int = SUB_BLOCKS) -> DataFrame:
+                    prefix: str = "w_", sub_blocks: int = SUB_BLOCKS, columns: list[str] | None = None) -> DataFrame:
     """Adds ``w_sum``, ``w_count`` (non-null values), ``w_min``, ``w_max`` per row.
 
     (keys, tiebreak) must identify a row; key columns may be null (null is a key).
-    ``w_sum`` is null when the frame has no non-null value.
+    ``w_sum`` is null when the frame has no non-null value. Of ``df``, only ``columns`` are kept if given.
     """
     m = sub_blocks
+    columns = columns or df.columns
     w = window_ms if isinstance(window_ms, Column) else F.lit(window_ms)
     base = (df.withColumn("_v", value)
             .withColumn("_W", F.greatest(w.cast("long"), F.lit(1)))
             .withColumn("_M", F.when(F.col("_W") % F.lit(m) == 0, F.lit(m)).otherwise(F.lit(1)).cast("long"))
             .withColumn("_blk", F.floor(F.col(ts) / (F.col("_W") / F.col("_M"))).cast("long")))
     key_cols = [*keys, "_W"]
-    # Keys and tiebreak travel beside the row already.
-    row = F.struct(*[F.col(c) for c in df.columns if c not in (*keys, tiebreak)])
+    # Keys, tiebreak and time travel beside the row already.
+    beside = {**{k: k for k in keys}, ts: "_t", tiebreak: "_id"}
+    row = F.struct(*[F.col(c) for c in columns if c not in beside])
     row_type = base.select(row.alias("r")).schema["r"].dataType
     own_row = F.struct(F.col("_blk").alias("_blk"), F.col(ts).cast("long").alias("_t"), F.lit(_OWN).alias("_q"),
                        F.col(tiebreak).alias("_id"), F.col("_v").alias("_v"), row.alias("_row"))
@@ -83,11 +85,11 @@ def trailing_values(df: DataFrame, keys: list[str], ts: str, tiebreak: str, valu
             return F.sum(F.coalesce(f"_m_{k}", own.isNotNull().cast("long"))).over(head)
         return _AGGS[k](F.coalesce(f"_m_{k}", own)).over(head)
 
-    merged = both.unionByName(middle, allowMissingColumns=True).select(*keys, "_q", "_id", "_row", *[
+    merged = both.unionByName(middle, allowMissingColumns=True).select(*keys, "_q", "_t", "_id", "_row", *[
         _merge(k, [first_part(k), _AGGS[k](F.when(F.col("_q") == _LEAVING, F.col("_v"))).over(tail)]).alias(prefix + k)
         for k in kinds]).where(F.col("_q") == _OWN)
     merged = merged.select(
-        *[F.col(c) if c in keys else F.col("_id").alias(c) if c == tiebreak else F.col("_row")[c].alias(c) for c in df.columns],
+        *[(F.col(beside[c]).cast(df.schema[c].dataType) if c in beside else F.col("_row")[c]).alias(c) for c in columns],
         *[prefix + k for k in kinds])
     if "sum" in kinds and "count" in kinds:
         merged = merged.withColumn(prefix + "sum", F.when(F.col(prefix + "count") > 0, F.col(prefix + "sum")))

@@ -70,3 +70,10 @@ def test_raw_text_is_not_shuffled(spark, job):
 @pytest.mark.parametrize("job", [alerts.trailing_aggregate_job, alerts.trailing_count_job])
 def test_trailing_windows_join_nothing(spark, job):
     assert "Join" not in job(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+
+
+def test_incidents_read_payments_once(spark, monkeypatch):
+    read, stored = {}, alerts.stored
+    monkeypatch.setattr(alerts, "stored", lambda df, job: read.update({job: df.inputFiles()}) or stored(df, job))
+    assert alerts.alert_incidents_job(spark, data_dir("sf0.001")).columns[0] == "ruleId"
+    assert any("payments" in f for f in read["rule_fanout"]) and not any("payments" in f for f in read["alert_incidents"])
