@@ -72,6 +72,11 @@ def test_trailing_windows_join_nothing(spark, job):
     assert "Join" not in job(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
 
 
+def test_rules_and_payments_are_joined_to_what_passed(spark):
+    plan = alerts.threshold_alerts(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "Join" in plan and not re.search(r"Join \[ruleId#\d+, transactionId#", plan)
+
+
 def test_incidents_read_payments_once(spark, monkeypatch):
     read, stored = {}, alerts.stored
     monkeypatch.setattr(alerts, "stored", lambda df, job: read.update({job: df.inputFiles()}) or stored(df, job))
