@@ -48,14 +48,26 @@ _RELATION = """run long, language string, n_words long, occurrences binary,
 _COUNTED = "run long, radix int, ids binary, language string, id long, word string, first long, last long, n long"
 
 
-def _squeezed(at: np.ndarray, phrase: np.ndarray) -> bytes:
-    """Occurrences in the order of their positions; steps between those are mostly ones."""
-    return zstandard.ZstdCompressor(level=1).compress(np.diff(at, prepend=0).astype("<i4").tobytes() + phrase.astype("<i4").tobytes())
+def _squeezed(data: bytes) -> bytes:
+    return zstandard.ZstdCompressor(level=1).compress(data)
 
 
-def _occurrences(squeezed: bytes) -> tuple[np.ndarray, np.ndarray]:
+def _restored(squeezed: bytes) -> bytes:
+    return zstandard.ZstdDecompressor().decompress(squeezed)
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers, first all their lowest bytes, then the next ones: the upper ones hardly differ."""
+    return _squeezed(numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes())
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(_restored(packed), np.uint8).reshape(8, -1).T).view("<i8").reshape(-1)
+
+
+def _occurrences(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Positions and phrases."""
-    steps, phrase = np.frombuffer(zstandard.ZstdDecompressor().decompress(squeezed), "<i4").reshape(2, -1)
+    steps, phrase = _unpacked(packed).reshape(2, -1)
     return np.cumsum(steps), phrase
 
 
@@ -77,11 +89,13 @@ def _row(run: int, language: str, n_words: int, at: np.ndarray, phrase: np.ndarr
     number = np.empty(len(order), np.int64)
     number[order] = np.arange(len(order))
     cuts = np.flatnonzero(np.diff(radix[order], prepend=-1)).tolist() + [len(order)]
-    parts = [{"radix": int(radix[order[a]]), "keys": keys(order[a:b]), "counts": times[order[a:b]].astype("<i8").tobytes()}
+    parts = [{"radix": int(radix[order[a]]), "keys": keys(order[a:b]), "counts": _packed(times[order[a:b]])}
              for a, b in zip(cuts, cuts[1:])]
     kind = pa.list_(pa.struct([("radix", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())]))
+    # Steps between positions are mostly ones.
+    occurrences = _packed(np.concatenate((np.diff(at, prepend=0), number[phrase])))
     return pa.RecordBatch.from_arrays(
-        [pa.array([run]), pa.array([language]), pa.array([n_words]), pa.array([_squeezed(at, number[phrase])]),
+        [pa.array([run]), pa.array([language]), pa.array([n_words]), pa.array([occurrences]),
          pa.array([parts], kind)], ["run", "language", "n_words", "occurrences", "parts"])
 
 
@@ -107,7 +121,7 @@ def _words(radices: int):
                     at[1:] += np.cumsum(parted)
                     data, starts, ends = found.data.tobytes(), found.starts[first], found.ends[first]
                     yield _row(run, language, n, at, phrase, (low[first] % np.uint64(radices)).astype(np.int64), np.bincount(phrase),
-                               lambda some: b"\n".join([data[a:b] for a, b in zip(starts[some].tolist(), ends[some].tolist())]))
+                               lambda some: _squeezed(b"\n".join([data[a:b] for a, b in zip(starts[some].tolist(), ends[some].tolist())])))
                     run += 1
     return words
 
@@ -118,7 +132,7 @@ def _longer(radices: int):
         for batch in batches:
             for i in range(len(batch)):
                 at, phrase = _occurrences(batch.column("occurrences")[i].as_py())
-                ids = np.frombuffer(b"".join(batch.column("ids")[i].as_py()), "<i8")
+                ids = np.concatenate([_unpacked(part) for part in batch.column("ids")[i].as_py()])
                 frequent = np.flatnonzero(ids[phrase])
                 at, phrase = at[frequent], phrase[frequent].astype(np.int64)
                 pair = np.flatnonzero(at[1:] == at[:-1] + 1)
@@ -129,14 +143,14 @@ def _longer(radices: int):
                 mixed = (first.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) ^ last.astype(np.uint64)) * np.uint64(0xC2B2AE3D27D4EB4F)
                 yield _row(batch.column("run")[i].as_py(), batch.column("language")[i].as_py(), 0, at[pair], phrase_of,
                            ((mixed >> np.uint64(32)) % np.uint64(radices)).astype(np.int64), np.bincount(phrase_of),
-                           lambda some: first[some].tobytes() + last[some].tobytes())
+                           lambda some: _packed(np.concatenate((first[some], last[some]))))
     return longer
 
 
 def _answers(names: list[tuple[int, int]], ids: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
     for at in range(0, len(names), 1000):
         some = names[at:at + 1000]
-        yield _counted_rows(run=[r for r, _ in some], radix=[r for _, r in some], ids=[i.astype("<i8").tobytes() for i in ids[at:at + 1000]])
+        yield _counted_rows(run=[r for r, _ in some], radix=[r for _, r in some], ids=[_packed(i) for i in ids[at:at + 1000]])
 
 
 def _counted_rows(**columns) -> pa.RecordBatch:
@@ -152,7 +166,7 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> tuple[list[tuple[int, int]], li
         names += zip(batch.column("run").to_pylist(), batch.column("radix").to_pylist())
         languages += batch.column("language").to_pylist()
         keys += batch.column("keys").to_pylist()
-        counts += [np.frombuffer(c.as_py(), "<i8") for c in batch.column("counts")]
+        counts += [_unpacked(c.as_py()) for c in batch.column("counts")]
     return names, languages, keys, counts
 
 
@@ -163,7 +177,7 @@ def _count_words(least: int):
         totals: dict[str, dict[bytes, int]] = {}
         for language, words, times in zip(languages, keys, counts):
             total = totals.setdefault(language, {})
-            for word, n in zip(words.split(b"\n"), times.tolist()):
+            for word, n in zip(_restored(words).split(b"\n"), times.tolist()):
                 total[word] = total.get(word, 0) + n
         number = (TaskContext.get().partitionId() << 40) + 1
         ids: dict[str, dict[bytes, int]] = {}
@@ -176,7 +190,7 @@ def _count_words(least: int):
                 yield _counted_rows(language=[language] * len(some), id=[ids[language][w] for w in some],
                                     word=[w.decode() for w in some], n=[totals[language][w] for w in some])
         del totals
-        yield from _answers(names, [np.array([ids[language].get(w, 0) for w in words.split(b"\n")]) for language, words in zip(languages, keys)])
+        yield from _answers(names, [np.array([ids[language].get(w, 0) for w in _restored(words).split(b"\n")]) for language, words in zip(languages, keys)])
     return count
 
 
@@ -186,7 +200,7 @@ def _count_phrases(least: int):
         names, languages, keys, counts = _parts(batches)
         if not names:
             return
-        both = [np.frombuffer(k, "<i8").reshape(2, -1) for k in keys]
+        both = [_unpacked(k).reshape(2, -1) for k in keys]
         first, last = np.concatenate(both, axis=1)
         order = np.lexsort((last, first))
         new = np.ones(len(order), bool)

@@ -123,3 +123,13 @@ def test_top_inner_products(spark, width):
     assert top_inner_products(table.where("false"), F.col("vec_id") % 10 == 0).count() == 0
     few = top_inner_products(table.where("vec_id in (11, 12)"), F.col("vec_id") == 11)
     assert [r["rank"] for r in few.collect()] in ([1], [])
+
+
+def test_numbers_of_phrases_take_few_bytes():
+    import numpy as np
+
+    from eventide.llm.collocations import _packed, _unpacked
+
+    ids = (np.arange(6000) * 7919 % 60_000) + (5 << 40)
+    assert (_unpacked(_packed(ids)) == ids).all() and len(_packed(ids)) < 3 * len(ids)
+    assert len(_unpacked(_packed(ids[:0]))) == 0
