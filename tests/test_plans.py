@@ -77,6 +77,11 @@ def test_rules_and_payments_are_joined_to_what_passed(spark):
     assert "Join" in plan and not re.search(r"Join \[ruleId#\d+, transactionId#", plan)
 
 
+def test_alerts_take_payments_from_their_own_table(spark):
+    files = alerts.threshold_alerts(spark, data_dir("sf0.001")).inputFiles()
+    assert any("payments" in f for f in files)
+
+
 def test_incidents_read_payments_once(spark, monkeypatch):
     read, stored = {}, alerts.stored
     monkeypatch.setattr(alerts, "stored", lambda df, job: read.update({job: df.inputFiles()}) or stored(df, job))
